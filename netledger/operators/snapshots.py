@@ -4,7 +4,7 @@ Exports arrive as full snapshots stacked into one table, each row tagged with
 its ``source_file`` and its position ``ord`` in that file.  Most jobs only
 read the newest snapshot, and within it keep the last exported row of each
 key.  These operators express both without a global sort or an unpartitioned
-window: the snapshot choice is a one-row aggregate broadcast back to the scan,
+window: the snapshot choice is a scalar subquery pushed into the scan,
 and keep-last is a per-key top-1 that Spark limits before the shuffle.
 """
 
@@ -17,22 +17,19 @@ from pyspark.sql import functions as F
 def latest_by_name(df: DataFrame, name_col: str = "source_file") -> DataFrame:
     """Rows of the snapshot whose file name is greatest (string order).
 
-    The newest name is found with a global ``max`` (partial per partition,
-    one row out) and joined back as a broadcast: the broadcast side is one
-    row whatever the input size.
+    The newest name is a scalar subquery (a global ``max``, partial per
+    partition).  Its value reaches the Parquet scan as a pushed filter, so
+    row groups of older snapshots are skipped by their statistics.
     """
-    newest = df.agg(F.max(name_col).alias("__newest"))
-    return (df.join(F.broadcast(newest), F.col(name_col) == F.col("__newest"), "inner")
-              .drop("__newest"))
+    newest = df.agg(F.max(name_col)).scalar()
+    return df.filter(F.col(name_col) == newest)
 
 
 def latest_by_mtime(df: DataFrame, name_col: str = "source_file",
                     mtime_col: str = "file_modified_at") -> DataFrame:
     """Rows of the snapshot modified last; ties go to the greater file name."""
-    newest = df.agg(F.max(F.struct(F.col(mtime_col), F.col(name_col))).alias("__newest"))
-    cond = (F.col(mtime_col) == F.col("__newest")[mtime_col]) & \
-           (F.col(name_col) == F.col("__newest")[name_col])
-    return df.join(F.broadcast(newest), cond, "inner").drop("__newest")
+    newest = df.agg(F.max(F.struct(F.col(mtime_col).alias("m"), F.col(name_col).alias("n")))).scalar()
+    return df.filter((F.col(mtime_col) == newest["m"]) & (F.col(name_col) == newest["n"]))
 
 
 def newest_name(df: DataFrame, name_col: str = "source_file") -> DataFrame:

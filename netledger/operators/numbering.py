@@ -47,3 +47,25 @@ def account_label(n) -> Column:
     """Account number as shown to the regulator: ``A`` and six or more digits."""
     c = F.col(n) if isinstance(n, str) else n
     return F.format_string("A %06d", c)
+
+
+def positions(df: DataFrame, order_cols: list, out_col: str = "position",
+              partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: 1-based position of each row in the global order of ``order_cols``.
+
+    Rows are range-partitioned on the order (Spark samples the keys to cut
+    balanced ranges), each range is counted, the counts are prefix-summed
+    over one row per range, and rows are ranked within their range.  No step
+    gathers all rows in one task.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("__range", F.spark_partition_id())
+    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        "__range",
+        F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
+    within = Window.partitionBy("__range").orderBy(*order_cols)
+    ranked = ranged.withColumn("__rank", F.row_number().over(within))
+    return (ranked.join(F.broadcast(offsets), "__range")
+                  .withColumn(out_col, (F.coalesce(F.col("__before"), F.lit(0)) + F.col("__rank")).cast("int"))
+                  .drop("__range", "__rank", "__before"))

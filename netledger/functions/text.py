@@ -12,10 +12,11 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's ``str.strip`` sees it: Java's Unicode white-space
-# class plus the ASCII information separators U+001C..U+001F.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's ``str.strip`` sees it, derived from ``str.isspace``
+# (ASCII controls, the information separators, NEL, no-break and the other
+# Unicode spaces).  ``btrim`` with an explicit character set is a plain
+# character loop, far cheaper than a Unicode-aware regular expression.
+WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 
 def col(c) -> Column:
@@ -24,7 +25,7 @@ def col(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing Unicode white space (nulls stay null)."""
-    return F.regexp_replace(col(c), _STRIP_RE, "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def blank(c) -> Column:

@@ -54,27 +54,24 @@ _DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$"
 _YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
 
 
-def _ts(y, m, d, hh, mi, ss) -> Column:
-    def num(x):
-        return F.coalesce(F.when(x != "", x.cast("int")), F.lit(0))
-    return F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"),
-                                    num(hh), num(mi), num(ss).cast("decimal(16,6)"))
+def _ts_from(parts: Column, y: int, m: int, d: int) -> Column:
+    def at(i, default=None):
+        v = F.try_element_at(parts, F.lit(i)).cast("int")
+        return v if default is None else F.coalesce(v, F.lit(default))
+    return F.try_make_timestamp_ntz(at(y), at(m), at(d), at(4, 0), at(5, 0), at(6, 0).cast("decimal(16,6)"))
 
 
 def parse_day_first(c) -> Column:
     """Lenient day-first timestamp (``timestamp_ntz``), null when not a real date.
 
     Accepts ``d/M/yyyy`` and ``yyyy-MM-dd`` (ISO is never read day first),
-    each optionally followed by a space and ``H:mm`` or ``H:mm:ss``.
+    each optionally followed by a space and ``H:mm`` or ``H:mm:ss``.  The
+    shape is checked once; the numbers come from a single split.
     """
     v = blank(c)
-
-    def g(pat, i):
-        return F.regexp_extract(v, pat, i)
-
-    dmy = _ts(g(_DMY, 3), g(_DMY, 2), g(_DMY, 1), g(_DMY, 4), g(_DMY, 5), g(_DMY, 6))
-    ymd = _ts(g(_YMD, 1), g(_YMD, 2), g(_YMD, 3), g(_YMD, 4), g(_YMD, 5), g(_YMD, 6))
-    return F.when(v.rlike(_DMY), dmy).when(v.rlike(_YMD), ymd)
+    parts = F.split(v, r"[/: -]")
+    return (F.when(v.rlike(_DMY), _ts_from(parts, 3, 2, 1))
+             .when(v.rlike(_YMD), _ts_from(parts, 1, 2, 3)))
 
 
 def first_dmy_date(c) -> Column:

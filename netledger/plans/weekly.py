@@ -24,7 +24,7 @@ from netledger.operators.numbering import account_label, number_rows
 from netledger.operators.snapshots import keep_last, latest_by_name, newest_name
 from netledger.sources.pages import inventory_serials
 from netledger.sources.registry import (email_index, last_account_no, national_id_index,
-                                        parse_registry, seen_national_ids)
+                                        parse_registry, registry_entries, seen_national_ids)
 from netledger.tables import read_table
 
 # Order kind, status and result of a successful installation, compared
@@ -352,6 +352,17 @@ def _old_nid_index(reg: DataFrame) -> DataFrame:
     return keep_last(p, ["key"], F.struct("saved_at", "registry_id")).select("key", "account_id")
 
 
+def scan_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved weekly-run state as one long table ``(registry_id, kind, key, value)``.
+
+    Kinds: ``seen`` (reported national IDs), ``serial`` (contract to device
+    serial), ``email`` and ``national_id`` (index key to account) and one
+    ``counter`` row per document.  Entries repeated across documents stay;
+    the jobs that need one value per key choose the newest document.
+    """
+    return registry_entries(_t(spark, base_dir, "registry_docs"))
+
+
 def device_serial_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory_serials(_t(spark, base_dir, "listing_pages")).select("contract_id", "serial")
 

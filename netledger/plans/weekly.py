@@ -276,10 +276,15 @@ def numbered_records(inp: WeeklyInputs) -> DataFrame:
 
 
 def new_index_entries(records: DataFrame) -> DataFrame:
-    """Index entries contributed by numbered records: (kind, key, account_id, account_no)."""
+    """Index entries contributed by numbered records: (kind, key, account_id, account_no).
+
+    National IDs are keyed exactly as the seen-ID check keys them (stripped,
+    one ``.0`` dropped), so an ID the index maps is also an ID the next run
+    recognises as reported.
+    """
     by_email = records.select(F.lit("email").alias("kind"), email_key("email").alias("key"),
                               "account_id", "account_no")
-    by_nid = records.select(F.lit("national_id").alias("kind"), national_id_key("national_id").alias("key"),
+    by_nid = records.select(F.lit("national_id").alias("kind"), id_key("national_id").alias("key"),
                             "account_id", "account_no")
     return by_email.unionByName(by_nid).filter(F.col("key") != "")
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.functions.text import email_key, national_id_key
+from netledger.functions.text import email_key, id_key
 from netledger.plans import weekly as W
 from netledger.session import checkpoint_root
 from netledger.sources.registry import email_index, last_account_no, national_id_index, seen_national_ids
@@ -53,8 +53,11 @@ def run_weekly_batch(spark: SparkSession, orders: DataFrame, batch_id: int, cont
     seen, last_no = prior_state(spark, registry_docs, ledger_path, batch_id)
     inp = W.WeeklyInputs(orders, contracts, clients, pages, seen, last_no)
     records = W.numbered_records(inp)
-    rows = records.join(orders.select("ord", "source_file"), "ord").select(
-        "ord", "source_file", "order_id", national_id_key("national_id").alias("national_id"),
+    # The ledger keys people as the seen-ID check does, from the order's own
+    # national ID, so a later export recognises every reported person.
+    keys = orders.select("ord", "source_file", id_key("national_id").alias("order_national_id"))
+    rows = records.join(keys, "ord").select(
+        "ord", "source_file", "order_id", F.col("order_national_id").alias("national_id"),
         email_key("email").alias("email"), "account_no", "account_id",
         F.lit(batch_id).cast("bigint").alias("batch_id"))
     # Materialise before writing: the rows depend on the ledger being written.

@@ -50,15 +50,9 @@ def whole_number(c) -> Column:
 # --------------------------------------------------------------------------
 
 _TIME = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
-_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$"
 _YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
-
-
-def _ts_from(parts: Column, y: int, m: int, d: int) -> Column:
-    def at(i, default=None):
-        v = F.try_element_at(parts, F.lit(i)).cast("int")
-        return v if default is None else F.coalesce(v, F.lit(default))
-    return F.try_make_timestamp_ntz(at(y), at(m), at(d), at(4, 0), at(5, 0), at(6, 0).cast("decimal(16,6)"))
+# A leading day-first date (followed by a time or nothing) rewritten year first.
+_DMY_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?= |$)"
 
 
 def parse_day_first(c) -> Column:
@@ -66,12 +60,19 @@ def parse_day_first(c) -> Column:
 
     Accepts ``d/M/yyyy`` and ``yyyy-MM-dd`` (ISO is never read day first),
     each optionally followed by a space and ``H:mm`` or ``H:mm:ss``.  The
-    shape is checked once; the numbers come from a single split.
+    day-first form is first rewritten year first, so one shape check and one
+    split serve both forms.  Text of any other shape is nulled before the
+    split, and the split sits outside any conditional branch, so it is
+    evaluated once per value however often its parts are used.
     """
-    v = blank(c)
-    parts = F.split(v, r"[/: -]")
-    return (F.when(v.rlike(_DMY), _ts_from(parts, 3, 2, 1))
-             .when(v.rlike(_YMD), _ts_from(parts, 1, 2, 3)))
+    iso = F.regexp_replace(blank(c), _DMY_DATE, "$3-$2-$1")
+    parts = F.split(F.when(iso.rlike(_YMD), iso), r"[-: ]")
+
+    def at(i, default=None):
+        v = F.try_element_at(parts, F.lit(i)).cast("int")
+        return v if default is None else F.coalesce(v, F.lit(default))
+
+    return F.try_make_timestamp_ntz(at(1), at(2), at(3), at(4, 0), at(5, 0), at(6, 0).cast("decimal(16,6)"))
 
 
 def first_dmy_date(c) -> Column:

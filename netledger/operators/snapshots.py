@@ -27,9 +27,15 @@ def latest_by_name(df: DataFrame, name_col: str = "source_file") -> DataFrame:
 
 def latest_by_mtime(df: DataFrame, name_col: str = "source_file",
                     mtime_col: str = "file_modified_at") -> DataFrame:
-    """Rows of the snapshot modified last; ties go to the greater file name."""
-    newest = df.agg(F.max(F.struct(F.col(mtime_col).alias("m"), F.col(name_col).alias("n")))).scalar()
-    return df.filter((F.col(mtime_col) == newest["m"]) & (F.col(name_col) == newest["n"]))
+    """Rows of the snapshot modified last; ties go to the greater file name.
+
+    Two plain scalar subqueries (the newest time, then the greatest name
+    among files of that time) rather than one struct-valued one, so both
+    comparisons reach the Parquet scan as pushed filters.
+    """
+    newest_time = df.agg(F.max(mtime_col)).scalar()
+    newest_name = df.filter(F.col(mtime_col) == newest_time).agg(F.max(name_col)).scalar()
+    return df.filter((F.col(mtime_col) == newest_time) & (F.col(name_col) == newest_name))
 
 
 def newest_name(df: DataFrame, name_col: str = "source_file") -> DataFrame:

@@ -172,11 +172,18 @@ def billing_rows(invoice_rows: DataFrame, contract_snapshots: DataFrame,
     return invoice_context(surviving_invoices(invoice_rows), contract_attributes(contract_snapshots), clients)
 
 
-def require_rows(df: DataFrame, what: str = "billable invoice rows") -> DataFrame:
-    """Fail instead of publishing an empty report."""
-    if df.isEmpty():
-        raise ValueError(f"no {what} remain; refusing to publish an empty report")
-    return df
+def require_billable(invoice_rows: DataFrame) -> None:
+    """Fail when no billable invoice row would remain.
+
+    Deduplication keeps one row of every invoice key and the key includes
+    the client, so billable rows remain exactly when the billed export has a
+    non-void row with a client.  That is answered by a filtered scan that
+    stops at the first hit -- no shuffle, unlike probing the deduplicated
+    rows themselves.
+    """
+    billed = billed_export(invoice_rows)
+    if billed.filter((status_key("status") != "ANULADO") & (blank("client_id") != "")).isEmpty():
+        raise ValueError("no billable invoice rows remain; refusing to publish an empty report")
 
 
 # --------------------------------------------------------------------------
@@ -309,9 +316,9 @@ REPORT_HEADERS = [
 def billing_report_frame(invoice_rows, contract_snapshots, subscriber_snapshots, registry_docs,
                          as_of=DEFAULT_AS_OF, fail_when_empty: bool = False) -> DataFrame:
     """The per-client billing report, 21 columns, sorted by next cutoff, account, client."""
-    rows = billing_rows(invoice_rows, contract_snapshots, subscriber_snapshots)
     if fail_when_empty:
-        require_rows(rows)
+        require_billable(invoice_rows)
+    rows = billing_rows(invoice_rows, contract_snapshots, subscriber_snapshots)
     clients = client_attributes(subscriber_snapshots)
     totals = client_totals(rows)
     lists = client_distinct_lists(rows)
@@ -435,8 +442,8 @@ def dedupe_snapshot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_billable_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surviving invoices with a client ID; the job fails when none remain."""
     (inv,) = _tables(spark, base_dir, "invoice_rows")
-    rows = surviving_invoices(inv).filter(F.col("client_id") != "").select("ord", "client_id")
-    return require_rows(rows)
+    require_billable(inv)
+    return surviving_invoices(inv).filter(F.col("client_id") != "").select("ord", "client_id")
 
 
 def _billing_rows(spark, base_dir):

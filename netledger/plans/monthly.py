@@ -281,7 +281,7 @@ def monthly_models(latest: DataFrame, projects: DataFrame) -> DataFrame:
 def model_documents(models: DataFrame) -> DataFrame:
     """Models as JSON text and as ``VARIANT`` (nulls kept as JSON nulls, not dropped)."""
     js = F.to_json("model", {"ignoreNullFields": "false"})
-    return models.select("project_id", "period", "feed_id", js.alias("json"), F.parse_json(js).alias("doc"))
+    return models.select("project_id", "period", "feed_id", "model", js.alias("json"), F.parse_json(js).alias("doc"))
 
 
 # --------------------------------------------------------------------------

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from netledger.functions.text import strip
+from netledger.functions.text import WHITESPACE, strip
 
 REQUIRED = {"obligatorio": True}
 
@@ -93,67 +94,110 @@ def required_rules(tree: dict = RULE_TREE, prefix: str = "") -> list:
     return out
 
 
-def _violation(stage: str, rule: str, path: Column | str, position: int, item: Column | int = -1) -> Column:
-    return F.struct(F.lit(stage).alias("stage"), F.lit(rule).alias("rule"),
-                    (F.lit(path) if isinstance(path, str) else path).alias("path"),
-                    F.lit(position).alias("position"),
-                    (F.lit(item) if isinstance(item, int) else item).cast("int").alias("item"))
+# The checks below are generated as Spark SQL expression text and parsed
+# once per check group: a rule tree of this size expands to thousands of
+# expression nodes, and assembling them one Python call at a time would
+# cost more than running the checks.
+
+_VIOLATION_TYPE = "struct<stage:string,rule:string,path:string,position:int,item:int>"
+
+# White space removed by ``strip``, as a SQL literal of unicode escapes.
+_WHITESPACE_SQL = "'" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "'"
+
+
+def _q(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _strip_sql(x: str) -> str:
+    return f"btrim({x}, {_WHITESPACE_SQL})"
+
+
+def _violation(stage: str, rule: str, path_sql: str, position: int, item_sql: str = "-1") -> str:
+    return (f"named_struct('stage', {_q(stage)}, 'rule', {_q(rule)}, 'path', {path_sql}, "
+            f"'position', {position}, 'item', CAST({item_sql} AS INT))")
+
+
+def _when(cond: str, violation: str) -> str:
+    return f"CASE WHEN {cond} THEN {violation} END"
 
 
-def _fails_required(v: Column) -> Column:
+def _no_violations_sql() -> str:
+    return f"CAST(array() AS array<{_VIOLATION_TYPE}>)"
+
+
+def _no_violations() -> Column:
+    return F.expr(_no_violations_sql())
+
+
+def _fails_required(v: str) -> str:
     """Missing, JSON null, or blank text; ``0``, ``false`` and ``[]`` pass."""
-    is_text = F.schema_of_variant(v) == "STRING"
-    return (v.isNull() | F.is_variant_null(v)
-            | (is_text & (strip(F.try_variant_get(v, "$", "string")) == "")))
+    text = f"try_variant_get({v}, '$', 'string')"
+    return (f"({v} IS NULL OR is_variant_null({v}) "
+            f"OR (schema_of_variant({v}) = 'STRING' AND {_strip_sql(text)} = ''))")
 
 
 def _explode(docs: DataFrame, arr: Column) -> DataFrame:
     return docs.select("project_id", "period", F.explode(arr).alias("v")).select("project_id", "period", "v.*")
 
 
-def validate_structure(docs: DataFrame) -> DataFrame:
-    """Rule paths absent from each document (a JSON null counts as present)."""
-    checks = [F.when(F.try_variant_get("doc", f"$.{p}", "variant").isNull(), _violation("structure", p, f"$.{p}", i))
+def structure_checks_sql(doc: str = "doc") -> str:
+    """Violations of one document: rule paths it lacks (a JSON null counts as present)."""
+    checks = [_when(f"try_variant_get({doc}, {_q('$.' + p)}, 'variant') IS NULL",
+                    _violation("structure", p, _q("$." + p), i))
               for i, p in enumerate(structure_paths())]
-    return _explode(docs, F.array_compact(F.array(*checks)))
+    return f"array({', '.join(checks)})"
 
 
-_VIOLATION_TYPE = "struct<stage:string,rule:string,path:string,position:int,item:int>"
+def structure_checks(doc: str = "doc") -> Column:
+    return F.expr(structure_checks_sql(doc))
 
 
-def _item_checks(path: str, fields: list, position: int):
-    """Checks of one list item (object, required fields), as a two-argument lambda."""
-    def check(item, k):
-        is_obj = F.schema_of_variant(item).startswith("OBJECT")
-        out = [F.when(~is_obj, _violation("required", path, F.format_string(f"$.{path}[%d]", k), position, k))]
-        for f in fields:
-            fv = F.try_variant_get(item, f"$.{f}", "variant")
-            out.append(F.when(is_obj & _fails_required(fv),
-                              _violation("required", f"{path}.{f}", F.format_string(f"$.{path}[%d].{f}", k),
-                                         position, k)))
-        return F.array(*out)
-    return check
+def validate_structure(docs: DataFrame) -> DataFrame:
+    """Rule paths absent from each document."""
+    return _explode(docs, F.array_compact(structure_checks()))
 
 
-def validate_required(docs: DataFrame) -> DataFrame:
-    """Required values that are missing, null or blank, list items included.
+def _item_checks_sql(path: str, fields: list, position: int) -> str:
+    """Checks of one list item (an object with the required fields), as a SQL lambda."""
+    is_obj = "startswith(schema_of_variant(__item), 'OBJECT')"
+    out = [_when(f"NOT {is_obj}",
+                 _violation("required", path, f"format_string({_q('$.' + path + '[%d]')}, __k)", position, "__k"))]
+    for f in fields:
+        fv = f"try_variant_get(__item, {_q('$.' + f)}, 'variant')"
+        out.append(_when(f"{is_obj} AND {_fails_required(fv)}",
+                         _violation("required", f"{path}.{f}", f"format_string({_q('$.' + path + '[%d].' + f)}, __k)",
+                                    position, "__k")))
+    return f"(__item, __k) -> array({', '.join(out)})"
+
 
-    All rules are evaluated in one pass over each document: list rules check
-    their items with higher-order functions instead of a separate explode
-    per list.
+def required_checks_sql(doc: str = "doc") -> str:
+    """Violations of one document's required values, all rules in one pass.
+
+    List rules check their items with higher-order functions instead of a
+    separate explode per list.
     """
     checks = []
     for i, (path, fields) in enumerate(required_rules()):
-        v = F.try_variant_get("doc", f"$.{path}", "variant")
         if fields is None:
-            checks.append(F.array(F.when(_fails_required(v), _violation("required", path, f"$.{path}", i))))
+            v = f"try_variant_get({doc}, {_q('$.' + path)}, 'variant')"
+            checks.append(f"array({_when(_fails_required(v), _violation('required', path, _q('$.' + path), i))})")
             continue
-        items = F.try_variant_get("doc", f"$.{path}", "array<variant>")
-        checks.append(F.array(F.when(items.isNull(), _violation("required", path, f"$.{path}", i))))
+        items = f"try_variant_get({doc}, {_q('$.' + path)}, 'array<variant>')"
+        checks.append(f"array({_when(f'{items} IS NULL', _violation('required', path, _q('$.' + path), i))})")
+        checks.append(f"flatten(coalesce(transform({items}, {_item_checks_sql(path, fields, i)}), "
+                      f"CAST(array() AS array<array<{_VIOLATION_TYPE}>>)))")
+    return f"concat({', '.join(checks)})"
+
 
-        checks.append(F.flatten(F.coalesce(F.transform(items, _item_checks(path, fields, i)),
-                                           F.array().cast(f"array<array<{_VIOLATION_TYPE}>>"))))
-    return _explode(docs, F.array_compact(F.concat(*checks)))
+def required_checks(doc: str = "doc") -> Column:
+    return F.expr(required_checks_sql(doc))
+
+
+def validate_required(docs: DataFrame) -> DataFrame:
+    """Required values that are missing, null or blank, list items included."""
+    return _explode(docs, F.array_compact(required_checks()))
 
 
 def string_leaves(spark: SparkSession, docs: DataFrame, key_cols: list, doc_col: str = "doc") -> DataFrame:
@@ -185,48 +229,99 @@ def placeholder_hits(spark: SparkSession, docs: DataFrame, key_cols: list, doc_c
     return leaves.filter(F.upper(strip("value")).isin(*PLACEHOLDERS))
 
 
+PLACEHOLDER_RULE = "texto_generico_prohibido"
+
+
+def typed_placeholder_checks_sql(value: str, dtype: T.DataType, path: str = "'$'", depth: int = 0) -> str:
+    """Placeholder violations among the string leaves of a typed (struct) value.
+
+    The model's schema is known when the plan is built, so its string leaves
+    are enumerated from the schema -- struct members by name, list items
+    with ``transform`` and their index -- and checked in one projection,
+    with the same ``$.name[i]`` paths a walk over the JSON would report.
+    """
+    if isinstance(dtype, T.StringType):
+        hit = f"upper({_strip_sql(value)}) IN ({', '.join(_q(p) for p in PLACEHOLDERS)})"
+        return f"array({_when(hit, _violation('placeholder', PLACEHOLDER_RULE, path, 0))})"
+    if isinstance(dtype, T.StructType):
+        parts = [typed_placeholder_checks_sql(f"{value}.`{f.name}`", f.dataType,
+                                              f"concat({path}, {_q('.' + f.name)})", depth) for f in dtype.fields]
+        return f"concat({', '.join(parts)})" if parts else _no_violations_sql()
+    if isinstance(dtype, T.ArrayType):
+        x, i = f"__x{depth}", f"__i{depth}"
+        inner = typed_placeholder_checks_sql(x, dtype.elementType, f"concat({path}, '[', CAST({i} AS STRING), ']')",
+                                             depth + 1)
+        return f"coalesce(flatten(transform({value}, ({x}, {i}) -> {inner})), {_no_violations_sql()})"
+    return _no_violations_sql()
+
+
 def validate_placeholder_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
     hits = placeholder_hits(spark, docs, ["project_id", "period"])
     return hits.select("project_id", "period", F.lit("placeholder").alias("stage"),
-                       F.lit("texto_generico_prohibido").alias("rule"), "path",
+                       F.lit(PLACEHOLDER_RULE).alias("rule"), "path",
                        F.lit(0).alias("position"), F.lit(-1).alias("item"))
 
 
 CONDITIONAL_RULE = "indicators_without_active_users"
 
 
-def validate_conditional(docs: DataFrame) -> DataFrame:
+def conditional_checks_sql(doc: str = "doc") -> str:
     """Quality indicators may not apply while there are no active users."""
-    active = F.try_variant_get("doc", "$.usuarios.activos", "bigint")
-    applies = F.try_variant_get("doc", "$.indicadores_calidad.aplican", "boolean")
-    return docs.filter((active == 0) & (applies == F.lit(True))).select(
-        "project_id", "period", F.lit("conditional").alias("stage"), F.lit(CONDITIONAL_RULE).alias("rule"),
-        F.lit("$.indicadores_calidad.aplican").alias("path"), F.lit(0).alias("position"), F.lit(-1).alias("item"))
+    cond = (f"try_variant_get({doc}, '$.usuarios.activos', 'bigint') = 0 "
+            f"AND try_variant_get({doc}, '$.indicadores_calidad.aplican', 'boolean') = true")
+    return f"array({_when(cond, _violation('conditional', CONDITIONAL_RULE, _q('$.indicadores_calidad.aplican'), 0))})"
+
+
+def validate_conditional(docs: DataFrame) -> DataFrame:
+    return _explode(docs, F.array_compact(F.expr(conditional_checks_sql())))
+
+
+def with_mode(docs: DataFrame, projects: DataFrame) -> DataFrame:
+    """Add ``strict``: whether the document's project validates strictly."""
+    mode = projects.select("project_id", (F.lower(strip("validation_mode")) == STRICT_MODE).alias("strict"))
+    return docs.join(mode, "project_id", "left")
+
+
+def mode_checks_sql(strict: str = "strict") -> str:
+    """Documents of projects whose validation mode is not strict are blocked."""
+    return f"array({_when(f'NOT coalesce({strict}, false)', _violation('mode', 'modo_validacion', _q(''), 0))})"
 
 
 def validate_mode(docs: DataFrame, projects: DataFrame) -> DataFrame:
-    """Documents of projects whose validation mode is not strict."""
-    mode = docs.join(projects.select("project_id", "validation_mode"), "project_id", "left")
-    return mode.filter(~F.coalesce(F.lower(strip("validation_mode")) == STRICT_MODE, F.lit(False))).select(
-        "project_id", "period", F.lit("mode").alias("stage"), F.lit("modo_validacion").alias("rule"),
-        F.lit("").alias("path"), F.lit(0).alias("position"), F.lit(-1).alias("item"))
+    return _explode(with_mode(docs, projects), F.array_compact(F.expr(mode_checks_sql())))
+
+
+def document_violations(model_type: T.DataType) -> Column:
+    """Every violation of one document, all five stages, as one array."""
+    parts = [structure_checks_sql(), mode_checks_sql(), required_checks_sql(),
+             typed_placeholder_checks_sql("model", model_type), conditional_checks_sql()]
+    return F.expr(f"array_compact(concat({', '.join(parts)}))")
 
 
 def all_violations(spark: SparkSession, docs: DataFrame, projects: DataFrame) -> DataFrame:
-    return (validate_structure(docs).unionByName(validate_mode(docs, projects))
-            .unionByName(validate_required(docs)).unionByName(validate_placeholder_text(spark, docs))
-            .unionByName(validate_conditional(docs)))
+    """Violations as rows ``(project_id, period, stage, rule, path, position, item)``."""
+    d = with_mode(docs, projects)
+    return _explode(d, document_violations(docs.schema["model"].dataType))
 
 
 def validation_gate(spark: SparkSession, docs: DataFrame, projects: DataFrame) -> DataFrame:
-    """Pass or block per document, with the first failing stage, rule and path."""
-    v = all_violations(spark, docs, projects)
-    stage_no = F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("stage"))
-    first = v.groupBy("project_id", "period").agg(
-        F.min_by(F.struct("stage", "rule", "path"), F.struct(stage_no, "position", "item", "path")).alias("f"),
-        F.count(F.lit(1)).alias("violations"))
-    out = docs.select("project_id", "period").join(first, ["project_id", "period"], "left")
-    return out.select("project_id", "period",
-                      F.when(F.col("f").isNull(), F.lit("pass")).otherwise(F.lit("block")).alias("verdict"),
-                      F.col("f.stage").alias("stage"), F.col("f.rule").alias("rule"), F.col("f.path").alias("path"),
-                      F.coalesce("violations", F.lit(0)).alias("violations"))
+    """Pass or block per document, with the first failing stage, rule and path.
+
+    ``docs`` holds the typed ``model`` and its ``doc`` variant.  All checks
+    are one projection per document; the first violation is the least by
+    (stage, rule position, item, path), taken with ``array_min``, so the
+    gate needs no shuffle beyond the join with the project table.
+    """
+    d = with_mode(docs, projects)
+    violations = document_violations(docs.schema["model"].dataType)
+    stages = F.array(*[F.lit(s) for s in STAGES])
+    keyed = F.transform(violations, lambda v: F.struct(
+        F.array_position(stages, v["stage"]).alias("stage_no"), v["position"].alias("position"),
+        v["item"].alias("item"), v["path"].alias("path"), v["stage"].alias("stage"), v["rule"].alias("rule")))
+    ranked = d.select("project_id", "period", keyed.alias("v"))
+    first = F.array_min("v")
+    return ranked.select(
+        "project_id", "period",
+        F.when(F.size("v") == 0, F.lit("pass")).otherwise(F.lit("block")).alias("verdict"),
+        first["stage"].alias("stage"), first["rule"].alias("rule"), first["path"].alias("path"),
+        F.size("v").alias("violations"))

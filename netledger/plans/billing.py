@@ -250,13 +250,16 @@ def resolve_accounts(rows: DataFrame, client_keys: DataFrame, contract_mail: Dat
     reduced to its best rank before the index join, so the join sees one row
     per distinct candidate.
     """
-    clients = rows.select("client_id").distinct().join(client_keys, "client_id", "left")
-    order_type = rows.select(invoice_order().alias("io")).schema["io"].dataType
+    # One row per (client, contract) with its earliest invoice, reduced map-side
+    # before any shuffle: the email join then sees distinct pairs, not invoices.
+    pairs = rows.groupBy("client_id", "contract_id").agg(F.min(invoice_order()).alias("io"))
+    clients = pairs.select("client_id").distinct().join(client_keys, "client_id", "left")
+    order_type = pairs.schema["io"].dataType
     own = clients.select("client_id", email_key("client_email_raw").alias("email"),
                          F.struct(F.lit(0).alias("p"), F.lit(None).cast(order_type).alias("io")).alias("rank"))
-    via_contract = rows.join(contract_mail, "contract_id", "inner").select(
+    via_contract = pairs.join(contract_mail, "contract_id", "inner").select(
         "client_id", F.col("contract_email").alias("email"),
-        F.struct(F.lit(1).alias("p"), invoice_order().alias("io")).alias("rank"))
+        F.struct(F.lit(1).alias("p"), F.col("io")).alias("rank"))
     cands = own.unionByName(via_contract).filter(F.col("email") != "")
     best_rank = cands.groupBy("client_id", "email").agg(F.min("rank").alias("rank"))
     hits = best_rank.join(email_idx.withColumnRenamed("key", "email"), "email", "inner")

@@ -3,8 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``, spread over the cluster if needed."""
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Hash-spread a table that reads as fewer splits than the cluster has cores.
+
+    Exports often arrive as a few files of one row group each; such a file
+    is scanned by a single task, and every per-row step before the first
+    shuffle (cleansing, date and money parsing) would run on one core.  A
+    table with at least as many splits as cores is returned unchanged, so
+    large inputs pay no extra shuffle.  The spread hashes the table's key
+    (its first column, unique in every input table), which is deterministic
+    on retry without the local sort a round-robin repartition needs.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(key or df.columns[0]))

@@ -225,8 +225,16 @@ def ticket_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Place two single-row aggregates side by side (joined on a constant key)."""
-    return a.withColumn("__k", F.lit(1)).join(b.withColumn("__k", F.lit(1)), "__k").drop("__k")
+    """Place two single-row aggregates side by side.
+
+    Each is padded with the other's columns as nulls, the two rows are
+    stacked, and one more aggregate keeps the non-null value of each column.
+    """
+    cols = a.columns + b.columns
+    pad = {c: t for c, t in a.dtypes + b.dtypes}
+    left = a.select(*[F.col(c) if c in a.columns else F.lit(None).cast(pad[c]).alias(c) for c in cols])
+    right = b.select(*[F.col(c) if c in b.columns else F.lit(None).cast(pad[c]).alias(c) for c in cols])
+    return left.unionByName(right).agg(*[F.max(c).alias(c) for c in cols])
 
 
 def scan_optional_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netledger.session import checkpoint_root
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -22,12 +24,16 @@ def number_rows(df: DataFrame, order_col: str, start: Column | int = 1,
 
     ``order_col`` must be a unique, non-null integer key (such as a row's
     position in its export).  ``start`` may be a literal or a scalar column.
+    The key's bounds are fetched once (a one-row aggregate) and enter the
+    plan as literals, so a row's bucket is a pure function of its key: a
+    retried task puts every row in the same bucket again.
     """
     key = F.col(order_col)
-    bounds = df.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       ((bounds["hi"] - bounds["lo"]) / F.lit(max_buckets)).cast("bigint") + 1)
-    bucketed = df.withColumn("__bucket", ((key - bounds["lo"]) / width).cast("bigint"))
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return df.withColumn(out_col, F.lit(None).cast("bigint"))
+    width = max(1, (hi - lo) // max_buckets + 1)
+    bucketed = df.withColumn("__bucket", F.expr(f"(`{order_col}` - {lo}) div {width}"))
     counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     # At most ``max_buckets`` rows: the running sum over them is cheap.
     offsets = counts.select(
@@ -56,10 +62,15 @@ def positions(df: DataFrame, order_cols: list, out_col: str = "position",
     Rows are range-partitioned on the order (Spark samples the keys to cut
     balanced ranges), each range is counted, the counts are prefix-summed
     over one row per range, and rows are ranked within their range.  No step
-    gathers all rows in one task.
+    gathers all rows in one task.  Needs ``spark.checkpoint.dir``.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("__range", F.spark_partition_id())
+    # Counts and ranks must see the same ranges.  Range boundaries come from
+    # sampling, so the partitioned rows are written once (a reliable
+    # checkpoint in the shared checkpoint folder) and both branches read them.
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("__range", F.spark_partition_id()) \
+               .checkpoint(eager=True)
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__range",

@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Tables whose rows need heavy per-row work before any shuffle: invoice text
+# (money and date parsing), whole raw files (decoding, CSV splitting), saved
+# HTML pages (row and cell extraction) and free-form JSON submissions.
+HEAVY_ROW_TABLES = frozenset({"invoice_rows", "export_files", "listing_pages", "project_feeds"})
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``, spread over the cluster if needed."""
-    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    Tables with heavy per-row work are spread over the cluster when they
+    read as too few splits (see ``spread``).
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in HEAVY_ROW_TABLES else df
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ Exports arrive as full snapshots stacked into one table, each row tagged with
 its ``source_file`` and its position ``ord`` in that file.  Most jobs only
 read the newest snapshot, and within it keep the last exported row of each
 key.  These operators express both without a global sort or an unpartitioned
-window: the snapshot choice is a scalar subquery pushed into the scan,
-and keep-last is a per-key top-1 that Spark limits before the shuffle.
+window: the snapshot choice is a one-row aggregate whose value is pushed
+into the scan, and keep-last is a per-key top-1 that Spark limits before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -17,25 +18,31 @@ from pyspark.sql import functions as F
 def latest_by_name(df: DataFrame, name_col: str = "source_file") -> DataFrame:
     """Rows of the snapshot whose file name is greatest (string order).
 
-    The newest name is a scalar subquery (a global ``max``, partial per
-    partition).  Its value reaches the Parquet scan as a pushed filter, so
-    row groups of older snapshots are skipped by their statistics.
+    The newest name is found first (a one-row global ``max``, partial per
+    partition) and enters the plan as a literal.  It reaches the Parquet scan
+    as a pushed filter, so row groups of older snapshots are skipped by their
+    statistics, and every branch of a job that reads the snapshot shares one
+    identical scan that Spark can reuse.
     """
-    newest = df.agg(F.max(name_col)).scalar()
-    return df.filter(F.col(name_col) == newest)
+    newest = df.agg(F.max(name_col)).first()[0]
+    return df.filter(F.col(name_col) == F.lit(newest))
 
 
 def latest_by_mtime(df: DataFrame, name_col: str = "source_file",
                     mtime_col: str = "file_modified_at") -> DataFrame:
     """Rows of the snapshot modified last; ties go to the greater file name.
 
-    Two plain scalar subqueries (the newest time, then the greatest name
-    among files of that time) rather than one struct-valued one, so both
-    comparisons reach the Parquet scan as pushed filters.
+    The newest (time, name) pair is found first in one aggregate and enters
+    the plan as two literals pushed into the scan.
     """
-    newest_time = df.agg(F.max(mtime_col)).scalar()
-    newest_name = df.filter(F.col(mtime_col) == newest_time).agg(F.max(name_col)).scalar()
-    return df.filter((F.col(mtime_col) == newest_time) & (F.col(name_col) == newest_name))
+    best = F.max(F.struct(F.col(mtime_col).alias("m"), F.col(name_col).alias("n"))).alias("b")
+    # The time travels as Spark's own text and is cast back to the column's
+    # type, so no host or session time zone touches it.
+    m, n = df.agg(best).select(F.col("b.m").cast("string"), F.col("b.n")).first()
+    if m is None:
+        return df.filter(F.lit(False))
+    mtime_type = df.schema[mtime_col].dataType
+    return df.filter((F.col(mtime_col) == F.lit(m).cast(mtime_type)) & (F.col(name_col) == F.lit(n)))
 
 
 def newest_name(df: DataFrame, name_col: str = "source_file") -> DataFrame:

@@ -108,35 +108,34 @@ def surviving_invoices(invoice_rows: DataFrame) -> DataFrame:
 # Contracts and clients
 # --------------------------------------------------------------------------
 
-def enabled_contracts(contract_snapshots: DataFrame) -> DataFrame:
+def enabled_contracts(newest_contracts: DataFrame) -> DataFrame:
     """Rows of the newest contract export whose status is HABILITADO (any case, stripped)."""
-    newest = latest_by_name(contract_snapshots)
-    return newest.filter(F.upper(blank("status")) == "HABILITADO")
+    return newest_contracts.filter(F.upper(blank("status")) == "HABILITADO")
 
 
-def contract_attributes(contract_snapshots: DataFrame) -> DataFrame:
+def contract_attributes(newest_contracts: DataFrame) -> DataFrame:
     """One enabled contract per stripped ID: plan, state and row position."""
-    c = enabled_contracts(contract_snapshots).withColumn("contract_key", blank("contract_id"))
+    c = enabled_contracts(newest_contracts).withColumn("contract_key", blank("contract_id"))
     return keep_last(c, ["contract_key"]).select(
         F.col("contract_key").alias("contract_id"), blank("plan_name").alias("plan"),
         blank("status").alias("contract_state"), F.col("ord").alias("contract_ord"))
 
 
-def contract_emails(contract_snapshots: DataFrame) -> DataFrame:
+def contract_emails(newest_contracts: DataFrame) -> DataFrame:
     """Email key of each contract of the newest export (last exported row per ID)."""
-    c = latest_by_name(contract_snapshots).withColumn("contract_key", blank("contract_id"))
+    c = newest_contracts.withColumn("contract_key", blank("contract_id"))
     return keep_last(c, ["contract_key"]).select(
         F.col("contract_key").alias("contract_id"), email_key("email").alias("contract_email"))
 
 
-def client_rows(subscriber_snapshots: DataFrame) -> DataFrame:
+def client_rows(newest_clients: DataFrame) -> DataFrame:
     """One client row per stripped ID from the newest client export (greatest ``ord``)."""
-    c = latest_by_name(subscriber_snapshots).withColumn("client_key", blank("client_id"))
+    c = newest_clients.withColumn("client_key", blank("client_id"))
     return keep_last(c, ["client_key"])
 
 
-def client_attributes(subscriber_snapshots: DataFrame) -> DataFrame:
-    return client_rows(subscriber_snapshots).select(
+def client_attributes(newest_clients: DataFrame) -> DataFrame:
+    return client_rows(newest_clients).select(
         F.col("client_key").alias("client_id"), F.col("ord").alias("client_ord"),
         blank("name").alias("client_name_export"), F.col("email").alias("client_email_raw"),
         F.col("national_id").alias("client_national_id"), F.col("phone").alias("client_phone"),
@@ -164,12 +163,20 @@ def invoice_context(invoices: DataFrame, contracts: DataFrame, client_keys: Data
                   .withColumn("contract_state", F.coalesce("contract_state", F.lit(""))))
 
 
-def billing_rows(invoice_rows: DataFrame, contract_snapshots: DataFrame,
-                 subscriber_snapshots: DataFrame) -> DataFrame:
-    """The billable invoice rows (invoice grain) every per-client figure is computed from."""
-    clients = client_rows(subscriber_snapshots).select(
+def billing_rows(invoice_rows: DataFrame, newest_contracts: DataFrame, newest_clients: DataFrame) -> DataFrame:
+    """The billable invoice rows (invoice grain) every per-client figure is computed from.
+
+    ``newest_contracts`` and ``newest_clients`` are the rows of the newest
+    contract and client exports (see ``newest_exports``).
+    """
+    clients = client_rows(newest_clients).select(
         F.col("client_key").alias("client_id"), F.col("ord").alias("client_ord"))
-    return invoice_context(surviving_invoices(invoice_rows), contract_attributes(contract_snapshots), clients)
+    return invoice_context(surviving_invoices(invoice_rows), contract_attributes(newest_contracts), clients)
+
+
+def newest_exports(contract_snapshots: DataFrame, subscriber_snapshots: DataFrame):
+    """The newest contract and client exports, each chosen once per job."""
+    return latest_by_name(contract_snapshots), latest_by_name(subscriber_snapshots)
 
 
 def require_billable(invoice_rows: DataFrame) -> None:
@@ -291,7 +298,7 @@ def arrears_status(latest_paid, last_due1, last_due2, as_of) -> Column:
 
 def client_summary(invoice_rows, contract_snapshots, subscriber_snapshots, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-client totals, latest invoice, last dates, next cutoff and arrears status."""
-    rows = billing_rows(invoice_rows, contract_snapshots, subscriber_snapshots)
+    rows = billing_rows(invoice_rows, *newest_exports(contract_snapshots, subscriber_snapshots))
     t = client_totals(rows)
     return t.select(
         "*",
@@ -321,11 +328,12 @@ def billing_report_frame(invoice_rows, contract_snapshots, subscriber_snapshots,
     """The per-client billing report, 21 columns, sorted by next cutoff, account, client."""
     if fail_when_empty:
         require_billable(invoice_rows)
-    rows = billing_rows(invoice_rows, contract_snapshots, subscriber_snapshots)
-    clients = client_attributes(subscriber_snapshots)
+    contracts, subscribers = newest_exports(contract_snapshots, subscriber_snapshots)
+    rows = billing_rows(invoice_rows, contracts, subscribers)
+    clients = client_attributes(subscribers)
     totals = client_totals(rows)
     lists = client_distinct_lists(rows)
-    accounts = resolve_accounts(rows, clients, contract_emails(contract_snapshots),
+    accounts = resolve_accounts(rows, clients, contract_emails(contracts),
                                 email_index(registry_docs), national_id_index(registry_docs))
     wide = (totals.join(clients, "client_id", "left")
                   .join(lists, "client_id", "left")
@@ -407,7 +415,7 @@ def invoice_type(spark: SparkSession, base_dir: str) -> DataFrame:
     type_cols = [c for c in inv.columns if "TIPO FACTURA" in fold_key_text(c) or c == "invoice_type"]
     if type_cols:
         return inv.select("ord", blank(type_cols[0]).alias("billing_type"))
-    clients = client_attributes(subs).select("client_id", "client_invoice_type")
+    clients = client_attributes(latest_by_name(subs)).select("client_id", "client_invoice_type")
     return inv.withColumn("client_id", blank("client_id")).join(clients, "client_id", "left") \
               .select("ord", blank("client_invoice_type").alias("billing_type"))
 
@@ -427,7 +435,7 @@ def dedupe_keep_last(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_enabled_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     (contracts,) = _tables(spark, base_dir, "contract_snapshots")
-    return enabled_contracts(contracts).select("ord", "contract_id")
+    return enabled_contracts(latest_by_name(contracts)).select("ord", "contract_id")
 
 
 def dedupe_snapshot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,7 +459,7 @@ def filter_billable_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _billing_rows(spark, base_dir):
     inv, contracts, subs = _tables(spark, base_dir, "invoice_rows", "contract_snapshots", "subscriber_snapshots")
-    return billing_rows(inv, contracts, subs)
+    return billing_rows(inv, *newest_exports(contracts, subs))
 
 
 def join_invoice_context(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -484,6 +492,7 @@ def client_paid_months(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_debt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoice balance total plus the client export's unpaid count and balance."""
     inv, contracts, subs = _tables(spark, base_dir, "invoice_rows", "contract_snapshots", "subscriber_snapshots")
+    contracts, subs = newest_exports(contracts, subs)
     rows = billing_rows(inv, contracts, subs)
     t = rows.groupBy("client_id").agg(money_sum("balance_value").alias("balance_total"))
     clients = client_attributes(subs)
@@ -504,6 +513,7 @@ def client_distinct_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_account(spark: SparkSession, base_dir: str) -> DataFrame:
     inv, contracts, subs, reg = _tables(spark, base_dir, "invoice_rows", "contract_snapshots",
                                         "subscriber_snapshots", "registry_docs")
+    contracts, subs = newest_exports(contracts, subs)
     rows = billing_rows(inv, contracts, subs)
     return resolve_accounts(rows, client_attributes(subs), contract_emails(contracts),
                             email_index(reg), national_id_index(reg))

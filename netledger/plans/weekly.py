@@ -447,3 +447,34 @@ def scan_latest_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = [newest_name(_t(spark, base_dir, n)).select(F.lit(n).alias("table_name"), "source_file", "row_count")
              for n in ("install_orders", "contract_snapshots", "subscriber_snapshots")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def contract_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contracts added, removed or changed in status between the two newest contract exports.
+
+    Each export is reduced to its last exported row per contract (stripped
+    ID, one ``.0`` dropped; rows without an ID are not contracts), and the
+    two are matched with a full outer join.  A status change compares the
+    stripped, upper-cased statuses, so a change of case alone is not one.
+    The regulator's service status before and after is shown, so
+    suspensions and retirements since the previous export stand out.
+    """
+    k = _t(spark, base_dir, "contract_snapshots")
+    names = [r[0] for r in k.select("source_file").distinct().orderBy(F.desc("source_file")).limit(2).collect()]
+    previous = names[1] if len(names) > 1 else None
+
+    def last_rows(name, side):
+        rows = k.filter(F.col("source_file") == F.lit(name)).withColumn("contract_key", id_key("contract_id"))
+        rows = keep_last(rows.filter(F.col("contract_key") != ""), ["contract_key"])
+        return rows.select("contract_key", blank("status").alias(f"{side}_status"),
+                           service_status("status").alias(f"{side}_service"))
+
+    new = last_rows(names[0] if names else None, "new")
+    old = last_rows(previous, "old")
+    both = old.join(new, "contract_key", "full")
+    change = (F.when(F.col("old_status").isNull(), F.lit("added"))
+               .when(F.col("new_status").isNull(), F.lit("removed"))
+               .when(F.upper("old_status") != F.upper("new_status"), F.lit("status_changed")))
+    return both.select(F.col("contract_key").alias("contract_id"), change.alias("change"),
+                       "old_status", "new_status", "old_service", "new_service").filter(F.col("change").isNotNull())
+

@@ -35,30 +35,34 @@ def _fill(text: Column, name: str, value: Column) -> Column:
     return F.replace(text, F.lit("{{" + name + "}}"), F.coalesce(value.cast("string"), F.lit("")))
 
 
-def render_documents(latest: DataFrame, projects: DataFrame, template: str | None = None,
-                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Rendered report text per project month."""
+def rendered_text(template: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> Column:
+    """Report text of one model row (columns ``period``, ``versions``, ``model``)."""
     tpl = template or default_template()
-    counts = M.user_status_counts(latest)
-    installs = M.installation_details(latest)
-    summary = M.executive_summaries(counts, installs)
-    listing = M.installation_listings(latest, installs)
-    keys = ["project_id", "period"]
-    base = (latest.select(*keys, "versions").join(summary, keys, "left").join(listing, keys, "left")
-            .join(projects.select("project_id", "contract_start", "municipality", "department"), "project_id", "left"))
+    model = F.col("model")
+    ident, users, inst = model["identificacion_proyecto"], model["usuarios"], model["instalaciones"]
     month_start = F.to_date(F.concat(F.col("period"), F.lit("-01")))
-    start = F.to_date(F.nullif(F.col("contract_start"), F.lit("")))
+    start = F.to_date(F.nullif(ident["fecha_contrato"], F.lit("")))
     number = F.when(start.isNull(), F.lit(1)).otherwise(
         F.greatest(F.lit(1), (F.months_between(month_start, F.trunc(start, "month")).cast("int") + 1)))
     month_name = F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(month_start))
+    summary = M.summary_text(users["total_registrados"], users["activos"], users["suspendidos"],
+                             users["retirados"], inst["total_instaladas"])
+    lines = F.transform(inst["detalle"], lambda d: F.format_string(
+        M.LISTING_LINE_FORMAT, d["usuario_id"], d["fecha_puesta_servicio"], d["cpe_serial"]))
     text = F.lit(tpl)
     for name, value in [("numero_informe", number), ("mes", month_name), ("anio", F.year(month_start)),
-                        ("version", F.col("versions")), ("municipio", F.col("municipality")),
-                        ("departamento", F.col("department")), ("fecha_emision", F.lit(as_of.isoformat())),
-                        ("resumen_ejecutivo", F.col("summary")), ("tabla_instalaciones", F.col("listing"))]:
+                        ("version", F.col("versions")), ("municipio", ident["municipio"]),
+                        ("departamento", ident["departamento"]), ("fecha_emision", F.lit(as_of.isoformat())),
+                        ("resumen_ejecutivo", summary), ("tabla_instalaciones", M.listing_text(lines))]:
         text = _fill(text, name, value)
-    text = F.regexp_replace(text, r"\{\{.*?\}\}", NOT_AVAILABLE)
-    return base.select(*keys, text.alias("markdown"))
+    return F.regexp_replace(text, r"\{\{.*?\}\}", NOT_AVAILABLE)
+
+
+def render_documents(latest: DataFrame, projects: DataFrame, template: str | None = None,
+                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rendered report text per project month, read from its compliance model."""
+    models = M.monthly_models(latest, projects)
+    return models.select("project_id", "period", rendered_text(template, as_of).alias("markdown"))
 
 
 def _docs(spark, base_dir):
@@ -104,10 +108,15 @@ def monthly_documents(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAU
 
 
 def monthly_compliance_report(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Verdict per project month and the rendered report of every document that passes."""
-    latest, projects, docs = _docs(spark, base_dir)
-    gate = V.validation_gate(spark, docs, projects)
-    text = render_documents(latest, projects, as_of=as_of)
-    out = gate.join(text, ["project_id", "period"], "left")
-    return out.select("project_id", "period", "verdict", "stage", "rule", "path",
-                      F.when(F.col("verdict") == "pass", F.col("markdown")).alias("markdown"))
+    """Verdict per project month and the rendered report of every document that passes.
+
+    Model, validation and rendering all read one row per project month, so
+    the whole job parses each latest submission once: one shuffle chooses
+    the latest submissions and one join attaches their projects.
+    """
+    _, _, docs = _docs(spark, base_dir)
+    ranked, verdict = V.gate_columns(docs.schema["model"].dataType)
+    checked = V.with_mode(docs, None).select("project_id", "period", ranked,
+                                             rendered_text(as_of=as_of).alias("markdown"))
+    return checked.select("project_id", "period", *verdict[:4],
+                          F.when(F.size("v") == 0, F.col("markdown")).alias("markdown"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netledger.functions.text import WHITESPACE, strip
+from netledger.functions.sqltext import q, strip_sql
+from netledger.functions.text import strip
 
 REQUIRED = {"obligatorio": True}
 
@@ -101,21 +102,9 @@ def required_rules(tree: dict = RULE_TREE, prefix: str = "") -> list:
 
 _VIOLATION_TYPE = "struct<stage:string,rule:string,path:string,position:int,item:int>"
 
-# White space removed by ``strip``, as a SQL literal of unicode escapes.
-_WHITESPACE_SQL = "'" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "'"
-
-
-def _q(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _strip_sql(x: str) -> str:
-    return f"btrim({x}, {_WHITESPACE_SQL})"
-
 
 def _violation(stage: str, rule: str, path_sql: str, position: int, item_sql: str = "-1") -> str:
-    return (f"named_struct('stage', {_q(stage)}, 'rule', {_q(rule)}, 'path', {path_sql}, "
+    return (f"named_struct('stage', {q(stage)}, 'rule', {q(rule)}, 'path', {path_sql}, "
             f"'position', {position}, 'item', CAST({item_sql} AS INT))")
 
 
@@ -135,7 +124,7 @@ def _fails_required(v: str) -> str:
     """Missing, JSON null, or blank text; ``0``, ``false`` and ``[]`` pass."""
     text = f"try_variant_get({v}, '$', 'string')"
     return (f"({v} IS NULL OR is_variant_null({v}) "
-            f"OR (schema_of_variant({v}) = 'STRING' AND {_strip_sql(text)} = ''))")
+            f"OR (schema_of_variant({v}) = 'STRING' AND {strip_sql(text)} = ''))")
 
 
 def _explode(docs: DataFrame, arr: Column) -> DataFrame:
@@ -144,8 +133,8 @@ def _explode(docs: DataFrame, arr: Column) -> DataFrame:
 
 def structure_checks_sql(doc: str = "doc") -> str:
     """Violations of one document: rule paths it lacks (a JSON null counts as present)."""
-    checks = [_when(f"try_variant_get({doc}, {_q('$.' + p)}, 'variant') IS NULL",
-                    _violation("structure", p, _q("$." + p), i))
+    checks = [_when(f"try_variant_get({doc}, {q('$.' + p)}, 'variant') IS NULL",
+                    _violation("structure", p, q("$." + p), i))
               for i, p in enumerate(structure_paths())]
     return f"array({', '.join(checks)})"
 
@@ -163,11 +152,11 @@ def _item_checks_sql(path: str, fields: list, position: int) -> str:
     """Checks of one list item (an object with the required fields), as a SQL lambda."""
     is_obj = "startswith(schema_of_variant(__item), 'OBJECT')"
     out = [_when(f"NOT {is_obj}",
-                 _violation("required", path, f"format_string({_q('$.' + path + '[%d]')}, __k)", position, "__k"))]
+                 _violation("required", path, f"format_string({q('$.' + path + '[%d]')}, __k)", position, "__k"))]
     for f in fields:
-        fv = f"try_variant_get(__item, {_q('$.' + f)}, 'variant')"
+        fv = f"try_variant_get(__item, {q('$.' + f)}, 'variant')"
         out.append(_when(f"{is_obj} AND {_fails_required(fv)}",
-                         _violation("required", f"{path}.{f}", f"format_string({_q('$.' + path + '[%d].' + f)}, __k)",
+                         _violation("required", f"{path}.{f}", f"format_string({q('$.' + path + '[%d].' + f)}, __k)",
                                     position, "__k")))
     return f"(__item, __k) -> array({', '.join(out)})"
 
@@ -181,11 +170,11 @@ def required_checks_sql(doc: str = "doc") -> str:
     checks = []
     for i, (path, fields) in enumerate(required_rules()):
         if fields is None:
-            v = f"try_variant_get({doc}, {_q('$.' + path)}, 'variant')"
-            checks.append(f"array({_when(_fails_required(v), _violation('required', path, _q('$.' + path), i))})")
+            v = f"try_variant_get({doc}, {q('$.' + path)}, 'variant')"
+            checks.append(f"array({_when(_fails_required(v), _violation('required', path, q('$.' + path), i))})")
             continue
-        items = f"try_variant_get({doc}, {_q('$.' + path)}, 'array<variant>')"
-        checks.append(f"array({_when(f'{items} IS NULL', _violation('required', path, _q('$.' + path), i))})")
+        items = f"try_variant_get({doc}, {q('$.' + path)}, 'array<variant>')"
+        checks.append(f"array({_when(f'{items} IS NULL', _violation('required', path, q('$.' + path), i))})")
         checks.append(f"flatten(coalesce(transform({items}, {_item_checks_sql(path, fields, i)}), "
                       f"CAST(array() AS array<array<{_VIOLATION_TYPE}>>)))")
     return f"concat({', '.join(checks)})"
@@ -241,11 +230,11 @@ def typed_placeholder_checks_sql(value: str, dtype: T.DataType, path: str = "'$'
     with the same ``$.name[i]`` paths a walk over the JSON would report.
     """
     if isinstance(dtype, T.StringType):
-        hit = f"upper({_strip_sql(value)}) IN ({', '.join(_q(p) for p in PLACEHOLDERS)})"
+        hit = f"upper({strip_sql(value)}) IN ({', '.join(q(p) for p in PLACEHOLDERS)})"
         return f"array({_when(hit, _violation('placeholder', PLACEHOLDER_RULE, path, 0))})"
     if isinstance(dtype, T.StructType):
         parts = [typed_placeholder_checks_sql(f"{value}.`{f.name}`", f.dataType,
-                                              f"concat({path}, {_q('.' + f.name)})", depth) for f in dtype.fields]
+                                              f"concat({path}, {q('.' + f.name)})", depth) for f in dtype.fields]
         return f"concat({', '.join(parts)})" if parts else _no_violations_sql()
     if isinstance(dtype, T.ArrayType):
         x, i = f"__x{depth}", f"__i{depth}"
@@ -269,22 +258,28 @@ def conditional_checks_sql(doc: str = "doc") -> str:
     """Quality indicators may not apply while there are no active users."""
     cond = (f"try_variant_get({doc}, '$.usuarios.activos', 'bigint') = 0 "
             f"AND try_variant_get({doc}, '$.indicadores_calidad.aplican', 'boolean') = true")
-    return f"array({_when(cond, _violation('conditional', CONDITIONAL_RULE, _q('$.indicadores_calidad.aplican'), 0))})"
+    return f"array({_when(cond, _violation('conditional', CONDITIONAL_RULE, q('$.indicadores_calidad.aplican'), 0))})"
 
 
 def validate_conditional(docs: DataFrame) -> DataFrame:
     return _explode(docs, F.array_compact(F.expr(conditional_checks_sql())))
 
 
-def with_mode(docs: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add ``strict``: whether the document's project validates strictly."""
-    mode = projects.select("project_id", (F.lower(strip("validation_mode")) == STRICT_MODE).alias("strict"))
-    return docs.join(mode, "project_id", "left")
+def with_mode(docs: DataFrame, projects: DataFrame | None = None) -> DataFrame:
+    """Add ``strict``: whether the document's project validates strictly.
+
+    Documents built with their project row already carry its
+    ``validation_mode``; others are joined with the project table.
+    """
+    strict = F.lower(strip("validation_mode")) == STRICT_MODE
+    if "validation_mode" in docs.columns:
+        return docs.withColumn("strict", strict)
+    return docs.join(projects.select("project_id", strict.alias("strict")), "project_id", "left")
 
 
 def mode_checks_sql(strict: str = "strict") -> str:
     """Documents of projects whose validation mode is not strict are blocked."""
-    return f"array({_when(f'NOT coalesce({strict}, false)', _violation('mode', 'modo_validacion', _q(''), 0))})"
+    return f"array({_when(f'NOT coalesce({strict}, false)', _violation('mode', 'modo_validacion', q(''), 0))})"
 
 
 def validate_mode(docs: DataFrame, projects: DataFrame) -> DataFrame:
@@ -304,24 +299,31 @@ def all_violations(spark: SparkSession, docs: DataFrame, projects: DataFrame) ->
     return _explode(d, document_violations(docs.schema["model"].dataType))
 
 
-def validation_gate(spark: SparkSession, docs: DataFrame, projects: DataFrame) -> DataFrame:
-    """Pass or block per document, with the first failing stage, rule and path.
+def gate_columns(model_type: T.DataType) -> tuple:
+    """(ranked violations, verdict columns) of one document.
 
-    ``docs`` holds the typed ``model`` and its ``doc`` variant.  All checks
-    are one projection per document; the first violation is the least by
-    (stage, rule position, item, path), taken with ``array_min``, so the
-    gate needs no shuffle beyond the join with the project table.
+    The first expression must be selected as ``v`` before the verdict
+    columns, which read it: all checks run in one projection per document
+    and the first violation is the least by (stage, rule position, item,
+    path), taken with ``array_min``.
     """
-    d = with_mode(docs, projects)
-    violations = document_violations(docs.schema["model"].dataType)
     stages = F.array(*[F.lit(s) for s in STAGES])
-    keyed = F.transform(violations, lambda v: F.struct(
+    ranked = F.transform(document_violations(model_type), lambda v: F.struct(
         F.array_position(stages, v["stage"]).alias("stage_no"), v["position"].alias("position"),
         v["item"].alias("item"), v["path"].alias("path"), v["stage"].alias("stage"), v["rule"].alias("rule")))
-    ranked = d.select("project_id", "period", keyed.alias("v"))
     first = F.array_min("v")
-    return ranked.select(
-        "project_id", "period",
-        F.when(F.size("v") == 0, F.lit("pass")).otherwise(F.lit("block")).alias("verdict"),
-        first["stage"].alias("stage"), first["rule"].alias("rule"), first["path"].alias("path"),
-        F.size("v").alias("violations"))
+    verdict = [F.when(F.size("v") == 0, F.lit("pass")).otherwise(F.lit("block")).alias("verdict"),
+               first["stage"].alias("stage"), first["rule"].alias("rule"), first["path"].alias("path"),
+               F.size("v").alias("violations")]
+    return ranked.alias("v"), verdict
+
+
+def validation_gate(spark: SparkSession, docs: DataFrame, projects: DataFrame) -> DataFrame:
+    """Pass or block per document, with the first failing stage, rule and path.
+
+    ``docs`` holds the typed ``model`` and its ``doc`` variant; the gate needs
+    no shuffle beyond the project join (none when the documents carry the
+    project's validation mode).
+    """
+    ranked, verdict = gate_columns(docs.schema["model"].dataType)
+    return with_mode(docs, projects).select("project_id", "period", ranked).select("project_id", "period", *verdict)

@@ -33,9 +33,6 @@ def blank(c) -> Column:
     return strip(F.coalesce(col(c).cast("string"), F.lit("")))
 
 
-def is_blank(c) -> Column:
-    """True when the value is null or only white space."""
-    return blank(c) == ""
 
 
 def lower_key(c) -> Column:

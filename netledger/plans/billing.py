@@ -296,18 +296,6 @@ def arrears_status(latest_paid, last_due1, last_due2, as_of) -> Column:
              .otherwise(F.lit(NO_DATE)))
 
 
-def client_summary(invoice_rows, contract_snapshots, subscriber_snapshots, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per-client totals, latest invoice, last dates, next cutoff and arrears status."""
-    rows = billing_rows(invoice_rows, *newest_exports(contract_snapshots, subscriber_snapshots))
-    t = client_totals(rows)
-    return t.select(
-        "*",
-        F.col("latest.ord").alias("latest_ord"),
-        F.col("latest.is_paid").alias("latest_paid"),
-        F.col("latest.contract_id").alias("main_contract"),
-        nearest_to_day("last_due1", "last_due2", CUTOFF_DAY).alias("next_cutoff"),
-        arrears_status("latest.is_paid", "last_due1", "last_due2", as_of).alias("status"),
-    )
 
 
 # Report columns in delivery order, with the workbook headers.

@@ -116,8 +116,6 @@ def _no_violations_sql() -> str:
     return f"CAST(array() AS array<{_VIOLATION_TYPE}>)"
 
 
-def _no_violations() -> Column:
-    return F.expr(_no_violations_sql())
 
 
 def _fails_required(v: str) -> str:

@@ -125,14 +125,8 @@ def numbered_installations(new_rows: DataFrame, last_no: Column) -> DataFrame:
 # Contract and client context
 # --------------------------------------------------------------------------
 
-def newest_contracts_by_key(contract_snapshots: DataFrame) -> DataFrame:
-    c = latest_by_name(contract_snapshots).withColumn("contract_key", id_key("contract_id"))
-    return keep_last(c, ["contract_key"])
 
 
-def newest_clients_by_key(subscriber_snapshots: DataFrame) -> DataFrame:
-    c = latest_by_name(subscriber_snapshots).withColumn("client_key", id_key("client_id"))
-    return keep_last(c, ["client_key"])
 
 
 def order_context(orders: DataFrame, contract_snapshots: DataFrame, subscriber_snapshots: DataFrame,
@@ -477,4 +471,3 @@ def contract_changes(spark: SparkSession, base_dir: str) -> DataFrame:
                .when(F.upper("old_status") != F.upper("new_status"), F.lit("status_changed")))
     return both.select(F.col("contract_key").alias("contract_id"), change.alias("change"),
                        "old_status", "new_status", "old_service", "new_service").filter(F.col("change").isNotNull())
-

@@ -181,6 +181,14 @@ def test_weekly_stream_restart_does_not_renumber(spark, small, scratch):
     for r in first:
         batches.setdefault(r[3], set()).add(r[7])
     assert all(len(b) == 1 for b in batches.values())
+    # The current national-ID index maps every numbered person to the account of their latest batch row.
+    from netledger.streaming.weekly import ledger_indexes
+    idx = {(r["kind"], r["key"]): r["account_id"] for r in ledger_indexes(spark, args[3], ledger).collect()}
+    latest = {}
+    for r in sorted(first, key=lambda r: r[5]):
+        if r[3]:
+            latest[r[3]] = r[6]
+    assert all(idx[("national_id", k)] == v for k, v in latest.items())
 
 
 # -- validation of monthly documents -------------------------------------------
@@ -222,6 +230,16 @@ def test_required_checks_flag_missing_null_blank_and_malformed_items(spark):
     assert "$.pqrs.detalle[1].usuario_id" not in got
 
 
+def test_gate_counts_every_violation(spark, small):
+    from netledger.plans.monthly_report import _docs, validation_gate
+    _, projects, docs = _docs(spark, small)
+    per_doc = {}
+    for r in V.all_violations(spark, docs, projects).collect():
+        per_doc[(r["project_id"], r["period"])] = per_doc.get((r["project_id"], r["period"]), 0) + 1
+    for r in validation_gate(spark, small).collect():
+        assert r["violations"] == per_doc.get((r["project_id"], r["period"]), 0)
+
+
 def test_gate_blocks_on_the_first_stage(spark, small):
     from netledger.plans.monthly_report import validation_gate
     g = validation_gate(spark, small).collect()

@@ -50,7 +50,8 @@ def whole_number(c) -> Column:
 # --------------------------------------------------------------------------
 
 _TIME = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
-_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
+# Year first; year 0000 is not a calendar date.
+_YMD = r"^(?!0000-)(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
 # A leading day-first date (followed by a time or nothing) rewritten year first.
 _DMY_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?= |$)"
 
@@ -59,8 +60,8 @@ def parse_day_first(c) -> Column:
     """Lenient day-first timestamp (``timestamp_ntz``), null when not a real date.
 
     Accepts ``d/M/yyyy`` and ``yyyy-MM-dd`` (ISO is never read day first),
-    each optionally followed by a space and ``H:mm`` or ``H:mm:ss``.  The
-    day-first form is first rewritten year first, so one shape check and one
+    each optionally followed by a space and ``H:mm`` or ``H:mm:ss``; year
+    0000 is not a date.  The day-first form is first rewritten year first, so one shape check and one
     split serve both forms.  Text of any other shape is nulled before the
     split, and the split sits outside any conditional branch, so it is
     evaluated once per value however often its parts are used.

@@ -49,20 +49,23 @@ def amount(text):
     t = strip(text).replace("$", "").replace("COP", "")
     t = re.sub(r"\s+", "", t)
     t = t.replace(".", "").replace(",", ".") if t.count(",") == 1 else t.replace(",", "")
-    m = re.search(r"-?\d+(\.\d+)?", t)
+    m = re.search(r"-?[0-9]+(\.[0-9]+)?", t)
     return float(m.group(0)) if m else 0.0
 
 
 def day_first(text):
     v = strip(text)
-    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?", v)
+    # Digits are ASCII digits; other scripts' digits do not make a date.
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?", v)
     if m:
         d, mo, y = int(m[1]), int(m[2]), int(m[3])
     else:
-        m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?", v)
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?", v)
         if not m:
             return None
         y, mo, d = int(m[1]), int(m[2]), int(m[3])
+    if y == 0:
+        return None
     try:
         return dt.datetime(y, mo, d, int(m[4] or 0), int(m[5] or 0), int(m[6] or 0))
     except ValueError:
@@ -70,7 +73,7 @@ def day_first(text):
 
 
 def period(details, issued):
-    m = re.search(r"(\d{4}-\d{2})-\d{2}", details or "")
+    m = re.search(r"([0-9]{4}-[0-9]{2})-[0-9]{2}", details or "")
     if m:
         return m.group(1)
     return issued.strftime("%Y-%m") if issued else None

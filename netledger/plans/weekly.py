@@ -138,8 +138,12 @@ def order_context(orders: DataFrame, contract_snapshots: DataFrame, subscriber_s
     it, the last exported contract and client per key are attached, which
     keeps one record per order for numbering.
     """
-    k = latest_by_name(contract_snapshots).withColumn("contract_key", id_key("contract_id"))
-    c = latest_by_name(subscriber_snapshots).withColumn("client_key", id_key("client_id"))
+    # A blank ID identifies nothing: rows without one are never matched, so a
+    # blank key cannot pair every blank-keyed order with every blank-keyed row.
+    k = latest_by_name(contract_snapshots).withColumn("contract_key", id_key("contract_id")) \
+        .filter(F.col("contract_key") != "")
+    c = latest_by_name(subscriber_snapshots).withColumn("client_key", id_key("client_id")) \
+        .filter(F.col("client_key") != "")
     if not fan_out:
         k = keep_last(k, ["contract_key"])
         c = keep_last(c, ["client_key"])

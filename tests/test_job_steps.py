@@ -191,6 +191,27 @@ def test_weekly_stream_restart_does_not_renumber(spark, small, scratch):
     assert all(idx[("national_id", k)] == v for k, v in latest.items())
 
 
+# -- blank keys ------------------------------------------------------------------
+
+def test_blank_ids_are_never_matched(spark, small, scratch):
+    # Made-up damage: a tenth of the newest contracts and clients lose their IDs.
+    blank_some = {"contract_snapshots": lambda d: d.withColumn(
+                      "contract_id", F.when(F.col("ord") % 10 == 0, F.lit(" ")).otherwise(F.col("contract_id"))),
+                  "subscriber_snapshots": lambda d: d.withColumn(
+                      "client_id", F.when(F.col("ord") % 10 == 0, F.lit(" ")).otherwise(F.col("client_id"))),
+                  "install_orders": lambda d: d.withColumn(
+                      "contract_id", F.when(F.col("ord") % 7 == 0, F.lit("")).otherwise(F.col("contract_id")))}
+    copy_tables(spark, small, scratch, ["install_orders", "contract_snapshots", "subscriber_snapshots"], blank_some)
+    orders = spark.read.parquet(os.path.join(scratch, "install_orders.parquet"))
+    newest = orders.agg(F.max("source_file")).first()[0]
+    blank_orders = {r["ord"] for r in orders.filter((F.col("source_file") == newest) & (F.trim("contract_id") == ""))
+                    .collect()}
+    got = weekly.join_order_context(spark, scratch).collect()
+    assert blank_orders
+    assert all(r["contract_ord"] is None for r in got if r["order_ord"] in blank_orders)
+    assert len([r for r in got if r["order_ord"] in blank_orders]) == len(blank_orders)
+
+
 # -- validation of monthly documents -------------------------------------------
 
 def _model_docs(spark, models):

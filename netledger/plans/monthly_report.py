@@ -90,9 +90,7 @@ def validate_placeholder_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_conditional(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = M.latest_feeds(read_table(spark, base_dir, "project_feeds"))
-    counts = M.user_status_counts(latest)
-    qi = M.quality_indicators(latest)
-    both = counts.join(qi, ["project_id", "period"])
+    both = latest.select("project_id", "period", *M.user_count_columns(), *M.quality_indicator_columns())
     return both.filter((F.col("activos") == 0) & F.col("applies")).select(
         "project_id", "period", F.lit(V.CONDITIONAL_RULE).alias("rule"))
 

@@ -1,0 +1,19 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from netledger.session import checkpoint_root
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it again.
+
+    What follows starts from stored files: lost executors cost no earlier work, and the planner knows the real size.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/llm-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

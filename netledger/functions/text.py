@@ -6,6 +6,8 @@ Spark expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -69,46 +71,26 @@ def first_valid(*cols, case_sensitive: bool = True) -> Column:
 # Accent folding
 # --------------------------------------------------------------------------
 
-# Code-point blocks folded by ``fold_key``: Latin-1 Supplement and Latin
-# Extended-A/B, Latin Extended Additional, general punctuation, super- and
-# subscripts, letter-like symbols and number forms, Latin ligatures and the
-# full-width ASCII forms.  Characters outside them are simply dropped when not
-# ASCII, which is what compatibility decomposition does for most other scripts.
-FOLD_BLOCKS = [(0x0080, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x2190),
-               (0xFB00, 0xFB07), (0xFF01, 0xFF5F)]
-
-
 @lru_cache(maxsize=1)
-def _fold_tables():
-    """Derive the folding rules from Unicode compatibility decomposition."""
-    src, dst, dropped, multi = [], [], [], []
-    for lo, hi in FOLD_BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            ascii_part = "".join(x for x in unicodedata.normalize("NFKD", ch) if ord(x) < 128)
-            if len(ascii_part) == 1:
-                src.append(ch)
-                dst.append(ascii_part)
-            elif not ascii_part:
-                dropped.append(ch)
-            else:
-                multi.append((ch, ascii_part))
-    # translate(): characters beyond the replacement string are deleted.
-    return "".join(src) + "".join(dropped), "".join(dst), multi
+def _fold_tables() -> tuple[dict[str, str], dict[str, str]]:
+    """Characters whose Unicode compatibility decomposition holds one ASCII character, and those with several."""
+    one, several = {}, {}
+    for ch in map(chr, (*range(0x80, 0xD800), *range(0xE000, sys.maxunicode + 1))):
+        kept = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode()
+        if kept:
+            (one if len(kept) == 1 else several)[ch] = kept
+    return one, several
 
 
 def ascii_fold(c) -> Column:
     """Compatibility-decompose and keep only ASCII characters."""
-    matching, replace, multi = _fold_tables()
+    one, several = _fold_tables()
     v = blank(c)
-    expanded = v
-    for ch, rep in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(rep))
-    # Multi-character decompositions are rare; only strings holding one pay
-    # for the replace chain, and pure-ASCII strings skip folding entirely.
-    multi_class = "[" + "".join(ch for ch, _ in multi) + "]"
-    out = F.when(v.rlike(multi_class), expanded).otherwise(v)
-    out = F.regexp_replace(F.translate(out, matching, replace), r"[^\x00-\x7F]", "")
+    # Only strings that hold such a character pay for looking up each one.
+    pairs = F.from_json(F.lit(json.dumps(several)), "map<string,string>")
+    spelt = F.array_join(F.transform(F.split(v, ""), lambda ch: F.coalesce(F.try_element_at(pairs, ch), ch)), "")
+    out = F.when(v.rlike("[" + "".join(several) + "]"), spelt).otherwise(v)
+    out = F.regexp_replace(F.translate(out, "".join(one), "".join(one.values())), r"[^\x00-\x7F]", "")
     return F.when(v.rlike(r"[^\x00-\x7F]"), out).otherwise(v)
 
 

@@ -14,6 +14,9 @@ from netledger.functions.text import blank, col, fold_key
 # Exact decimal used when money is summed, so totals do not depend on how
 # rows are split across partitions.
 MONEY_SUM_TYPE = "decimal(38,8)"
+# Larger amounts (typing errors) have no decimals left as doubles; they are
+# added as such, so that no row can overflow the exact sum.
+MONEY_EXACT_BELOW = 1e18
 
 
 def parse_amount(c) -> Column:
@@ -36,7 +39,9 @@ def parse_amount(c) -> Column:
 
 def money_sum(c) -> Column:
     """Exact sum of a double money column, returned as double (0 when empty)."""
-    return F.coalesce(F.sum(col(c).cast(MONEY_SUM_TYPE)), F.lit(0).cast(MONEY_SUM_TYPE)).cast("double")
+    small = F.abs(col(c)) < MONEY_EXACT_BELOW
+    exact = F.coalesce(F.sum(F.when(small, col(c)).cast(MONEY_SUM_TYPE)), F.lit(0).cast(MONEY_SUM_TYPE)).cast("double")
+    return exact + F.coalesce(F.sum(F.when(~small, col(c))), F.lit(0.0))
 
 
 def whole_number(c) -> Column:
@@ -49,9 +54,10 @@ def whole_number(c) -> Column:
 # Dates
 # --------------------------------------------------------------------------
 
-_TIME = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
-# Year first; year 0000 is not a calendar date.
-_YMD = r"^(?!0000-)(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
+# Day first with one or two digits, or year first with two; year 0000 is not
+# a calendar date, and a minute has no second 60.
+_DATE_TEXT = (r"^(?:\d{1,2}/\d{1,2}/(?!0000)\d{4}|(?!0000)\d{4}-\d{2}-\d{2})"
+              r"(?: \d{1,2}:\d{2}(?::[0-5]\d)?)?$")
 # A leading day-first date (followed by a time or nothing) rewritten year first.
 _DMY_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?= |$)"
 
@@ -66,8 +72,9 @@ def parse_day_first(c) -> Column:
     split, and the split sits outside any conditional branch, so it is
     evaluated once per value however often its parts are used.
     """
-    iso = F.regexp_replace(blank(c), _DMY_DATE, "$3-$2-$1")
-    parts = F.split(F.when(iso.rlike(_YMD), iso), r"[-: ]")
+    text = blank(c)
+    iso = F.regexp_replace(F.when(text.rlike(_DATE_TEXT), text), _DMY_DATE, "$3-$2-$1")
+    parts = F.split(iso, r"[-: ]")
 
     def at(i, default=None):
         v = F.try_element_at(parts, F.lit(i)).cast("int")

@@ -302,12 +302,12 @@ def arrears_status(latest_paid, last_due1, last_due2, as_of) -> Column:
 REPORT_HEADERS = [
     ("account_id", "ID CUENTA"), ("client_id", "ID CLIENTE"), ("name", "NOMBRE"),
     ("document", "DOCUMENTO"), ("email", "EMAIL"), ("phone", "TELÉFONO"), ("address", "DIRECCIÓN"),
-    ("main_contract", "CONTRATO PRINCIPAL"), ("contracts", "CONTRATOS"),
-    ("contract_states", "ESTADOS CONTRATO"), ("plans", "PLANES"), ("invoices", "FACTURAS"),
+    ("main_contract", "ID CONTRATO PRINCIPAL"), ("contracts", "CONTRATOS ASOCIADOS"),
+    ("contract_states", "ESTADOS CONTRATO"), ("plans", "PLANES ASOCIADOS"), ("invoices", "TOTAL FACTURAS"),
     ("paid_invoices", "FACTURAS PAGADAS"), ("paid_months", "MESES PAGADOS"),
-    ("last_paid_month", "ÚLTIMO MES PAGADO"), ("total_paid", "TOTAL PAGADO"),
-    ("last_issued", "ÚLTIMA FECHA EMISIÓN"), ("last_due1", "PRIMER VENCIMIENTO"),
-    ("last_due2", "SEGUNDO VENCIMIENTO"), ("next_cutoff", "PRÓXIMO CORTE"), ("status", "ESTADO"),
+    ("last_paid_month", "ÚLTIMO MES PAGADO"), ("total_paid", "VALOR TOTAL PAGADO"),
+    ("last_issued", "FECHA EMISIÓN (FACTURA ÚLTIMA)"), ("last_due1", "PRIMER VENCIMIENTO"),
+    ("last_due2", "SEGUNDO VENCIMIENTO"), ("next_cutoff", "PRÓXIMO CORTE"), ("status", "ESTADO GENERAL"),
 ]
 
 

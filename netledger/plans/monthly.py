@@ -67,7 +67,7 @@ def _blank_sql(x: str) -> str:
 
 def _count_sql(arr: str) -> str:
     """Items of a list, 0 when it is absent or not a list."""
-    return f"CAST(coalesce(size({arr}), 0) AS BIGINT)"
+    return f"CAST(greatest(coalesce(size({arr}), 0), 0) AS BIGINT)"
 
 
 def _list_sql(path: str) -> str:
@@ -349,7 +349,7 @@ def monthly_models(latest: DataFrame, projects: DataFrame) -> DataFrame:
     def arr(c, t):
         return F.coalesce(F.col(c), F.array().cast(t))
 
-    month_start = F.to_date(F.concat(F.col("period"), F.lit("-01")))
+    month_start = F.try_to_date(F.concat(F.col("period"), F.lit("-01")))
     empty = F.array().cast("array<string>")
     model = F.struct(
         F.struct(F.year(month_start).alias("anio"), F.month(month_start).alias("mes"),

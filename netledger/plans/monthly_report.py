@@ -40,8 +40,8 @@ def rendered_text(template: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -
     tpl = template or default_template()
     model = F.col("model")
     ident, users, inst = model["identificacion_proyecto"], model["usuarios"], model["instalaciones"]
-    month_start = F.to_date(F.concat(F.col("period"), F.lit("-01")))
-    start = F.to_date(F.nullif(ident["fecha_contrato"], F.lit("")))
+    month_start = F.try_to_date(F.concat(F.col("period"), F.lit("-01")))
+    start = F.try_to_date(F.nullif(ident["fecha_contrato"], F.lit("")))
     number = F.when(start.isNull(), F.lit(1)).otherwise(
         F.greatest(F.lit(1), (F.months_between(month_start, F.trunc(start, "month")).cast("int") + 1)))
     month_name = F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(month_start))

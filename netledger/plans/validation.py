@@ -206,7 +206,7 @@ def string_leaves(spark: SparkSession, docs: DataFrame, key_cols: list, doc_col:
       FROM nodes n, LATERAL variant_explode(n.node) AS e
     )
     SELECT {keys}, path, variant_get(node, '$', 'string') AS value
-    FROM nodes WHERE schema_of_variant(node) = 'STRING'
+    FROM (SELECT * FROM nodes LIMIT ALL) WHERE schema_of_variant(node) = 'STRING'
     """
     return spark.sql(q, docs=docs.select(*key_cols, doc_col))
 

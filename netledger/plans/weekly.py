@@ -345,11 +345,12 @@ def upsert_account_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
     records = ctx.select("account_id", "account_no", F.col("national_key").alias("national_id"),
                          first_valid("c_email", "k_email").alias("email"))
     old_email = email_index(reg)
-    old_nid = _old_nid_index(reg)
+    old_nid = known_national_ids(reg)
     return merged_indexes(old_email, old_nid, new_index_entries(records))
 
 
-def _old_nid_index(reg: DataFrame) -> DataFrame:
+def known_national_ids(reg: DataFrame) -> DataFrame:
+    """The saved index of national IDs, keyed as new entries are (without a trailing ``.0``)."""
     p = parse_registry(reg).select("registry_id", "saved_at", F.explode("state.indice_cedula").alias("k", "account_id"))
     p = p.withColumn("key", id_key("k"))
     return keep_last(p, ["key"], F.struct("saved_at", "registry_id")).select("key", "account_id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.streaming.store import merge_partitions, read_store
+from netledger.streaming.store import table_glob, table_key, merge_partitions, read_store
 
 FEED_COLUMNS = ["project_id", "period", "feed_id", "received_at"]
 FEED_SCHEMA = "feed_id bigint, project_id string, period string, received_at timestamp_ntz, body string"
@@ -25,11 +25,10 @@ def upsert_feed_batch(spark: SparkSession, batch: DataFrame, store_path: str) ->
                      F.struct("received_at", "feed_id"), "period")
 
 
-def run_feed_upsert(spark: SparkSession, source_dir: str, file_glob: str, store_path: str,
+def run_feed_upsert(spark: SparkSession, source: str, store_path: str,
                     checkpoint_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Drain the submissions available under ``source_dir`` into the store; return the store."""
-    stream = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    """Drain the submissions available at ``source`` (a path or glob) into the store; return the store."""
+    stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     q = (stream.writeStream.foreachBatch(lambda df, _: upsert_feed_batch(spark, df, store_path))
                .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -40,8 +39,7 @@ def run_feed_upsert(spark: SparkSession, source_dir: str, file_glob: str, store_
 
 
 def feed_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the ``project_feeds`` table into a fresh store; the latest feed per project month."""
-    import uuid
+    """Stream the ``project_feeds`` table into its store; the latest feed per project month."""
     from netledger.sources.sinks import output_root
-    run = output_root(spark, f"feed_upsert/{uuid.uuid4().hex}")
-    return run_feed_upsert(spark, base_dir, "project_feeds.parquet", f"{run}/store", f"{run}/checkpoint")
+    run = output_root(spark, f"feed_upsert/{table_key(base_dir)}")
+    return run_feed_upsert(spark, table_glob(base_dir, "project_feeds"), f"{run}/store", f"{run}/checkpoint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netledger.plans import tickets as T
 from netledger.session import checkpoint_root
-from netledger.streaming.store import read_store
+from netledger.streaming.store import table_glob, table_key, read_store
 
 CELL_SCHEMA = "account_id string, month int, category string, items array<struct<ord:bigint,ticket_no:string>>"
 
@@ -45,13 +45,12 @@ def matrix_from_cells(cells: DataFrame, index: DataFrame) -> DataFrame:
     return T.account_spine(T.account_universe(index, lists), T.ticket_arrays(lists)).select("account_id", *T.CELLS)
 
 
-def run_ticket_stream(spark: SparkSession, source_dir: str, file_glob: str, index: DataFrame,
+def run_ticket_stream(spark: SparkSession, source: str, index: DataFrame,
                       store_path: str, checkpoint_path: str, schema: str,
                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Drain the ticket rows available under ``source_dir`` into the cell store; return the matrix."""
+    """Drain the ticket rows available at ``source`` (a path or glob) into the cell store; return the matrix."""
     idx = index.checkpoint(eager=True)
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     q = (stream.writeStream.foreachBatch(lambda df, _: merge_ticket_batch(spark, df, idx, store_path))
                .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -68,12 +67,11 @@ TICKET_SCHEMA = ", ".join(f"{c} string" for c in [
 
 
 def ticket_matrix_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the ``ticket_exports`` table into a fresh cell store; the resulting matrix."""
-    import uuid
+    """Stream the ``ticket_exports`` table into its cell store; the resulting matrix."""
     from netledger.sources.registry import email_index
     from netledger.sources.sinks import output_root
     from netledger.tables import read_table
-    run = output_root(spark, f"ticket_stream/{uuid.uuid4().hex}")
+    run = output_root(spark, f"ticket_stream/{table_key(base_dir)}")
     idx = email_index(read_table(spark, base_dir, "registry_docs"))
-    return run_ticket_stream(spark, base_dir, "ticket_exports.parquet", idx, f"{run}/cells",
+    return run_ticket_stream(spark, table_glob(base_dir, "ticket_exports"), idx, f"{run}/cells",
                              f"{run}/checkpoint", TICKET_SCHEMA)

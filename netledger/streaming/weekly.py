@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from netledger.functions.text import email_key, id_key
 from netledger.plans import weekly as W
 from netledger.session import checkpoint_root
-from netledger.sources.registry import email_index, last_account_no, national_id_index, seen_national_ids
+from netledger.sources.registry import email_index, last_account_no, seen_national_ids
 from netledger.streaming.store import read_store, write_batch_partition
 
 LEDGER_SCHEMA = ("ord bigint, source_file string, order_id string, national_id string, email string, "
@@ -67,7 +67,7 @@ def run_weekly_batch(spark: SparkSession, orders: DataFrame, batch_id: int, cont
 def ledger_indexes(spark: SparkSession, registry_docs: DataFrame, ledger_path: str) -> DataFrame:
     """Current email and national-ID indexes: registry entries overlaid by the ledger."""
     ledger = read_store(spark, ledger_path, LEDGER_SCHEMA)
-    old_e, old_n = email_index(registry_docs), national_id_index(registry_docs)
+    old_e, old_n = email_index(registry_docs), W.known_national_ids(registry_docs)
     if ledger is None:
         return W.merged_indexes(old_e, old_n, spark.createDataFrame([], "kind string, key string, account_id string, account_no bigint"))
     return W.merged_indexes(old_e, old_n, W.new_index_entries(ledger))

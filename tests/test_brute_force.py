@@ -60,7 +60,7 @@ def day_first(text):
     if m:
         d, mo, y = int(m[1]), int(m[2]), int(m[3])
     else:
-        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?", v)
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?", v)
         if not m:
             return None
         y, mo, d = int(m[1]), int(m[2]), int(m[3])

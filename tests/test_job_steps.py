@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from netledger.plans import billing, exports, tickets, weekly
 from netledger.plans import validation as V
 from netledger.sources.sinks import read_dated_report, write_dated_report
-from netledger.streaming.feeds import run_feed_upsert
+from netledger.functions.text import fold_key
+from netledger.functions.values import money_sum, parse_day_first
+from netledger.streaming.feeds import feed_upsert_stream, run_feed_upsert
 from netledger.streaming.tickets import run_ticket_stream
 from netledger.streaming.weekly import run_weekly_stream
 from netledger.sources.registry import email_index
@@ -137,8 +139,8 @@ def test_feed_stream_is_order_free_and_a_restart_adds_nothing(spark, medium, scr
         spark.createDataFrame(ordered[i:i + 3], feeds.schema).coalesce(1) \
              .write.mode("append").parquet(src)
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
-    first = sorted(rows_of_spark(run_feed_upsert(spark, src, "*.parquet", store, ckpt)))
-    again = sorted(rows_of_spark(run_feed_upsert(spark, src, "*.parquet", store, ckpt)))
+    first = sorted(rows_of_spark(run_feed_upsert(spark, src, store, ckpt)))
+    again = sorted(rows_of_spark(run_feed_upsert(spark, src, store, ckpt)))
     best = {}
     for r in feeds.collect():
         k = (r["project_id"], r["period"])
@@ -154,7 +156,7 @@ def test_ticket_stream_does_not_depend_on_batch_split(spark, medium, scratch):
     idx = email_index(reg)
     src = os.path.join(scratch, "tickets")
     t.repartition(4, "ord").write.mode("overwrite").parquet(src)
-    got = rows_of_spark(run_ticket_stream(spark, src, "*.parquet", idx, os.path.join(scratch, "cells"),
+    got = rows_of_spark(run_ticket_stream(spark, src, idx, os.path.join(scratch, "cells"),
                                           os.path.join(scratch, "ck"), t.schema.simpleString()[7:-1]
                                           .replace(":", " ")))
     want = rows_of_spark(tickets.ticket_matrix_report(spark, medium))
@@ -280,3 +282,32 @@ def test_weekly_numbering_is_gapless_after_the_last_account(spark, small):
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path / uuid.uuid4().hex)
+
+
+def test_streams_read_a_table_of_many_files_and_resume(spark, medium, scratch):
+    feeds = spark.read.parquet(os.path.join(medium, "project_feeds.parquet"))
+    feeds.repartition(3, "feed_id").write.parquet(os.path.join(scratch, "project_feeds.parquet"))
+    want = rows_of_spark(feed_upsert_stream(spark, medium))
+    assert want and rows_of_spark(feed_upsert_stream(spark, scratch)) == want
+    assert rows_of_spark(feed_upsert_stream(spark, scratch)) == want
+
+
+def test_values_that_are_no_ascii_or_far_too_large(spark):
+    df = spark.createDataFrame([("PISO ①", 1e31), ("ANA　LUZ", 0.25), ("⑩ ㎏", 0.5)], "t string, amount double")
+    assert [r[0] for r in df.select(fold_key("t")).collect()] == ["PISO 1", "ANA LUZ", "10 KG"]
+    assert df.agg(money_sum("amount")).first()[0] == 1e31
+    dates = spark.createDataFrame([("2026-4-1",), ("2026-04-01 10:15:60",), ("1/4/2026",), ("2026-04-01",)], "d string")
+    assert [r[0] is None for r in dates.select(parse_day_first("d")).collect()] == [True, True, False, False]
+    serials = spark.createDataFrame([("45000",), ("99999999999",), ("2000000000",)], "`FECHA PAGO` string")
+    assert [r[0] is None for r in exports.coerce_by_header(serials).collect()] == [False, True, True]
+
+
+def test_placeholder_search_has_no_row_limit(spark, medium):
+    # Made-up limit of a few rows in place of Spark's million.
+    docs = spark.range(40).selectExpr("id", "parse_json('{\"a\": [\"N/A\", \"x\"]}') AS doc")
+    limit = spark.conf.get("spark.sql.cteRecursionRowLimit")
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "50")
+    try:
+        assert V.string_leaves(spark, docs, ["id"]).count() == 80
+    finally:
+        spark.conf.set("spark.sql.cteRecursionRowLimit", limit)

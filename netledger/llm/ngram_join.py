@@ -215,7 +215,9 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
                .select("mark", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "root", "n", "bits")
                .repartition("mark", "i", "j").sortWithinPartitions("mark", "i", "j"))
     pairs = members.mapInArrow(_open_groups(percent), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti")
-    roots = components(links.union(linked(pairs)))
+    more = linked(pairs)
+    if not more.isEmpty():
+        roots = components(links.union(more))
 
     classes = (classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
                .select(*key, F.coalesce("root", "class").alias("root")))

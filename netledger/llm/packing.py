@@ -7,6 +7,8 @@ left goes to the tier of its length. Longer tiers open windows, whose gaps short
 from __future__ import annotations
 
 import json
+import sys
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -17,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How byte-level BPE cuts a text before merging.
-PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level BPE cuts a text before merging, with possessive repeats, which the pattern engine runs faster.
+PRETOKENS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Documents' rests held before they are packed.
 HELD = 4096
 END = np.zeros(1, "<u4").tobytes()
@@ -36,6 +38,14 @@ def encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    """Little-endian 32-bit values."""
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class Packer:
     """Packs the documents of one task; ``first`` makes its sequence numbers its own."""
 
@@ -116,11 +126,11 @@ def pack(documents: DataFrame, tokenizer: str, *, context: int = 1024, smallest:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(shared.value).encode_to_numpy
+        encode = encoding(shared.value).encode_ordinary
         packer = Packer(context, smallest, group, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packer.add(doc, encode(text.as_py() or "").astype("<u4").tobytes() + END)
+                packer.add(doc, as_bytes(encode(text.as_py() or "")) + END)
                 if packer.count >= HELD or len(packer.done) >= HELD:
                     packer.pack(False)
                     yield from packer.rows()

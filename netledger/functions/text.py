@@ -120,6 +120,11 @@ def national_id_key(c) -> Column:
     return drop_dot_zero(F.when(F.lower(v).isin("nan", "none"), F.lit("")).otherwise(v))
 
 
+def identifies(key) -> Column:
+    """Whether a normalised key tells somebody apart: not blank, ``nan`` or ``none``, in any case."""
+    return ~F.lower(col(key)).isin("", "nan", "none")
+
+
 def phone_digits(c) -> Column:
     """Bare national phone digits.
 

@@ -7,11 +7,10 @@ exports and the saved account indexes.  Steps:
    invoices and drop void ones.
 2. Keep the last exported row of each repeated invoice (same client,
    contract, period and due dates).
-3. Left-join each invoice to its enabled contract and to its client.
-4. Reduce to one row per client in a single aggregation: counts and totals,
-   the latest invoice, the last known dates, and the ordered distinct
-   contract, state and plan lists (pre-aggregated per value first, so a
-   client with a huge number of invoices never builds a huge list).
+3. Reduce to one row per client in a single aggregation: counts and totals,
+   the latest invoice and the last known dates.
+4. Reduce to one row per client and contract, join the enabled contracts and
+   list each client's distinct contracts, states and plans in order.
 5. Resolve the client's account through the email index, then the
    national-ID index; derive the next cutoff and the arrears status; sort.
 
@@ -163,15 +162,14 @@ def invoice_context(invoices: DataFrame, contracts: DataFrame, client_keys: Data
                   .withColumn("contract_state", F.coalesce("contract_state", F.lit(""))))
 
 
-def billing_rows(invoice_rows: DataFrame, newest_contracts: DataFrame, newest_clients: DataFrame) -> DataFrame:
-    """The billable invoice rows (invoice grain) every per-client figure is computed from.
+def billable_invoices(invoice_rows: DataFrame) -> DataFrame:
+    """Surviving invoices with a client: what every per-client figure is computed from.
 
-    ``newest_contracts`` and ``newest_clients`` are the rows of the newest
-    contract and client exports (see ``newest_exports``).
+    Contracts and clients join the aggregates of these rows, never the rows
+    themselves, so a client with a large share of all invoices is reduced
+    before anything is shuffled by client.
     """
-    clients = client_rows(newest_clients).select(
-        F.col("client_key").alias("client_id"), F.col("ord").alias("client_ord"))
-    return invoice_context(surviving_invoices(invoice_rows), contract_attributes(newest_contracts), clients)
+    return surviving_invoices(invoice_rows).filter(F.col("client_id") != "")
 
 
 def newest_exports(contract_snapshots: DataFrame, subscriber_snapshots: DataFrame):
@@ -222,25 +220,25 @@ def client_totals(rows: DataFrame) -> DataFrame:
 LIST_COLUMNS = {"contracts": "contract_id", "contract_states": "contract_state", "plans": "plan"}
 
 
-def client_distinct_lists(rows: DataFrame) -> DataFrame:
+def client_distinct_lists(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Distinct non-blank contracts, states and plans per client, by first appearance.
 
-    Values are first reduced to ``(client, list, value) -> first position``,
-    a partial aggregate whose size is bounded by the distinct values, and only
-    then gathered per client and ordered.
+    Plan and state follow from the contract, so invoices are first reduced to
+    ``(client, contract) -> first position``; contracts join that, and only
+    distinct values are gathered per client and ordered.
     """
+    pairs = invoices.groupBy("client_id", "contract_id").agg(F.min(invoice_order()).alias("o"))
     kv = F.explode(F.array(*[F.struct(F.lit(k).alias("list"), F.col(v).alias("value"))
                              for k, v in LIST_COLUMNS.items()]))
-    vals = rows.select("client_id", invoice_order().alias("o"), kv.alias("kv")) \
-               .select("client_id", "o", "kv.list", "kv.value").filter(F.col("value") != "")
+    vals = pairs.join(contracts, "contract_id", "left").select("client_id", "o", kv.alias("kv")) \
+                .select("client_id", "o", "kv.list", "kv.value").filter(F.col("value") != "")
     first = vals.groupBy("client_id", "list", "value").agg(F.min("o").alias("o"))
 
     def gathered(name):
         items = F.array_sort(F.collect_list(F.when(F.col("list") == name, F.struct("o", "value"))))
         return F.array_join(F.transform(items, lambda x: x["value"]), ", ").alias(name)
 
-    lists = first.groupBy("client_id").agg(*[gathered(k) for k in LIST_COLUMNS])
-    return lists
+    return first.groupBy("client_id").agg(*[gathered(k) for k in LIST_COLUMNS])
 
 
 def with_lists(clients: DataFrame, lists: DataFrame) -> DataFrame:
@@ -317,10 +315,10 @@ def billing_report_frame(invoice_rows, contract_snapshots, subscriber_snapshots,
     if fail_when_empty:
         require_billable(invoice_rows)
     contracts, subscribers = newest_exports(contract_snapshots, subscriber_snapshots)
-    rows = billing_rows(invoice_rows, contracts, subscribers)
+    rows = billable_invoices(invoice_rows)
     clients = client_attributes(subscribers)
     totals = client_totals(rows)
-    lists = client_distinct_lists(rows)
+    lists = client_distinct_lists(rows, contract_attributes(contracts))
     accounts = resolve_accounts(rows, clients, contract_emails(contracts),
                                 email_index(registry_docs), national_id_index(registry_docs))
     wide = (totals.join(clients, "client_id", "left")
@@ -445,45 +443,46 @@ def filter_billable_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return surviving_invoices(inv).filter(F.col("client_id") != "").select("ord", "client_id")
 
 
-def _billing_rows(spark, base_dir):
-    inv, contracts, subs = _tables(spark, base_dir, "invoice_rows", "contract_snapshots", "subscriber_snapshots")
-    return billing_rows(inv, *newest_exports(contracts, subs))
+def _totals(spark, base_dir):
+    (inv,) = _tables(spark, base_dir, "invoice_rows")
+    return client_totals(billable_invoices(inv))
 
 
 def join_invoice_context(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _billing_rows(spark, base_dir).select("ord", "client_id", "contract_id", "plan",
-                                                 "contract_state", "client_ord")
+    inv, contracts, subs = _tables(spark, base_dir, "invoice_rows", "contract_snapshots", "subscriber_snapshots")
+    contracts, subs = newest_exports(contracts, subs)
+    clients = client_rows(subs).select(F.col("client_key").alias("client_id"), F.col("ord").alias("client_ord"))
+    rows = invoice_context(surviving_invoices(inv), contract_attributes(contracts), clients)
+    return rows.select("ord", "client_id", "contract_id", "plan", "contract_state", "client_ord")
 
 
 def latest_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     return t.select("client_id", F.col("latest.ord").alias("latest_ord"),
                     F.col("latest.is_paid").alias("latest_paid"),
                     F.col("latest.contract_id").alias("main_contract"))
 
 
 def last_known_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     return t.select("client_id", "last_issued", "last_due1", "last_due2")
 
 
 def client_payment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     return t.select("client_id", "invoices", "paid_invoices", "total_paid")
 
 
 def client_paid_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     return t.select("client_id", "paid_months", "last_paid_month")
 
 
 def client_debt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoice balance total plus the client export's unpaid count and balance."""
-    inv, contracts, subs = _tables(spark, base_dir, "invoice_rows", "contract_snapshots", "subscriber_snapshots")
-    contracts, subs = newest_exports(contracts, subs)
-    rows = billing_rows(inv, contracts, subs)
-    t = rows.groupBy("client_id").agg(money_sum("balance_value").alias("balance_total"))
-    clients = client_attributes(subs)
+    inv, subs = _tables(spark, base_dir, "invoice_rows", "subscriber_snapshots")
+    t = billable_invoices(inv).groupBy("client_id").agg(money_sum("balance_value").alias("balance_total"))
+    clients = client_attributes(latest_by_name(subs))
     out = t.join(clients, "client_id", "left")
     matched = F.col("client_ord").isNotNull()
     return out.select(
@@ -493,33 +492,33 @@ def client_debt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_distinct_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = _billing_rows(spark, base_dir)
-    clients = rows.select("client_id").distinct()
-    return with_lists(clients, client_distinct_lists(rows)).select("client_id", *LIST_COLUMNS)
+    inv, contracts = _tables(spark, base_dir, "invoice_rows", "contract_snapshots")
+    rows = billable_invoices(inv)
+    lists = client_distinct_lists(rows, contract_attributes(latest_by_name(contracts)))
+    return with_lists(rows.select("client_id").distinct(), lists).select("client_id", *LIST_COLUMNS)
 
 
 def resolve_account(spark: SparkSession, base_dir: str) -> DataFrame:
     inv, contracts, subs, reg = _tables(spark, base_dir, "invoice_rows", "contract_snapshots",
                                         "subscriber_snapshots", "registry_docs")
     contracts, subs = newest_exports(contracts, subs)
-    rows = billing_rows(inv, contracts, subs)
-    return resolve_accounts(rows, client_attributes(subs), contract_emails(contracts),
+    return resolve_accounts(billable_invoices(inv), client_attributes(subs), contract_emails(contracts),
                             email_index(reg), national_id_index(reg))
 
 
 def next_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     return t.select("client_id", nearest_to_day("last_due1", "last_due2", CUTOFF_DAY).alias("next_cutoff"))
 
 
 def arrears_status_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     return t.select("client_id", arrears_status("latest.is_paid", "last_due1", "last_due2", as_of).alias("status"))
 
 
 def clients_in_arrears(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Clients in arrears on ``as_of``, with what each has paid and its last second due date."""
-    t = client_totals(_billing_rows(spark, base_dir))
+    t = _totals(spark, base_dir)
     status = arrears_status("latest.is_paid", "last_due1", "last_due2", as_of)
     return t.filter(status == IN_ARREARS).select("client_id", "invoices", "paid_invoices",
                                                  "total_paid", "last_due2")
@@ -536,7 +535,7 @@ def billing_layout_sorted(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     """The report laid out under its delivery headers, in report order."""
     inv, contracts, subs, reg = _tables(spark, base_dir, "invoice_rows", "contract_snapshots",
                                         "subscriber_snapshots", "registry_docs")
-    rep = billing_report_frame(inv, contracts, subs, reg, as_of)
+    rep = billing_report_frame(inv, contracts, subs, reg, as_of, fail_when_empty=True)
     return rep.select(*[F.col(c).alias(h) for c, h in REPORT_HEADERS])
 
 
@@ -556,6 +555,28 @@ def first_valid_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return subs.select("ord", first_valid("phone", "mobile").alias("contact"))
 
 
+def unbilled_contract_months(spark: SparkSession, base_dir: str, first: str = "2024-01", last: str = "2026-04") -> DataFrame:
+    """Months from ``first`` to ``last`` in which an enabled contract was due but never invoiced.
+
+    A contract is due from the month it started in (or was created in, or
+    else from ``first``).  Any surviving invoice for it bills its month,
+    whoever the client; void ones don't.
+    """
+    inv, contracts = _tables(spark, base_dir, "invoice_rows", "contract_snapshots")
+    enabled = enabled_contracts(latest_by_name(contracts)).withColumn("key", id_key("contract_id"))
+    begins = F.coalesce(parse_day_first("start_date"), parse_day_first("created_at")).cast("date")
+    begins = F.greatest(F.trunc(begins, "month"), F.lit(f"{first}-01").cast("date"))
+    final = F.lit(f"{last}-01").cast("date")
+    due = (keep_last(enabled.filter(F.col("key") != ""), ["key"])
+           .select(F.col("key").alias("contract_id"), id_key("client_id").alias("client_id"),
+                   blank("frequency").alias("frequency"), begins.alias("begins"))
+           .filter(F.col("begins") <= final)
+           .select("*", F.explode(F.sequence("begins", final, F.expr("interval 1 month"))).alias("month"))
+           .withColumn("period", F.date_format("month", "yyyy-MM")))
+    billed = surviving_invoices(inv).select(id_key("contract_id").alias("contract_id"), "period").distinct()
+    return due.join(billed, ["contract_id", "period"], "left_anti").select("contract_id", "period", "client_id", "frequency")
+
+
 def fold_match_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     (subs,) = _tables(spark, base_dir, "subscriber_snapshots")
     return subs.select("ord", fold_key("name").alias("key"))

@@ -39,5 +39,5 @@ entries AS (
   UNION ALL
   SELECT kind, key, account_id, 0, NULL, saved_at, registry_id FROM old_entries
 )
-SELECT kind, key, account_id FROM entries WHERE key <> ''
-QUALIFY row_number() OVER (PARTITION BY kind, key ORDER BY is_new DESC, account_no DESC NULLS LAST, saved_at DESC, registry_id DESC) = 1
+SELECT kind, key, account_id FROM entries WHERE lower(key) NOT IN ('', 'nan', 'none')
+QUALIFY row_number() OVER (PARTITION BY kind, key ORDER BY is_new DESC, account_no DESC NULLS LAST, saved_at DESC, registry_id DESC, account_id DESC) = 1

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.functions.text import blank, email_key, map_lookup
-from netledger.functions.values import first_dmy_date
+from netledger.functions.values import first_dmy_date, parse_day_first
 from netledger.operators.numbering import positions
 from netledger.sources.registry import email_index
 from netledger.tables import read_table
@@ -237,6 +237,25 @@ def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
     return left.unionByName(right).agg(*[F.max(c).alias(c) for c in cols])
 
 
+def ticket_service_levels(spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.datetime(2026, 4, 30)) -> DataFrame:
+    """Per month of creation and category: tickets resolved on time, late or overdue at ``as_of``, and the median hours taken.
+
+    A ticket is resolved when it was finished, or else closed.
+    """
+    t = read_table(spark, base_dir, "ticket_exports")
+    created, due = parse_day_first("created_at"), parse_day_first("due_at")
+    t = t.select(created.alias("created"), due.alias("due"), ticket_category("category").alias("category"),
+                 F.coalesce(parse_day_first("finished_at"), parse_day_first("closed_at")).alias("done"))
+    month = F.coalesce(F.date_format(F.col("created").cast("date"), "yyyy-MM"), F.lit("")).alias("month")
+    clock = lambda c: F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)  # wall-clock times: no zone, no gaps
+    seconds = F.datediff("done", "created").cast("bigint") * 86400 + clock("done") - clock("created")
+    return t.groupBy(month, "category").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count("done").alias("resolved"),
+        F.count_if(F.col("done") <= F.col("due")).alias("on_time"), F.count_if(F.col("done") > F.col("due")).alias("late"),
+        F.count_if(F.col("done").isNull() & (F.col("due") < F.lit(as_of.isoformat(" ")).cast("timestamp_ntz"))).alias("overdue"),
+        (F.median(seconds) / 3600).alias("median_hours"))
+
+
 def scan_optional_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ticket export as blank-filled text, or an empty table when absent."""
     from netledger.sources.files import read_optional_table

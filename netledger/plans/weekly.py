@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.functions.text import (blank, email_key, first_valid, id_key, national_id_key,
+from netledger.functions.text import (blank, email_key, first_valid, id_key, identifies, national_id_key,
                                       person_name_parts, phone_digits, service_status)
 from netledger.operators.numbering import account_label, number_rows
 from netledger.operators.snapshots import keep_last, latest_by_name, newest_name
@@ -284,7 +284,7 @@ def new_index_entries(records: DataFrame) -> DataFrame:
                               "account_id", "account_no")
     by_nid = records.select(F.lit("national_id").alias("kind"), id_key("national_id").alias("key"),
                             "account_id", "account_no")
-    return by_email.unionByName(by_nid).filter(F.col("key") != "")
+    return by_email.unionByName(by_nid).filter(identifies("key"))
 
 
 def merged_indexes(old_email: DataFrame, old_nid: DataFrame, new_entries: DataFrame) -> DataFrame:
@@ -293,7 +293,7 @@ def merged_indexes(old_email: DataFrame, old_nid: DataFrame, new_entries: DataFr
            .unionByName(old_nid.select(F.lit("national_id").alias("kind"), "key", "account_id"))
            .select("kind", "key", "account_id", F.lit(0).alias("__new"), F.lit(None).cast("bigint").alias("account_no")))
     new = new_entries.select("kind", "key", "account_id", F.lit(1).alias("__new"), "account_no")
-    both = old.unionByName(new).filter(F.col("key") != "")
+    both = old.unionByName(new).filter(identifies("key"))
     return keep_last(both, ["kind", "key"], F.struct("__new", "account_no")).select("kind", "key", "account_id")
 
 
@@ -353,7 +353,7 @@ def known_national_ids(reg: DataFrame) -> DataFrame:
     """The saved index of national IDs, keyed as new entries are (without a trailing ``.0``)."""
     p = parse_registry(reg).select("registry_id", "saved_at", F.explode("state.indice_cedula").alias("k", "account_id"))
     p = p.withColumn("key", id_key("k"))
-    return keep_last(p, ["key"], F.struct("saved_at", "registry_id")).select("key", "account_id")
+    return keep_last(p, ["key"], F.struct("saved_at", "registry_id", "account_id")).select("key", "account_id")
 
 
 def scan_registry(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def registry_entries(docs: DataFrame) -> DataFrame:
 def _index(docs: DataFrame, field: str, key_expr) -> DataFrame:
     entries = _map_entries(parse_registry(docs), field).select(
         "registry_id", "saved_at", key_expr("key").alias("key"), F.col("value").alias("account_id"))
-    latest = keep_last(entries, ["key"], F.struct("saved_at", "registry_id"))
+    latest = keep_last(entries, ["key"], F.struct("saved_at", "registry_id", "account_id"))
     return latest.select("key", "account_id")
 
 

@@ -13,7 +13,7 @@ from netledger.llm import jobs
 from netledger.llm.decontaminate import contamination
 from netledger.llm.ngram_join import near_duplicates
 from netledger.llm.packing import pack
-from netledger.llm.storage import saved
+from netledger.storage import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

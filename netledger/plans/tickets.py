@@ -19,7 +19,9 @@ from netledger.functions.text import blank, email_key, map_lookup
 from netledger.functions.values import first_dmy_date, parse_day_first
 from netledger.operators.numbering import positions
 from netledger.sources.registry import email_index
-from netledger.tables import read_table
+from netledger.sources.sinks import output_root, write_dated_report
+from netledger.storage import saved
+from netledger.tables import read_table, table_key
 
 CONTRACT_START = dt.date(2025, 12, 1)
 CONTRACT_MONTHS = 24
@@ -205,10 +207,18 @@ def account_spine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return matrix_report(t, reg).select("account_id", *CELLS)
 
 
-def ticket_matrix_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ticket matrix of every email-index account (arrays of 24 cells per category)."""
+def ticket_matrix_report(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
+    """Ticket matrix of every email-index account (arrays of 24 cells per category), written as the report of ``as_of``.
+
+    An empty ticket export gives no report and no rows.
+    """
     t, reg = _inputs(spark, base_dir)
-    return matrix_report(t, reg).select("account_id", *CELLS)
+    matrix = matrix_report(t, reg)
+    if t.isEmpty():
+        return matrix.select("account_id", *CELLS).limit(0)
+    matrix = saved(matrix)
+    write_dated_report(wide_layout(matrix), output_root(spark, f"reports/{table_key(base_dir)}"), "ticket_matrix", as_of)
+    return matrix.select("account_id", *CELLS)
 
 
 def ticket_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ from netledger.operators.snapshots import keep_last, latest_by_name, newest_name
 from netledger.sources.pages import inventory_serials
 from netledger.sources.registry import (email_index, last_account_no, national_id_index,
                                         parse_registry, registry_entries, seen_national_ids)
-from netledger.tables import read_table
+from netledger.sources.sinks import output_root
+from netledger.storage import publish, saved
+from netledger.tables import read_table, table_key
 
 # Order kind, status and result of a successful installation, compared
 # stripped and lower-cased; accents matter.
@@ -327,16 +329,24 @@ def assign_account_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered_installations(rows, last_account_no(reg).scalar()).select("ord", "account_no", "account_id")
 
 
+def _state(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Folder of the state ``name`` that runs over ``base_dir`` leave; its newest version holds."""
+    return output_root(spark, f"weekly_state/{table_key(base_dir)}/{name}")
+
+
 def accumulate_seen_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported national IDs after this run: earlier ones plus this week's new ones."""
     o, reg = _t(spark, base_dir, "install_orders"), _t(spark, base_dir, "registry_docs")
     seen = seen_national_ids(reg)
     new = new_installations(o, seen).select(F.col("national_key").alias("national_id"))
-    return seen.unionByName(new).distinct()
+    return publish(seen.unionByName(new).distinct(), _state(spark, base_dir, "seen_ids"))
 
 
 def upsert_account_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Email and national-ID indexes after merging this week's numbered rows."""
+    """Email and national-ID indexes after merging this week's numbered rows.
+
+    Both indexes and the last account number are stored for the next run.
+    """
     inp = WeeklyInputs.from_tables(spark, base_dir)
     reg = _t(spark, base_dir, "registry_docs")
     new_rows = new_installations(inp.install_orders, inp.seen)
@@ -346,7 +356,10 @@ def upsert_account_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
                          first_valid("c_email", "k_email").alias("email"))
     old_email = email_index(reg)
     old_nid = known_national_ids(reg)
-    return merged_indexes(old_email, old_nid, new_index_entries(records))
+    records = saved(records)
+    counter = records.agg(F.max("account_no").alias("last_no")).unionByName(last_account_no(reg))
+    publish(counter.agg(F.max("last_no").alias("last_no")), _state(spark, base_dir, "counter"))
+    return publish(merged_indexes(old_email, old_nid, new_index_entries(records)), _state(spark, base_dir, "indexes"))
 
 
 def known_national_ids(reg: DataFrame) -> DataFrame:
@@ -368,7 +381,9 @@ def scan_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_serial_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory_serials(_t(spark, base_dir, "listing_pages")).select("contract_id", "serial")
+    """Contract to device serial; replaces the stored map."""
+    serials = inventory_serials(_t(spark, base_dir, "listing_pages")).select("contract_id", "serial")
+    return publish(serials, _state(spark, base_dir, "serials"))
 
 
 def lookup_device_serial(spark: SparkSession, base_dir: str) -> DataFrame:

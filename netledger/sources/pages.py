@@ -113,7 +113,7 @@ def contract_details(pages: DataFrame) -> DataFrame:
         first = F.get(hit, 0)
         return F.coalesce(cell_text(F.regexp_extract(first, _PULL_RIGHT, 1)), F.lit(""))
 
-    return c.select("page_id", F.regexp_extract("url", r"/contracts/(\d+)", 1).alias("contract_id"),
+    return c.select("page_id", "fetched_at", F.regexp_extract("url", r"/contracts/(\d+)", 1).alias("contract_id"),
                     value_after("Fecha de finalización").alias("end_date"),
                     value_after("Motivo").alias("suspension_reason"))
 

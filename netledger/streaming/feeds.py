@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.streaming.store import table_glob, table_key, merge_partitions, read_store
+from netledger.streaming.store import merge_partitions, read_store, table_glob
+from netledger.tables import table_key
 
 FEED_COLUMNS = ["project_id", "period", "feed_id", "received_at"]
 FEED_SCHEMA = "feed_id bigint, project_id string, period string, received_at timestamp_ntz, body string"

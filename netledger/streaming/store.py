@@ -11,8 +11,6 @@ failure leaves the table unchanged.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -65,8 +63,3 @@ def table_glob(base_dir: str, name: str) -> str:
     A stream takes a plain path for a folder; the brackets make it a pattern, which may also match a file.
     """
     return f"{base_dir.rstrip('/')}/{name}.parque[t]"
-
-
-def table_key(base_dir: str) -> str:
-    """A folder name for the state kept of one input folder, the same in every run."""
-    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netledger.plans import tickets as T
 from netledger.session import checkpoint_root
-from netledger.streaming.store import table_glob, table_key, read_store
+from netledger.streaming.store import read_store, table_glob
 
 CELL_SCHEMA = "account_id string, month int, category string, items array<struct<ord:bigint,ticket_no:string>>"
 
@@ -70,7 +70,7 @@ def ticket_matrix_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the ``ticket_exports`` table into its cell store; the resulting matrix."""
     from netledger.sources.registry import email_index
     from netledger.sources.sinks import output_root
-    from netledger.tables import read_table
+    from netledger.tables import table_key, read_table
     run = output_root(spark, f"ticket_stream/{table_key(base_dir)}")
     idx = email_index(read_table(spark, base_dir, "registry_docs"))
     return run_ticket_stream(spark, table_glob(base_dir, "ticket_exports"), idx, f"{run}/cells",

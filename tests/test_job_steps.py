@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from netledger.plans import billing, exports, tickets, weekly
 from netledger.plans import validation as V
+from netledger.sources.files import ingested_invoices
 from netledger.sources.sinks import read_dated_report, write_dated_report
 from netledger.functions.text import fold_key
 from netledger.functions.values import money_sum, parse_day_first
@@ -97,7 +98,7 @@ def test_ingest_appends_and_reingest_replaces_a_file(spark, scratch):
     r = exports.ingest_exports(spark, files, table, rejects)
     assert [x["path"] for x in r.collect()] == ["bad.csv"]
     exports.ingest_exports(spark, files, table, rejects)
-    assert spark.read.parquet(table).count() == 2
+    assert ingested_invoices(spark, table).count() == 2
 
 
 # -- dated reports ---------------------------------------------------------------

@@ -127,10 +127,6 @@ def numbered_installations(new_rows: DataFrame, last_no: Column) -> DataFrame:
 # Contract and client context
 # --------------------------------------------------------------------------
 
-
-
-
-
 def order_context(orders: DataFrame, contract_snapshots: DataFrame, subscriber_snapshots: DataFrame,
                   fan_out: bool = False) -> DataFrame:
     """Orders with contract columns (``k_*``) and client columns (``c_*``).
@@ -157,8 +153,8 @@ def order_context(orders: DataFrame, contract_snapshots: DataFrame, subscriber_s
 def subscriber_fields(ctx: DataFrame) -> DataFrame:
     """The 24-field subscriber record of each order, by source precedence.
 
-    ``ctx`` is ``order_context`` output.  Phone and mobile fill each other
-    when one is blank.
+    ``ctx`` is ``order_context`` output; account numbers that it holds are
+    kept.  Phone and mobile fill each other when one is blank.
     """
     phone_c = phone_digits(first_valid("c_phone", "k_phones"))
     mobile_c = phone_digits(first_valid("c_mobile", "k_phones"))
@@ -189,6 +185,7 @@ def subscriber_fields(ctx: DataFrame) -> DataFrame:
         F.lit("").alias("end_date"),
         F.lit("").alias("suspension_cause"),
         F.col("contract_key"),
+        *[c for c in ("account_no", "account_id") if c in ctx.columns],
     )
 
 
@@ -271,8 +268,7 @@ def numbered_records(inp: WeeklyInputs) -> DataFrame:
     new_rows = new_installations(inp.install_orders, inp.seen)
     numbered = numbered_installations(new_rows, inp.last_no)
     ctx = order_context(numbered, inp.contract_snapshots, inp.subscriber_snapshots)
-    records = subscriber_fields(ctx).join(numbered.select("ord", "account_no", "account_id"), "ord")
-    return with_serials(records, inventory_serials(inp.pages))
+    return with_serials(subscriber_fields(ctx), inventory_serials(inp.pages))
 
 
 def new_index_entries(records: DataFrame) -> DataFrame:

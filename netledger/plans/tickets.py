@@ -70,14 +70,17 @@ def month_label(k, start: dt.date = CONTRACT_START) -> Column:
     return F.concat(F.lit("MES "), kc.cast("string"), F.lit("\n"), F.upper(F.date_format(d, "MMM yyyy")))
 
 
-def enriched_tickets(tickets: DataFrame, idx: DataFrame, start: dt.date = CONTRACT_START,
-                     months: int = CONTRACT_MONTHS) -> DataFrame:
-    """Tickets with ``account_id`` ("" when unknown), ``month``, ``category`` and reject flags."""
-    t = tickets.select("ord", blank("ticket_no").alias("ticket_no"), email_key("email").alias("email_key"),
-                       contract_month("created_at", start, months).alias("month"),
-                       ticket_category("category").alias("category"))
+def keyed_tickets(tickets: DataFrame, start: dt.date = CONTRACT_START, months: int = CONTRACT_MONTHS) -> DataFrame:
+    """What a ticket says by itself: ``ord``, ``ticket_no``, ``email_key``, ``month`` and ``category``."""
+    return tickets.select("ord", blank("ticket_no").alias("ticket_no"), email_key("email").alias("email_key"),
+                          contract_month("created_at", start, months).alias("month"),
+                          ticket_category("category").alias("category"))
+
+
+def with_accounts(keyed: DataFrame, idx: DataFrame) -> DataFrame:
+    """Keyed tickets with ``account_id`` ("" when unknown) and reject flags."""
     lookup = idx.select(F.col("key").alias("email_key"), "account_id")
-    out = t.join(lookup, "email_key", "left")
+    out = keyed.join(lookup, "email_key", "left")
     account = F.when(F.col("email_key") == "", F.lit("")).otherwise(F.coalesce("account_id", F.lit("")))
     out = out.withColumn("account_id", account)
     return out.withColumns({"no_account": F.col("account_id") == "",
@@ -85,6 +88,12 @@ def enriched_tickets(tickets: DataFrame, idx: DataFrame, start: dt.date = CONTRA
               .withColumn("kept", ~F.col("no_account") & ~F.col("out_of_range"))
 
 
+def enriched_tickets(tickets: DataFrame, idx: DataFrame, start: dt.date = CONTRACT_START,
+                     months: int = CONTRACT_MONTHS) -> DataFrame:
+    """Tickets with ``account_id`` ("" when unknown), ``month``, ``category`` and reject flags."""
+    return with_accounts(keyed_tickets(tickets, start, months), idx)
+
+
 def ticket_lists(enriched: DataFrame) -> DataFrame:
     """Ticket numbers per (account, month, category), plus the ``pqr`` total list.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.streaming.store import merge_partitions, read_store, table_glob
+from netledger.streaming.store import merge_partitions, read_store, stream_state, table_glob
 from netledger.tables import table_key
 
 FEED_COLUMNS = ["project_id", "period", "feed_id", "received_at"]
@@ -42,5 +42,6 @@ def run_feed_upsert(spark: SparkSession, source: str, store_path: str,
 def feed_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the ``project_feeds`` table into its store; the latest feed per project month."""
     from netledger.sources.sinks import output_root
-    run = output_root(spark, f"feed_upsert/{table_key(base_dir)}")
-    return run_feed_upsert(spark, table_glob(base_dir, "project_feeds"), f"{run}/store", f"{run}/checkpoint")
+    source = table_glob(base_dir, "project_feeds")
+    run = stream_state(spark, source, output_root(spark, f"feed_upsert/{table_key(base_dir)}"))
+    return run_feed_upsert(spark, source, f"{run}/store", f"{run}/checkpoint")

@@ -1,11 +1,9 @@
 """Ticket matrix maintained from a stream of ticket rows.
 
-Each micro-batch is enriched (account through the email index, contract
-month, category); kept tickets update a stored cell table keyed by
-``(account_id, month, category)`` holding the ``(ord, ticket_no)`` items of
-each cell.  Merging unions the items and drops repeats of the same ``ord``,
-so cell contents do not depend on how rows are split into batches, and a
-replayed batch changes nothing.  The matrix is read from the cell table.
+Each micro-batch stores what its tickets say by themselves (email key,
+contract month, category) as a partition of its own, which a replayed batch
+replaces.  Accounts are looked up when the matrix is read: a ticket counts as
+soon as the index knows its email, and follows an email to another account.
 """
 
 from __future__ import annotations
@@ -14,50 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.plans import tickets as T
-from netledger.session import checkpoint_root
-from netledger.streaming.store import read_store, table_glob
+from netledger.streaming.store import read_store, stream_state, table_glob, write_batch_partition
 
-CELL_SCHEMA = "account_id string, month int, category string, items array<struct<ord:bigint,ticket_no:string>>"
+STORE_SCHEMA = "ord bigint, ticket_no string, email_key string, month int, category string, batch_id bigint"
 
 
-def _cells(kept: DataFrame) -> DataFrame:
-    exploded = kept.select("account_id", "month", F.struct("ord", "ticket_no").alias("it"),
-                           F.explode(F.array(F.lit(T.TOTAL), F.col("category"))).alias("category"))
-    return exploded.groupBy("account_id", "month", "category").agg(F.collect_list("it").alias("items"))
+def store_ticket_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
+    write_batch_partition(T.keyed_tickets(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), store_path)
 
 
-def merge_ticket_batch(spark: SparkSession, batch: DataFrame, index: DataFrame, store_path: str) -> None:
-    checkpoint_root(spark)
-    new = _cells(T.enriched_tickets(batch, index).filter("kept"))
-    existing = read_store(spark, store_path, CELL_SCHEMA)
-    if existing is not None:
-        touched = new.select("month").distinct()
-        new = existing.join(touched, "month", "left_semi").select(*new.columns).unionByName(new)
-    merged = new.groupBy("account_id", "month", "category").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("month").parquet(store_path))
-
-
-def matrix_from_cells(cells: DataFrame, index: DataFrame) -> DataFrame:
-    lists = cells.select("account_id", "month", "category",
-                         F.array_join(F.transform("items", lambda x: x["ticket_no"]), ", ").alias("tickets"))
+def matrix_from_store(stored: DataFrame, index: DataFrame) -> DataFrame:
+    lists = T.ticket_lists(T.with_accounts(stored, index))
     return T.account_spine(T.account_universe(index, lists), T.ticket_arrays(lists)).select("account_id", *T.CELLS)
 
 
 def run_ticket_stream(spark: SparkSession, source: str, index: DataFrame,
                       store_path: str, checkpoint_path: str, schema: str,
                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Drain the ticket rows available at ``source`` (a path or glob) into the cell store; return the matrix."""
-    idx = index.checkpoint(eager=True)
+    """Drain the ticket rows available at ``source`` (a path or glob) into the ticket store; return the matrix."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    q = (stream.writeStream.foreachBatch(lambda df, _: merge_ticket_batch(spark, df, idx, store_path))
+    q = (stream.writeStream.foreachBatch(lambda df, batch_id: store_ticket_batch(df, batch_id, store_path))
                .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     q.awaitTermination()
-    cells = read_store(spark, store_path, CELL_SCHEMA)
-    if cells is None:
-        cells = spark.createDataFrame([], CELL_SCHEMA)
-    return matrix_from_cells(cells, idx)
+    stored = read_store(spark, store_path, STORE_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], STORE_SCHEMA)
+    return matrix_from_store(stored, index.checkpoint(eager=True))
 
 
 TICKET_SCHEMA = ", ".join(f"{c} string" for c in [
@@ -67,11 +47,11 @@ TICKET_SCHEMA = ", ".join(f"{c} string" for c in [
 
 
 def ticket_matrix_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the ``ticket_exports`` table into its cell store; the resulting matrix."""
+    """Stream the ``ticket_exports`` table into its store; the resulting matrix."""
     from netledger.sources.registry import email_index
     from netledger.sources.sinks import output_root
     from netledger.tables import table_key, read_table
-    run = output_root(spark, f"ticket_stream/{table_key(base_dir)}")
+    source = table_glob(base_dir, "ticket_exports")
+    run = stream_state(spark, source, output_root(spark, f"ticket_stream/{table_key(base_dir)}"))
     idx = email_index(read_table(spark, base_dir, "registry_docs"))
-    return run_ticket_stream(spark, table_glob(base_dir, "ticket_exports"), idx, f"{run}/cells",
-                             f"{run}/checkpoint", TICKET_SCHEMA)
+    return run_ticket_stream(spark, source, idx, f"{run}/tickets", f"{run}/checkpoint", TICKET_SCHEMA)

@@ -10,19 +10,21 @@ import datetime as dt
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from netledger.plans import billing, exports, tickets, weekly
 from netledger.plans import validation as V
 from netledger.sources.files import ingested_invoices
-from netledger.sources.sinks import read_dated_report, write_dated_report
+from netledger.sources.sinks import output_root, read_dated_report, write_dated_report
 from netledger.functions.text import fold_key
 from netledger.functions.values import money_sum, parse_day_first
 from netledger.streaming.feeds import feed_upsert_stream, run_feed_upsert
-from netledger.streaming.tickets import run_ticket_stream
+from netledger.streaming.tickets import run_ticket_stream, ticket_matrix_stream
 from netledger.streaming.weekly import run_weekly_stream
 from netledger.sources.registry import email_index
+from netledger.tables import table_key
 from tests.oracle_support import rows_of_spark
 
 
@@ -293,6 +295,39 @@ def test_streams_read_a_table_of_many_files_and_resume(spark, medium, scratch):
     assert rows_of_spark(feed_upsert_stream(spark, scratch)) == want
 
 
+def test_streams_follow_their_tables(spark, medium, scratch):
+    path = lambda name: os.path.join(scratch, f"{name}.parquet")
+    table = lambda name: spark.read.parquet(os.path.join(medium, f"{name}.parquet"))
+
+    def put(df, name, file="part-0 a.parquet"):
+        os.makedirs(path(name), exist_ok=True)
+        pq.write_table(df.toArrow(), os.path.join(path(name), file))
+
+    def matrix():
+        got = rows_of_spark(ticket_matrix_stream(spark, scratch))
+        assert got == rows_of_spark(tickets.ticket_matrix_report(spark, scratch))
+        return got
+
+    exports, registry = table("ticket_exports"), table("registry_docs")
+    put(registry.limit(0), "registry_docs")
+    put(exports.where("ord % 2 = 0"), "ticket_exports")
+    assert not matrix()
+    put(registry, "registry_docs")
+    half = matrix()
+    put(exports.where("ord % 2 = 1"), "ticket_exports", "part-1.parquet")
+    whole = matrix()
+    assert len(os.listdir(os.path.join(output_root(spark, "ticket_stream"), table_key(scratch)))) == 1
+    put(exports.where("ord % 4 = 0"), "ticket_exports")
+    assert half != whole != matrix()
+
+    feeds = table("project_feeds")
+    for rows in (feeds, feeds.where("feed_id % 2 = 0")):
+        put(rows, "project_feeds")
+        got = rows_of_spark(feed_upsert_stream(spark, scratch))
+        assert len(got) == rows.select("project_id", "period").distinct().count()
+        assert {r[2] for r in got} <= {r.feed_id for r in rows.select("feed_id").collect()}
+
+
 def test_values_that_are_no_ascii_or_far_too_large(spark):
     df = spark.createDataFrame([("PISO ①", 1e31), ("ANA　LUZ", 0.25), ("⑩ ㎏", 0.5)], "t string, amount double")
     assert [r[0] for r in df.select(fold_key("t")).collect()] == ["PISO 1", "ANA LUZ", "10 KG"]

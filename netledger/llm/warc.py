@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+#: The rest of a start tag; quoted values may hold ``>``.
+REST = r"""\b(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+(?:>|\Z)"""
+#: A head and what can stand in it. Its end tag may be missing: anything else, such as text, begins the body.
+HEAD = (rf"<head{REST}(?:\s++|<!--.*?(?:-->|\Z)|<(title|script|style|template|noscript|noframes)\b.*?(?:</\2\s*>|\Z)|"
+        rf"<(?:base|basefont|bgsound|link|meta|html|head){REST}|</(?!(?:head|body|html|br)\b)[a-z][^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z))*+(?:</head\s*>)?")
+HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|{HEAD}", re.DOTALL | re.IGNORECASE)
 BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|"
                     r"section|table|td|th|tr|ul)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")

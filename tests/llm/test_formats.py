@@ -73,6 +73,13 @@ def test_products_match_all_pairs(spark):
     assert top_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_head_ends_where_the_body_begins():
+    head = """<!doctype html><html><head lang=en><meta content="a > b"><!-- <p> --><title>T <b></title>\n<script>"<p>"</script><link href=it's>"""
+    for body in ("<body><p>text", "<p>text</p>", "text", "</head>text", "</head>\n<body>text</body></html>", "<header>text</header><script>'</head>'</script>"):
+        assert plain_text(head + body) == "text"
+    assert plain_text(head) == plain_text("<head><meta content='a") == ""
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<html><head><title>t</title></head><body><p>One&amp;two</p><script>var a='</p>'</script><p>three <b>four</b></p></body>"
     assert plain_text(page) == "One&two\nthree four"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netledger.llm.sampling import bounded_sample
+from netledger.llm.sampling import sample_of_each
 from netledger.llm.shingles import text_buffer
 
 #: Places of an n-gram vector; n-grams of two and three bytes are hashed to them.
@@ -84,9 +84,9 @@ class LanguageModel(NamedTuple):
 def fit_languages(labelled: DataFrame, *, centroids: int = 4, most: int = 4000) -> LanguageModel:
     """Learn from ``labelled (doc_id, text, lang)``, of which about ``most`` rows are used; null texts and languages are left out.
 
-    With nothing left, every text is ``und``.
+    Each language gives an equal share, and 100 rows in any case, or all it has, so that rare ones are known too. With nothing left, every text is ``und``.
     """
-    rows = bounded_sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"), "doc_id", most)
+    rows = sample_of_each(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"), "doc_id", "lang", most)
     sample = rows.toPandas().sort_values(["doc_id", "text"]).reset_index(drop=True)
     sample = sample[[any(map(str.isalpha, t)) for t in sample["text"]]]
     if not len(sample):

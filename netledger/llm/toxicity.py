@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netledger.llm.sampling import bounded_sample
+from netledger.llm.sampling import sample_of_each
 from netledger.storage import saved
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -28,6 +28,8 @@ SECOND_PERSON = frozenset(
 STEMS = (4, 5, 6)
 #: Words between an abusive word and the second person at most.
 NEAR = 4
+#: Shares of clean and toxic rows in a sample.
+SHARES = {0: 5 / 6, 1: 1 / 6}
 
 
 def learn_lexicon(texts: list[str], labels: list[int]) -> frozenset[str]:
@@ -87,21 +89,26 @@ def _features(lexicon: frozenset[str]):
 def fit_toxicity(labelled: DataFrame, *, most: int = 12_000) -> ToxicityModel:
     """Learn from ``labelled (doc_id, text, label)``, of which about ``most`` rows are used; null texts and labels are left out.
 
-    The trees see each half of the rows through a lexicon learnt from the other half, and the calibration has rows of its own,
+    Up to a sixth of these are toxic ones, and up to 100 in any case, however rare they are; the calibration weighs each row by
+    how many it stands for. The trees see each half of the rows through a lexicon learnt from the other half, and the calibration has rows of its own,
     so that none takes another's memory for skill. Unless both labels occur, and in all parts, the model knows only their share.
     """
-    rows = bounded_sample(labelled.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", F.col("label").cast("int").alias("label")), "doc_id", most)
+    rows = labelled.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", F.col("label").cast("int").alias("label"))
+    # The ids are drawn first, so that a join below has only the chosen texts to move.
+    drawn = saved(sample_of_each(rows.select("doc_id", "label"), "doc_id", "label", most, SHARES).select(F.xxhash64("doc_id").alias("key"), "label", "weight"))
+    rows = rows.withColumn("key", F.xxhash64("doc_id")).join(F.broadcast(drawn.select("key")), "key", "left_semi")
+    rows = rows.join(F.broadcast(drawn.select("label", "weight").distinct()), "label").select("doc_id", "text", "label", "weight")
     rows = saved(rows.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(10))))
     sample = rows.toPandas()
-    share = float(sample["label"].mean()) if len(sample) else 0.0
+    share = float((sample["label"] * sample["weight"]).sum() / sample["weight"].sum()) if len(sample) else 0.0
     if any(sample["label"][part].nunique() < 2 for part in (sample["part"] % 2 == 0, sample["part"] % 2 == 1, sample["part"] < 7, sample["part"] >= 7)):
         return ToxicityModel(frozenset(), None, None, share)
     halves = [learn_lexicon(half["text"].tolist(), half["label"].tolist()) for _, half in sample.groupby(sample["part"] % 2 == 0)]
     lexicon = learn_lexicon(sample["text"].tolist(), sample["label"].tolist())
     seen = F.when(F.col("part") % 2 == 0, _features(halves[0])(F.col("text"))).otherwise(_features(halves[-1])(F.col("text")))
-    known = saved(rows.select("part", F.col("label").cast("double").alias("label"), seen.alias("f")))
-    known = known.select("part", "label", array_to_vector("f").alias("features")).coalesce(2)
+    known = saved(rows.select("part", "weight", F.col("label").cast("double").alias("label"), seen.alias("f")))
+    known = known.select("part", "weight", "label", array_to_vector("f").alias("features")).coalesce(2)
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(known.where("part < 7"))
-    raw = trees.transform(known.where("part >= 7")).select("label", vector_to_array("probability")[1].alias("raw"))
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw)
+    raw = trees.transform(known.where("part >= 7")).select("label", "weight", vector_to_array("probability")[1].alias("raw"))
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="calibrated").fit(raw)
     return ToxicityModel(lexicon, trees, calibration, share)

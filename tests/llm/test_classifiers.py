@@ -38,6 +38,19 @@ def test_languages_of_unseen_documents(spark, large):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_rare_classes_are_learnt_from_large_tables(spark, large):
+    texts = spark.read.parquet(f"{large}/documents.parquet")
+    rare = texts.where("lang = 'fr'").limit(40).cache()
+    model = fit_languages(texts.where("lang = 'en'").union(rare), most=200)
+    assert rare.where(model.identify(F.col("text")).lang == "fr").count() > 35
+    # Made-up abuse: one row in a hundred.
+    toxic = F.col("doc_id") % 100 == 0
+    labelled = texts.select("doc_id", F.concat("text", F.when(toxic, " you vile oaf").otherwise("")).alias("text"), toxic.cast("int").alias("label"))
+    scored = fit_toxicity(labelled, most=600).score(labelled).groupBy("label").agg(F.avg("score"), F.count("*"))
+    found = {r[0]: r[1:] for r in scored.collect()}
+    assert found[1][0] > 0.7 and found[0][0] < 0.02
+
+
 def test_odd_rows_and_nothing_to_learn(spark, large):
     odd = spark.createDataFrame(ODD, "doc_id long, text string, raw string")
     texts = spark.read.parquet(f"{large}/documents.parquet").limit(300)

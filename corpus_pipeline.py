@@ -30,9 +30,16 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, of the smallest id, of each group that shares four fifths of its five-word shingles.
+
+    Ids may repeat or be null, so rows get keys of their own, in the order of their ids. These are stored, as a second run could
+    number rows anew.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
+    rows = docs.withColumn("row_key", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = saved(rows.withColumn("row_key", F.monotonically_increasing_id()))
+    copies = near_duplicates(rows, id_column="row_key").where("row_key != component_id")
+    return rows.join(copies.select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

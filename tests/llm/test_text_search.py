@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from netledger.llm.decontaminate import contamination, phrase_matches
 from netledger.operators.components import components
 from netledger.llm.ngram_join import near_duplicates
@@ -95,3 +96,12 @@ def test_words_in_another_order_are_near(spark):
     items = spark.createDataFrame([(5, "red green blue")], "item_id long, text string")
     found = phrase_matches(docs, items, proximity=True).where("item_id IS NOT NULL").select("doc_id", "exact").distinct().collect()
     assert sorted(map(tuple, found)) == [(1, True), (2, False)]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(7, text), (7, text), (3, f"{text} more"), (None, text), (5, "a text of its own"), (5, "a text of its own"),
+            (None, "one without an id"), (None, "one without an id"), (None, "another without an id"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[2], rows[4], rows[6], rows[8], rows[9]], key=str)

@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netledger.llm.credentials import KINDS, secrets
 from netledger.llm.decontaminate import contamination
 from netledger.llm.language import fit_languages
 from netledger.llm.ngram_join import near_duplicates
 from netledger.llm.packing import pack
 from netledger.llm.quality import QualityModel, fit_quality
+from netledger.llm.token_alignment import Tokenizers, align, with_support
 from netledger.llm.toxicity import ToxicityModel, fit_toxicity
 from netledger.llm.url_filter import Rule, judge_urls
 from netledger.llm.vector_search import top_products
 from netledger.llm.warc import derivatives, responses
+from netledger.storage import saved
 
 #: Scores from which a text counts as toxic, or as good.
 CERTAIN = 0.7
@@ -101,3 +104,22 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_languages(documents.where(~_held_out(4, 2)))
     found = documents.select("doc_id", _held_out(4, 2).alias("held_out"), model.identify(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many secrets of each kind each document holds, and where."""
+    found = secrets(_table(spark, base_dir, "documents"))
+    places = lambda rows: F.concat_ws(",", F.transform(rows, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*KINDS[:3]))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(places(by_pattern).cast("binary"), 256).alias("base_sha256"), places("secrets").alias("spans"),
+                        *map(count, KINDS[3:]))
+
+
+def document_token_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document's tokens by two tokenizers cover each other, and how common its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = Tokenizers.load(tokenizer_path(), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    links = saved(align(_table(spark, base_dir, "documents"), tokenizers).withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
+    return with_support(links).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -1,9 +1,10 @@
 """Groups of near-duplicate documents: an exact Jaccard join on word shingles with a token-group matrix.
 
 Documents with equal shingle sets form one class, and only classes are compared. Each set is cut into so many parts that
-two sets within the threshold must agree on one of them; documents that agree on a part are partitioned into groups. Each
-document is a row of a bit matrix over its tokens and each group the union of its rows; a document opens a group only if
-the union leaves it enough overlap. What stays is compared by its texts, exactly.
+two sets within the threshold must agree on one of them. Each document is a row of a bit matrix over its tokens, as wide as its
+set needs. Documents that agree on a part are dealt to groups of similar rows, and each is compared with its group's first one by
+the texts, exactly. Where this leaves several components, groups are the unions of their rows: a document opens a group only if
+the union leaves it enough overlap.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.llm.batches import whole_keys
@@ -20,10 +22,12 @@ from netledger.operators.components import components
 from netledger.llm.shingles import BASE, mix, shingle_sets
 from netledger.storage import saved
 
-#: 64-bit words of a document's row in the bit matrix.
-WORDS = 8
+#: Bits for each token in a document's row of the bit matrix, at least, and 64-bit words in the narrowest row.
+BITS, NARROWEST = 2, 4
 #: Documents in a group of the matrix.
 GROUP = 32
+#: Words of the bit matrix compared at once.
+COMPARED = 1 << 20
 #: Members of one part compared in one task; more are compared block by block.
 BLOCK = 2048
 
@@ -76,6 +80,31 @@ def part_marks(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(marks)[order], np.bincount(owner, minlength=len(sizes))
 
 
+def bit_rows(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of sets in the bit matrix, end to end, and their offsets, in 64-bit words. A row's width is a power of two."""
+    sizes = np.diff(offsets)
+    need = np.maximum(BITS * sizes, 64 * NARROWEST) // 64
+    widths = 1 << np.ceil(np.log2(need + 1)).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(widths)])
+    at = tokens & np.repeat(64 * widths - 1, sizes).astype(np.uint64)
+    bits = np.zeros(first[-1], np.uint64)
+    np.bitwise_or.at(bits, np.repeat(first[:-1], sizes) + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return bits, first
+
+
+def folded(column: pa.ChunkedArray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Rows of the bit matrix, all made as narrow as ``width`` words: a bit is set if any that falls on it is."""
+    column = column.combine_chunks()
+    first = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, 4 * column.offset).astype(np.int64) // 8
+    data, out = np.frombuffer(column.buffers()[2], np.uint64, int(first[-1])), np.zeros((len(rows), width), np.uint64)
+    widths = np.diff(first)[rows]
+    for wide in np.unique(widths):
+        same = np.flatnonzero(widths == wide)
+        bits = data[first[rows[same], None] + np.arange(wide)]
+        out[same] = np.bitwise_or.reduce(bits.reshape(len(same), -1, width), axis=1)
+    return out
+
+
 def _sketches(words: int, percent: int) -> Callable[[Batches], Batches]:
     """Per document: its set's size, a 128-bit digest, its row in the bit matrix and its parts' marks."""
 
@@ -85,17 +114,13 @@ def _sketches(words: int, percent: int) -> Callable[[Batches], Batches]:
                 part = batch.slice(start, 1000)
                 tokens, offsets = shingle_sets(part.column(1), words)
                 sizes = np.diff(offsets)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                bits = np.zeros((len(sizes), WORDS), np.uint64)
-                np.bitwise_or.at(bits, (owner, (tokens >> np.uint64(61)).astype(np.int64)),
-                                 np.uint64(1) << (tokens >> np.uint64(55) & np.uint64(63)))
+                bits, first = bit_rows(tokens, offsets)
                 digest = [np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(k)))])[offsets])
                           for k in (1, 2)]
                 marks, counts = part_marks(tokens, offsets, percent)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * WORDS),
-                                             pa.array(bits.reshape(-1).view(np.int64))),
+                    pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((8 * first).astype(np.int32)), pa.py_buffer(bits)]),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
                                              pa.array(marks.view(np.int64)))],
                     ["id", "n", "d1", "d2", "bits", "marks"])
@@ -103,50 +128,54 @@ def _sketches(words: int, percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _shared(batches: Batches) -> Batches:
-    """Of ``(mark, id)`` sorted by both, the marks of several documents, with their smallest id and number."""
-    for table in whole_keys(batches, 1):
-        mark, node = (table.column(i).to_numpy() for i in range(2))
-        first = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]]))
-        sizes = np.diff(np.append(first, len(mark)))
-        keep = np.repeat(sizes > 1, sizes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x[keep]) for x in (mark, node, np.repeat(node[first], sizes), np.repeat(sizes, sizes))],
-            ["mark", "id", "leader", "members"])
+def _similar_rows(percent: int, opened: bool) -> Callable[[Batches], Batches]:
+    """Pairs of documents of one part, not yet in one component, that the bit matrix leaves possible.
 
-
-def _open_groups(percent: int) -> Callable[[Batches], Batches]:
-    """Pairs of documents of one part, not yet in one component, that the bit matrix leaves possible."""
+    At first documents are dealt to groups, each with the smallest one that isn't in a group yet, and only pairs with that one are
+    returned. With ``opened``, groups are opened and all their pairs returned.
+    """
 
     def possible(n, bits, root, x, y):
-        apart = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=-1, dtype=np.int64)
-        return (root[x] != root[y]) & (apart * (100 + percent) <= (100 - percent) * (n[x] + n[y]))
+        step = max(1, COMPARED // bits.shape[1])
+        y = np.broadcast_to(y, x.shape)
+        apart = [np.bitwise_count(bits[x[i : i + step]] ^ bits[y[i : i + step]]).sum(axis=1, dtype=np.int64) for i in range(0, len(x), step)]
+        return (root[x] != root[y]) & (np.concatenate([np.zeros(0, np.int64), *apart]) * (100 + percent) <= (100 - percent) * (n[x] + n[y]))
+
+    def dealt(n, bits, root, rows):
+        while len(rows) > 1:
+            near = possible(n, bits, root, rows[1:], rows[0])
+            yield np.stack([rows[1:][near], np.full(near.sum(), rows[0])])
+            rows = rows[1:][~near]
+
+    def all_pairs(n, bits, root, rows):
+        rows = rows[np.argsort(n[rows], kind="stable")]
+        for g in range(0, len(rows), GROUP):
+            group, rest = rows[g : g + GROUP], rows[g:]
+            missing = np.bitwise_count(bits[rest] & ~np.bitwise_or.reduce(bits[group])).sum(axis=-1, dtype=np.int64)
+            overlap = (n[rest] - missing) * (100 + percent) >= percent * (n[rest] + n[group[0]])
+            x, y = (grid.ravel() for grid in np.meshgrid(rest[overlap], group, indexing="ij"))
+            keep = possible(n, bits, root, x, y)
+            yield np.stack([x[keep], y[keep]])
 
     def run(batches: Batches) -> Batches:
         for table in whole_keys(batches, 3):
             node, root, n = (table.column(c).to_numpy() for c in ("id", "root", "n"))
-            bits = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
             keys = np.stack([table.column(i).to_numpy() for i in range(3)])
             first = np.flatnonzero(np.concatenate([[True], np.any(keys[:, 1:] != keys[:, :-1], axis=0)]))
             sizes = np.diff(np.append(first, len(node)))
-            end = np.repeat(first + sizes, sizes)
-            end[np.repeat(sizes > GROUP, sizes)] = 0
-            found = []
-            for step in range(1, min(GROUP, int(sizes.max()))):  # parts of one group, all at once
-                x = np.flatnonzero(np.arange(len(node)) + step < end)
-                found.append(np.stack([x, x + step])[:, possible(n, bits, root, x, x + step)])
-            for a, size in zip(first[sizes > GROUP], sizes[sizes > GROUP]):
-                rows = a + np.argsort(n[a : a + size], kind="stable")
-                for g in range(0, size, GROUP):
-                    group, rest = rows[g : g + GROUP], rows[g:]
-                    union = np.bitwise_or.reduce(bits[group])
-                    missing = np.bitwise_count(bits[rest] & ~union).sum(axis=-1, dtype=np.int64)
-                    overlap = (n[rest] - missing) * (100 + percent) >= percent * (n[rest] + n[group[0]])
-                    x, y = np.meshgrid(rest[overlap], group, indexing="ij")
-                    keep = possible(n, bits, root, x, y)
-                    found.append(np.stack([x[keep], y[keep]]))
-            pairs = node[np.concatenate(found, axis=1)] if found else np.zeros((2, 0), np.int64)
-            pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+            widths = np.minimum.reduceat(pc.binary_length(table.column("bits")).to_numpy() // 8, first)
+            found = [np.zeros((2, 0), np.int64)]
+            for width in np.unique(widths):
+                chosen = widths == width
+                rows = np.flatnonzero(np.repeat(chosen, sizes))
+                bits, pair = folded(table.column("bits"), rows, int(width)), sizes[chosen] == 2
+                begins = np.cumsum(sizes[chosen]) - sizes[chosen]
+                of = n[rows], bits, root[rows]
+                x = begins[pair]  # most parts are shared by two documents
+                found.append(rows[np.stack([x, x + 1])[:, possible(*of, x, x + 1)]])
+                for begin, size in zip(begins[~pair].tolist(), sizes[chosen][~pair].tolist()):
+                    found += [rows[p] for p in (all_pairs if opened else dealt)(*of, np.arange(begin, begin + size))]
+            pairs = np.unique(np.sort(node[np.concatenate(found, axis=1)], axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     return run
@@ -181,12 +210,13 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     """
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sets = saved(docs.mapInArrow(_sketches(words, percent),
-                                 "id long, n long, d1 long, d2 long, bits array<long>, marks array<long>"))
+                                 "id long, n long, d1 long, d2 long, bits binary, marks array<long>"))
     key = ["n", "d1", "d2"]
     classes = saved(sets.where("n > 0 AND id IS NOT NULL").groupBy(key).agg(F.min("id").alias("class")))
     rows = sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "n", "bits", "marks")
-    marks = rows.select(F.explode("marks").alias("mark"), "id").repartition("mark").sortWithinPartitions("mark", "id")
-    shared = saved(marks.mapInArrow(_shared, "mark long, id long, leader long, members long"))
+    # Spilled to disk where a part is common, and not gathered.
+    shared = rows.select(F.explode("marks").alias("mark"), "id").withColumn("members", F.count("*").over(Window.partitionBy("mark")))
+    shared = saved(shared.where("members > 1"))
     known = saved(rows.select("id", "n", "bits").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
     texts = saved(docs.join(known.select("id"), "id", "left_semi").dropDuplicates(["id"]))
 
@@ -196,26 +226,23 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
         pairs = pairs.join(x, "a").join(y, "b").select("a", "b", "text_a", "text_b")
         return saved(pairs.mapInArrow(_links(words, percent), "a long, b long"))
 
-    x, y = (known.select(*(F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "bits"))) for k in "ab")
-    apart = " + ".join(f"bit_count(bits_a[{i}] ^ bits_b[{i}])" for i in range(WORDS))
-    tried = saved(shared.where("id != leader").select(F.col("leader").alias("id_a"), F.col("id").alias("id_b")).distinct()
-                  .join(x, "id_a").join(y, "id_b")
-                  .where(f"({apart}) * {100 + percent} <= {100 - percent} * (n_a + n_b)")
-                  .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    members = shared.join(known, "id").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    row = ["mark", "i", "j", "id", "root", "n", "bits"]
+
+    def similar_rows(rows: DataFrame, opened: bool) -> DataFrame:
+        rows = rows.select(row).repartition("mark", "i", "j").sortWithinPartitions("mark", "i", "j", "id")
+        return rows.mapInArrow(_similar_rows(percent, opened), "a long, b long").distinct()
+
+    tried = saved(similar_rows(members.withColumns({"i": F.col("own"), "j": F.col("own"), "root": F.col("id")}), False))
     links = linked(tried)
     roots = components(links)
 
-    members = (shared.join(roots.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("root", F.coalesce("root", "id")))
-    open_marks = members.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    members = (members.join(open_marks.select("mark"), "mark", "left_semi").join(known, "id")
-               .select("mark", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"), "id", "root", "n", "bits")
-               .select("mark", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "root", "n", "bits")
-               .repartition("mark", "i", "j").sortWithinPartitions("mark", "i", "j"))
-    pairs = members.mapInArrow(_open_groups(percent), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti")
-    more = linked(pairs)
+    rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    open_marks = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rooted = rooted.join(open_marks.select("mark"), "mark", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    pairs = similar_rows(rooted.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}), True)
+    more = linked(pairs.join(tried, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         roots = components(links.union(more))
 

@@ -18,8 +18,8 @@ HEAD = (rf"<head{REST}(?:\s++|<!--.*?(?:-->|\Z)|<(title|script|style|template|no
         rf"<(?:base|basefont|bgsound|link|meta|html|head){REST}|</(?!(?:head|body|html|br)\b)[a-z][^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z))*+(?:</head\s*>)?")
 HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|{HEAD}", re.DOTALL | re.IGNORECASE)
 BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|"
-                    r"section|table|td|th|tr|ul)\b[^>]*>", re.IGNORECASE)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+                    r"section|table|td|th|tr|ul)\b[^>]*+(?:>|\Z)", re.IGNORECASE)
+TAG = re.compile(r"<[/!?a-zA-Z][^>]*+(?:>|\Z)")  # an unclosed one reaches to the end
 SPACES = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 

@@ -41,14 +41,12 @@ def tokenizer_path() -> str:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    rows = labels.where(~_held_out(3, 1)).select("doc_id", F.col("toxic").alias("label"))
-    return fit_toxicity(documents.select("doc_id", "text").join(rows, "doc_id"))
+    return fit_toxicity(documents, labels.where(~_held_out(3, 1)).select("doc_id", F.col("toxic").alias("label")))
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    texts = documents.select("doc_id", "text").where(~_held_out(4, 2))
-    return fit_quality(texts.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi"),
-                       texts.join(labels.select("doc_id"), "doc_id", "left_anti"))
+    ids = documents.select("doc_id").where(~_held_out(4, 2))
+    return fit_quality(documents, ids.join(labels.where("quality = 1"), "doc_id", "left_semi"), ids.join(labels, "doc_id", "left_anti"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

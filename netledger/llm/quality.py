@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netledger.llm.sampling import bounded_sample
+from netledger.llm.sampling import bounded_sample, chosen_texts
+from netledger.storage import saved
 
 SIGNS = b"#$%&*+<=>@[\\]^_`{|}~/"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -88,8 +89,8 @@ class QualityModel(NamedTuple):
         return run(text)
 
 
-def fit_quality(positive: DataFrame, unlabelled: DataFrame, *, most: int = 10_000) -> QualityModel:
-    """Learn from two tables ``(doc_id, text)``, of about ``most`` rows each; null texts are left out.
+def fit_quality(documents: DataFrame, positive: DataFrame, unlabelled: DataFrame, *, most: int = 10_000) -> QualityModel:
+    """Learn from the ``documents (doc_id, text)`` that two tables of ``doc_id`` name, about ``most`` of each; null texts are left out.
 
     If either has no text, nothing tells good from bad, and every text scores 1.
     """
@@ -98,12 +99,10 @@ def fit_quality(positive: DataFrame, unlabelled: DataFrame, *, most: int = 10_00
     def measured(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts], index=texts.index, dtype=object)
 
-    def sample(rows: DataFrame) -> np.ndarray:
-        rows = bounded_sample(rows.where("text IS NOT NULL"), "doc_id", most)
-        found = rows.select(F.xxhash64("doc_id").alias("k"), measured("text").alias("f")).toPandas().sort_values("k", kind="stable")
-        return np.array(found["f"].tolist())
-
-    good, web = sample(positive), sample(unlabelled)
+    # Ids alone decide on the samples, so that only their texts are moved.
+    chosen = [bounded_sample(ids.select("doc_id"), "doc_id", most).withColumn("good", F.lit(good)) for ids, good in ((positive, True), (unlabelled, False))]
+    found = chosen_texts(documents, saved(chosen[0].union(chosen[1]))).select("good", F.xxhash64("doc_id").alias("k"), measured("text").alias("f")).toPandas()
+    good, web = (np.array(rows.sort_values("k", kind="stable")["f"].tolist()) for rows in (found[found["good"].astype(bool)], found[~found["good"].astype(bool)]))
     if not len(good) or not len(web):
         return QualityModel(np.zeros((0, BINS - 1)), np.full(1, np.inf), 1.0)
     edges = np.quantile(web, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T

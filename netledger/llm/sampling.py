@@ -28,3 +28,8 @@ def sample_of_each(rows: DataFrame, key: str, label: str, most: int, shares: dic
         return rows.withColumn("weight", F.lit(1.0))
     weight = F.element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), F.col(label))
     return rows.withColumn("weight", weight).where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < F.lit(1 << 30) / F.col("weight"))
+
+
+def chosen_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``documents (doc_id, text)`` with a text that ``chosen (doc_id, ...)`` names. It is a bounded sample, so it is sent to the texts."""
+    return documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")

@@ -9,18 +9,19 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netledger.llm.sampling import sample_of_each
+from netledger.llm.sampling import chosen_texts, sample_of_each
 from netledger.storage import saved
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Words with signs or digits in place of letters.
-DISGUISED = re.compile(r"[^\W\d_]+[0-9@$*!|][0-9@$*!|]*[^\W\d_][\w@$*!|]*")
+#: Words with signs or digits in place of letters. A match begins with the first of some letters, so long words are read once.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$*!|]++[^\W\d_][\w@$*!|]*+")
 LETTERS = str.maketrans("01345@$!|", "oieasasil")
 SECOND_PERSON = frozenset(
     "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted ustedes".split())
@@ -28,21 +29,37 @@ SECOND_PERSON = frozenset(
 STEMS = (4, 5, 6)
 #: Words between an abusive word and the second person at most.
 NEAR = 4
+#: Columns that scoring adds and drops again.
+FEATURES, RAW, CALIBRATED = "toxicity_features", "toxicity_raw", "toxicity_calibrated"
+TREE_COLUMNS = VOTES, CHANCES, GUESS = "toxicity_votes", "toxicity_chances", "toxicity_guess"
 #: Shares of clean and toxic rows in a sample.
 SHARES = {0: 5 / 6, 1: 1 / 6}
 
 
-def learn_lexicon(texts: list[str], labels: list[int]) -> frozenset[str]:
-    """Words, and word beginnings (ending in ``-``), that toxic texts hold far more often than chance allows."""
-    seen, toxic = Counter(), Counter()
-    for text, label in zip(texts, labels):
-        words = set(WORD.findall(text.lower()))
-        terms = words | {f"{w[:n]}-" for n in STEMS for w in words if len(w) >= n}
-        seen.update(terms)
-        if label:
-            toxic.update(terms)
-    share = sum(labels) / max(len(labels), 1)
-    return frozenset(t for t, k in toxic.items() if k > 0.8 * seen[t] and k - seen[t] * share > 6 * math.sqrt(seen[t] * share * (1 - share)))
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``(half, label, text)``, how many texts hold each word and word beginning (ending in ``-``)."""
+    seen = Counter()
+    for batch in batches:
+        for half, label, text in zip(*(c.to_pylist() for c in batch.columns)):
+            words = set(WORD.findall(text.lower()))
+            seen.update((half, label, t) for t in words | {f"{w[:n]}-" for n in STEMS for w in words if len(w) >= n})
+    halves, labels, terms = zip(*seen) if seen else ((), (), ())
+    yield pa.RecordBatch.from_arrays([pa.array(halves, pa.int32()), pa.array(labels, pa.int32()), pa.array(terms, pa.string()), pa.array(seen.values(), pa.int64())],
+                                     ["half", "label", "term", "texts"])
+
+
+def learn_lexicons(texts: DataFrame) -> list[frozenset[str]]:
+    """Terms that toxic texts hold far more often than chance allows: in all of ``texts (half, label, text)``, and in each half."""
+    rows = {(r["half"], r["label"]): r["count"] for r in texts.groupBy("half", "label").count().collect()}
+    terms = saved(texts.select("half", "label", "text").mapInArrow(count_terms, "half int, label int, term string, texts long"))
+    found = []
+    for halves in ((0, 1), (0,), (1,)):
+        total = sum(n for (half, _), n in rows.items() if half in halves)
+        share = sum(n for (half, label), n in rows.items() if half in halves and label) / max(total, 1)
+        counts = terms.where(F.col("half").isin(*halves)).groupBy("term").agg(F.sum("texts").alias("seen"), F.sum(F.col("texts") * F.col("label")).alias("toxic"))
+        chance = 6 * F.sqrt(F.col("seen") * share * (1 - share))
+        found.append(frozenset(r[0] for r in counts.where((F.col("toxic") > 0.8 * F.col("seen")) & (F.col("toxic") - F.col("seen") * share > chance)).select("term").collect()))
+    return found
 
 
 def features(text: str, lexicon: frozenset[str]) -> list[float]:
@@ -69,12 +86,16 @@ class ToxicityModel(NamedTuple):
     share: float
 
     def score(self, documents: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
-        """``documents`` with a column from 0 to 1: how likely the whole text is toxic. Null texts count as empty."""
+        """``documents`` with a column from 0 to 1: how likely the whole text is toxic. Null texts count as empty.
+
+        A column named ``score`` is replaced; names beginning with ``toxicity_`` are reserved.
+        """
         if self.trees is None:
             return documents.withColumn(score, F.lit(self.share))
-        rows = documents.select(F.struct("*").alias("row"), array_to_vector(_features(self.lexicon)(F.col(text))).alias("features"))
-        raw = self.trees.transform(rows).select("row", vector_to_array("probability")[1].alias("raw"))
-        return self.calibration.transform(raw).select("row.*", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias(score))
+        rows = documents.withColumn(FEATURES, array_to_vector(_features(self.lexicon)(F.col(text))))
+        raw = self.trees.transform(rows).withColumn(RAW, vector_to_array(CHANCES)[1])
+        found = self.calibration.transform(raw).withColumn(score, F.least(F.greatest(F.col(CALIBRATED), F.lit(0.0)), F.lit(1.0)))
+        return found.drop(FEATURES, *TREE_COLUMNS, RAW, CALIBRATED)
 
 
 def _features(lexicon: frozenset[str]):
@@ -86,29 +107,31 @@ def _features(lexicon: frozenset[str]):
     return run
 
 
-def fit_toxicity(labelled: DataFrame, *, most: int = 12_000) -> ToxicityModel:
-    """Learn from ``labelled (doc_id, text, label)``, of which about ``most`` rows are used; null texts and labels are left out.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, *, most: int = 12_000) -> ToxicityModel:
+    """Learn from ``documents (doc_id, text)`` and their ``labels (doc_id, label)``, of which about ``most`` are used.
 
-    Up to a sixth of these are toxic ones, and up to 100 in any case, however rare they are; the calibration weighs each row by
-    how many it stands for. The trees see each half of the rows through a lexicon learnt from the other half, and the calibration has rows of its own,
-    so that none takes another's memory for skill. Unless both labels occur, and in all parts, the model knows only their share.
+    Null texts, labels and ids are left out. Up to a sixth of the rows are toxic ones, and up to 100 in any case, however rare
+    they are; the calibration weighs each row by how many it stands for. The trees see each half of the rows through a lexicon
+    learnt from the other half, and the calibration has rows of its own, so that none takes another's memory for skill. Unless
+    both labels occur, and in all parts, the model knows only their share.
     """
-    rows = labelled.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    # The ids are drawn first, so that a join below has only the chosen texts to move.
-    drawn = saved(sample_of_each(rows.select("doc_id", "label"), "doc_id", "label", most, SHARES).select(F.xxhash64("doc_id").alias("key"), "label", "weight"))
-    rows = rows.withColumn("key", F.xxhash64("doc_id")).join(F.broadcast(drawn.select("key")), "key", "left_semi")
-    rows = rows.join(F.broadcast(drawn.select("label", "weight").distinct()), "label").select("doc_id", "text", "label", "weight")
-    rows = saved(rows.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(10))))
-    sample = rows.toPandas()
-    share = float((sample["label"] * sample["weight"]).sum() / sample["weight"].sum()) if len(sample) else 0.0
-    if any(sample["label"][part].nunique() < 2 for part in (sample["part"] % 2 == 0, sample["part"] % 2 == 1, sample["part"] < 7, sample["part"] >= 7)):
+    # Ids and labels alone decide on the sample, so that only its texts are moved.
+    labels = labels.where("label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = saved(sample_of_each(labels.join(documents.select("doc_id"), "doc_id", "left_semi"), "doc_id", "label", most, SHARES))
+    rows = chosen_texts(documents, chosen).withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(10)).cast("int"))
+    rows = saved(rows.withColumn("half", F.col("part") % 2))
+    counts = [r.asDict() for r in rows.groupBy("part", "label").agg(F.sum("weight").alias("weight")).collect()]
+    weight = sum(r["weight"] for r in counts)
+    share = sum(r["weight"] for r in counts if r["label"]) / weight if weight else 0.0
+    parts = (lambda p: p % 2 == 0), (lambda p: p % 2), (lambda p: p < 7), (lambda p: p >= 7)
+    if any(len({r["label"] for r in counts if part(r["part"])}) < 2 for part in parts):
         return ToxicityModel(frozenset(), None, None, share)
-    halves = [learn_lexicon(half["text"].tolist(), half["label"].tolist()) for _, half in sample.groupby(sample["part"] % 2 == 0)]
-    lexicon = learn_lexicon(sample["text"].tolist(), sample["label"].tolist())
-    seen = F.when(F.col("part") % 2 == 0, _features(halves[0])(F.col("text"))).otherwise(_features(halves[-1])(F.col("text")))
+    lexicon, *halves = learn_lexicons(rows)
+    seen = F.when(F.col("half") == 0, _features(halves[1])(F.col("text"))).otherwise(_features(halves[0])(F.col("text")))
     known = saved(rows.select("part", "weight", F.col("label").cast("double").alias("label"), seen.alias("f")))
-    known = known.select("part", "weight", "label", array_to_vector("f").alias("features")).coalesce(2)
-    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(known.where("part < 7"))
-    raw = trees.transform(known.where("part >= 7")).select("label", "weight", vector_to_array("probability")[1].alias("raw"))
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="calibrated").fit(raw)
+    known = known.select("part", "weight", "label", array_to_vector("f").alias(FEATURES)).coalesce(2)
+    trees = GBTClassifier(featuresCol=FEATURES, predictionCol=GUESS, maxIter=15, maxDepth=3, stepSize=0.3, seed=7)
+    trees = trees.setRawPredictionCol(VOTES).setProbabilityCol(CHANCES).fit(known.where("part < 7"))
+    raw = trees.transform(known.where("part >= 7")).select("label", "weight", vector_to_array(CHANCES)[1].alias(RAW))
+    calibration = IsotonicRegression(featuresCol=RAW, labelCol="label", weightCol="weight", predictionCol=CALIBRATED).fit(raw)
     return ToxicityModel(lexicon, trees, calibration, share)

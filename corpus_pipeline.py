@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 ``run`` applies the stages in order. Each takes what the one before kept, writes its result as a table and reads it again, so
-that a lost executor costs one stage at most.
+that a lost executor costs one stage at most. Column names that begin with ``pipeline_`` or ``toxicity_`` are reserved.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from netledger.llm.ngram_join import near_duplicates
 from netledger.llm.packing import pack
 from netledger.storage import saved
 
+#: A key of each row, as ids may repeat or be null.
+ROW = "pipeline_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that aren't surely toxic."""
     model = jobs.toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = model.score(docs.select(F.struct("*").alias("doc"), "text"))
-    return scored.where(F.col("score") < jobs.CERTAIN).select("doc.*")
+    return model.score(docs, score="pipeline_score").where(F.col("pipeline_score") < jobs.CERTAIN).drop("pipeline_score")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +37,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be null, so rows get keys of their own, in the order of their ids. These are stored, as a second run could
     number rows anew.
     """
-    order = [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
-    rows = docs.withColumn("row_key", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = saved(rows.withColumn("row_key", F.monotonically_increasing_id()))
-    copies = near_duplicates(rows, id_column="row_key").where("row_key != component_id")
-    return rows.join(copies.select("row_key"), "row_key", "left_anti").select(docs.columns)
+    order = [F.col("doc_id").asc_nulls_last(), F.col(ROW)]
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = saved(rows.withColumn(ROW, F.monotonically_increasing_id()))
+    copies = near_duplicates(rows, id_column=ROW).where(F.col(ROW) != F.col("component_id"))
+    return rows.join(copies.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents of which less than a twentieth stands in benchmark items."""
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep documents of which less than a twentieth stands in benchmark items, each row by itself."""
+    rows = saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    found = contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

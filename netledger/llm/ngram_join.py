@@ -23,9 +23,9 @@ from netledger.llm.shingles import BASE, mix, shingle_sets
 from netledger.storage import saved
 
 #: Bits for each token in a document's row of the bit matrix, at least, and 64-bit words in the narrowest row.
-BITS, NARROWEST = 2, 4
-#: Documents in a group of the matrix.
-GROUP = 32
+BITS, NARROWEST = 2, 16
+#: Documents in a group of the matrix, and how many of one part are compared with each other at once.
+GROUP, FEW = 32, 8
 #: Words of the bit matrix compared at once.
 COMPARED = 1 << 20
 #: Members of one part compared in one task; more are compared block by block.
@@ -131,8 +131,8 @@ def _sketches(words: int, percent: int) -> Callable[[Batches], Batches]:
 def _similar_rows(percent: int, opened: bool) -> Callable[[Batches], Batches]:
     """Pairs of documents of one part, not yet in one component, that the bit matrix leaves possible.
 
-    At first documents are dealt to groups, each with the smallest one that isn't in a group yet, and only pairs with that one are
-    returned. With ``opened``, groups are opened and all their pairs returned.
+    At first, documents of common parts are dealt to groups, each with the smallest one that isn't in a group yet, and only pairs
+    with that one are returned. With ``opened``, groups are opened and all their pairs returned.
     """
 
     def possible(n, bits, root, x, y):
@@ -174,7 +174,7 @@ def _similar_rows(percent: int, opened: bool) -> Callable[[Batches], Batches]:
                 x = begins[pair]  # most parts are shared by two documents
                 found.append(rows[np.stack([x, x + 1])[:, possible(*of, x, x + 1)]])
                 for begin, size in zip(begins[~pair].tolist(), sizes[chosen][~pair].tolist()):
-                    found += [rows[p] for p in (all_pairs if opened else dealt)(*of, np.arange(begin, begin + size))]
+                    found += [rows[p] for p in (all_pairs if opened or size <= FEW else dealt)(*of, np.arange(begin, begin + size))]
             pairs = np.unique(np.sort(node[np.concatenate(found, axis=1)], axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -238,11 +238,12 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     links = linked(tried)
     roots = components(links)
 
-    rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # All pairs of a rare part are known by now.
+    rooted = members.where(F.col("members") > FEW).join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_marks = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rooted = rooted.join(open_marks.select("mark"), "mark", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = similar_rows(rooted.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}), True)
-    more = linked(pairs.join(tried, ["a", "b"], "left_anti"))
+    more = linked(saved(pairs.join(tried, ["a", "b"], "left_anti")))
     if not more.isEmpty():
         roots = components(links.union(more))
 

@@ -27,6 +27,8 @@ SECOND_PERSON = frozenset(
     "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted ustedes".split())
 #: Lengths of word beginnings that the lexicon may hold, besides whole words.
 STEMS = (4, 5, 6)
+#: Terms that a task counts before it hands them on.
+COUNTED = 50_000
 #: Words between an abusive word and the second person at most.
 NEAR = 4
 #: Columns that scoring adds and drops again.
@@ -37,15 +39,23 @@ SHARES = {0: 5 / 6, 1: 1 / 6}
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of ``(half, label, text)``, how many texts hold each word and word beginning (ending in ``-``)."""
+    """Of ``(half, label, text)``, how many texts hold each word and word beginning (ending in ``-``), in parts to add up."""
+
+    def rows(seen: Counter) -> pa.RecordBatch:
+        halves, labels, terms = zip(*seen) if seen else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(halves, pa.int32()), pa.array(labels, pa.int32()), pa.array(terms, pa.string()), pa.array(seen.values(), pa.int64())],
+                                          ["half", "label", "term", "texts"])
+
     seen = Counter()
     for batch in batches:
-        for half, label, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words = set(WORD.findall(text.lower()))
-            seen.update((half, label, t) for t in words | {f"{w[:n]}-" for n in STEMS for w in words if len(w) >= n})
-    halves, labels, terms = zip(*seen) if seen else ((), (), ())
-    yield pa.RecordBatch.from_arrays([pa.array(halves, pa.int32()), pa.array(labels, pa.int32()), pa.array(terms, pa.string()), pa.array(seen.values(), pa.int64())],
-                                     ["half", "label", "term", "texts"])
+        for half, label, text in zip(*batch.columns):
+            words = set(WORD.findall(text.as_py().lower()))
+            key = half.as_py(), label.as_py()
+            seen.update((*key, t) for t in words | {f"{w[:n]}-" for n in STEMS for w in words if len(w) >= n})
+            if len(seen) > COUNTED:
+                yield rows(seen)
+                seen.clear()
+    yield rows(seen)
 
 
 def learn_lexicons(texts: DataFrame) -> list[frozenset[str]]:

@@ -6,6 +6,9 @@ that a lost executor costs one stage at most. Column names that begin with ``pip
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +18,38 @@ from netledger.llm.ngram_join import near_duplicates
 from netledger.llm.packing import pack
 from netledger.storage import saved
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 #: A key of each row, as ids may repeat or be null.
 ROW = "pipeline_row"
 
+#: Rows that Python workers get at once: whole texts are long.
+ROWS = "1000"
+
+
+def short_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run
+
 
+@short_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that aren't surely toxic."""
     model = jobs.toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return model.score(docs, score="pipeline_score").where(F.col("pipeline_score") < jobs.CERTAIN).drop("pipeline_score")
 
 
+@short_batches
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of good quality."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= jobs.CERTAIN)
 
 
+@short_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, of each group that shares four fifths of its five-word shingles.
 
@@ -44,6 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.join(copies.select(ROW), ROW, "left_anti").drop(ROW)
 
 
+@short_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of which less than a twentieth stands in benchmark items, each row by itself."""
     rows = saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
@@ -51,6 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return rows.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
+@short_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 1,024 tokens."""
     return pack(docs, jobs.tokenizer_path())

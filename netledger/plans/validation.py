@@ -146,6 +146,33 @@ def validate_structure(docs: DataFrame) -> DataFrame:
     return _explode(docs, F.array_compact(structure_checks()))
 
 
+# The sections that operators submit: the model path that each one fills, and
+# its kind in the submission.
+SUBMITTED = [
+    ("usuarios", "$.usuarios", "ARRAY"),
+    ("instalaciones", "$.instalaciones", "ARRAY"),
+    ("inventario_cpe", "$.inventario_cpe", "ARRAY"),
+    ("servicio.usuarios_fuera_servicio", "$.servicio.incidentes", "ARRAY"),
+    ("indicadores_calidad", "$.indicadores", "OBJECT"),
+    ("pqrs", "$.pqrs", "ARRAY"),
+    ("facturacion", "$.facturacion", "OBJECT"),
+]
+
+
+def missing_sections(latest: DataFrame) -> DataFrame:
+    """``project_id, period, rule, path, found`` of each section that a submission lacks.
+
+    The model has defaults for such sections, so its own structure doesn't
+    show them.  ``found`` tells what stands there instead: nothing, a JSON
+    null (``VOID``) or a value of another kind.  A submission that isn't
+    JSON lacks them all.
+    """
+    sections = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(path).alias("path"), F.lit(kind).alias("kind"),
+                                  F.schema_of_variant(F.try_variant_get("doc", path, "variant")).alias("found")) for rule, path, kind in SUBMITTED))
+    rows = latest.select("project_id", "period", F.inline(sections))
+    return rows.where(~F.coalesce(F.startswith("found", "kind"), F.lit(False))).select("project_id", "period", "rule", "path", "found")
+
+
 def _item_checks_sql(path: str, fields: list, position: int) -> str:
     """Checks of one list item (an object with the required fields), as a SQL lambda."""
     is_obj = "startswith(schema_of_variant(__item), 'OBJECT')"
@@ -280,10 +307,6 @@ def mode_checks_sql(strict: str = "strict") -> str:
     return f"array({_when(f'NOT coalesce({strict}, false)', _violation('mode', 'modo_validacion', q(''), 0))})"
 
 
-def validate_mode(docs: DataFrame, projects: DataFrame) -> DataFrame:
-    return _explode(with_mode(docs, projects), F.array_compact(F.expr(mode_checks_sql())))
-
-
 def document_violations(model_type: T.DataType) -> Column:
     """Every violation of one document, all five stages, as one array."""
     parts = [structure_checks_sql(), mode_checks_sql(), required_checks_sql(),

@@ -8,13 +8,16 @@ lay the rows out in the regulator's 24 columns.  The run also grows the set
 of reported national IDs and the email and national-ID account indexes that
 the ticket and billing reports use.
 
-State is never read-modify-written in place: the ``WeeklyState`` ledger keeps
-every numbered row, partitioned by run, and all state is a view of it (see
-``netledger.streaming.weekly``).
+What a run reports is committed to a ledger, one commit per orders export
+(``netledger.sources.ledger``), and the next run starts from there: numbers
+go on without a gap, nobody is reported twice, and a rerun over the same
+export gives the same rows.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,11 @@ from netledger.functions.text import (blank, email_key, first_valid, id_key, ide
                                       person_name_parts, phone_digits, service_status)
 from netledger.operators.numbering import account_label, number_rows
 from netledger.operators.snapshots import keep_last, latest_by_name, newest_name
+from netledger.sources.ledger import WeeklyLedger
 from netledger.sources.pages import inventory_serials
-from netledger.sources.registry import (email_index, last_account_no, national_id_index,
-                                        parse_registry, registry_entries, seen_national_ids)
+from netledger.sources.registry import email_index, last_account_no, parse_registry, registry_entries, seen_national_ids
 from netledger.sources.sinks import output_root
-from netledger.storage import publish, saved
+from netledger.storage import publish
 from netledger.tables import read_table, table_key
 
 # Order kind, status and result of a successful installation, compared
@@ -156,15 +159,16 @@ def subscriber_fields(ctx: DataFrame) -> DataFrame:
     ``ctx`` is ``order_context`` output; account numbers that it holds are
     kept.  Phone and mobile fill each other when one is blank.
     """
-    phone_c = phone_digits(first_valid("c_phone", "k_phones"))
-    mobile_c = phone_digits(first_valid("c_mobile", "k_phones"))
+    listed = F.split(blank("k_phones"), r"\s+-\s+")[0]  # a contract may list two numbers
+    phone_c = phone_digits(F.coalesce(F.nullif(first_valid("c_phone"), F.lit("")), listed))
+    mobile_c = phone_digits(F.coalesce(F.nullif(first_valid("c_mobile"), F.lit("")), listed))
     phone = F.when(phone_c != "", phone_c).otherwise(mobile_c)
     mobile = F.when(mobile_c != "", mobile_c).otherwise(phone_c)
     return ctx.select(
         "ord", "order_id",
-        first_valid("client_id").alias("client_id"),
-        first_valid("contract_id").alias("contract_id"),
-        first_valid("national_id").alias("national_id"),
+        first_valid("client_key").alias("client_id"),
+        first_valid("contract_key").alias("contract_id"),
+        first_valid("national_key").alias("national_id"),
         first_valid("k_pppoe_user").alias("custom_id"),
         first_valid("client_name", "k_client_name", "c_name").alias("full_name"),
         first_valid("c_email", "k_email").alias("email"),
@@ -184,7 +188,7 @@ def subscriber_fields(ctx: DataFrame) -> DataFrame:
          .otherwise(F.lit(DEFAULT_STRATUM)).alias("stratum"),
         F.lit("").alias("end_date"),
         F.lit("").alias("suspension_cause"),
-        F.col("contract_key"),
+        "contract_key", "national_key",
         *[c for c in ("account_no", "account_id") if c in ctx.columns],
     )
 
@@ -193,7 +197,7 @@ def with_serials(records: DataFrame, serials: DataFrame) -> DataFrame:
     """Attach the device serial by contract (``PENDIENTE`` when unknown or blank)."""
     s = serials.select(F.col("contract_id").alias("contract_key"), F.col("serial").alias("__serial"))
     out = records.join(s, "contract_key", "left")
-    return out.withColumn("serial", F.coalesce(F.col("__serial"), F.lit(PENDING_SERIAL))).drop("__serial")
+    return out.withColumn("serial", F.coalesce(F.col("__serial"), F.lit(PENDING_SERIAL))).drop("__serial", "contract_key")
 
 
 def regulator_rows(records: DataFrame, location: dict | None = None) -> DataFrame:
@@ -242,33 +246,41 @@ def with_official_headers(rows: DataFrame) -> DataFrame:
 # Whole run over inputs and prior state
 # --------------------------------------------------------------------------
 
-class WeeklyInputs:
-    """The inputs of one weekly run and the state it continues from."""
+class WeeklyTables(NamedTuple):
+    """What a weekly run reads beside the orders."""
 
-    def __init__(self, install_orders, contract_snapshots, subscriber_snapshots, pages,
-                 seen: DataFrame, last_no: Column):
-        self.install_orders = install_orders
-        self.contract_snapshots = contract_snapshots
-        self.subscriber_snapshots = subscriber_snapshots
-        self.pages = pages
-        self.seen = seen
-        self.last_no = last_no
+    contract_snapshots: DataFrame
+    subscriber_snapshots: DataFrame
+    listing_pages: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, base_dir: str) -> "WeeklyInputs":
-        t = {n: read_table(spark, base_dir, n) for n in
-             ("install_orders", "contract_snapshots", "subscriber_snapshots", "registry_docs", "listing_pages")}
-        reg = t["registry_docs"]
-        return cls(t["install_orders"], t["contract_snapshots"], t["subscriber_snapshots"], t["listing_pages"],
-                   seen_national_ids(reg), last_account_no(reg).scalar())
+    def read(cls, spark: SparkSession, base_dir: str) -> WeeklyTables:
+        return cls(*(read_table(spark, base_dir, name) for name in cls._fields))
+
+
+def subscriber_rows(new_rows: DataFrame, tables: WeeklyTables) -> DataFrame:
+    """Subscriber records of new installations, with their devices' serials; account numbers are kept."""
+    ctx = order_context(new_rows, tables.contract_snapshots, tables.subscriber_snapshots)
+    return with_serials(subscriber_fields(ctx), inventory_serials(tables.listing_pages))
 
 
-def numbered_records(inp: WeeklyInputs) -> DataFrame:
-    """New installations, numbered, with subscriber fields and serials."""
-    new_rows = new_installations(inp.install_orders, inp.seen)
-    numbered = numbered_installations(new_rows, inp.last_no)
-    ctx = order_context(numbered, inp.contract_snapshots, inp.subscriber_snapshots)
-    return with_serials(subscriber_fields(ctx), inventory_serials(inp.pages))
+def report_export(ledger: WeeklyLedger, name: str, orders: DataFrame, tables: WeeklyTables) -> None:
+    """Number and commit the new installations among one export's ``orders``, unless its commit ``name`` exists."""
+    if name in ledger.commits():
+        return
+    numbered = numbered_installations(new_installations(orders, ledger.seen()), F.lit(ledger.last_no()))
+    ledger.commit(name, subscriber_rows(numbered, tables).withColumn("source_file", F.lit(name)))
+
+
+def weekly_run(spark: SparkSession, base_dir: str) -> tuple[WeeklyLedger, DataFrame]:
+    """The ledger after the newest orders export was reported, and the records of that export."""
+    orders = read_table(spark, base_dir, "install_orders")
+    ledger = WeeklyLedger(spark, output_root(spark, f"weekly_ledger/{table_key(base_dir)}"), read_table(spark, base_dir, "registry_docs"))
+    name = orders.agg(F.max("source_file")).first()[0]
+    if name is None:
+        return ledger, ledger.records().limit(0)
+    report_export(ledger, name, orders.where(F.col("source_file") == name), WeeklyTables.read(spark, base_dir))
+    return ledger, ledger.records(name)
 
 
 def new_index_entries(records: DataFrame) -> DataFrame:
@@ -325,37 +337,21 @@ def assign_account_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered_installations(rows, last_account_no(reg).scalar()).select("ord", "account_no", "account_id")
 
 
-def _state(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Folder of the state ``name`` that runs over ``base_dir`` leave; its newest version holds."""
-    return output_root(spark, f"weekly_state/{table_key(base_dir)}/{name}")
+def accumulate_seen_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reported national IDs after this week's run: earlier ones plus its new ones."""
+    ledger, _ = weekly_run(spark, base_dir)
+    return ledger.seen()
 
 
-def accumulate_seen_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reported national IDs after this run: earlier ones plus this week's new ones."""
-    o, reg = _t(spark, base_dir, "install_orders"), _t(spark, base_dir, "registry_docs")
-    seen = seen_national_ids(reg)
-    new = new_installations(o, seen).select(F.col("national_key").alias("national_id"))
-    return publish(seen.unionByName(new).distinct(), _state(spark, base_dir, "seen_ids"))
+def account_indexes(ledger: WeeklyLedger) -> DataFrame:
+    """Email and national-ID indexes: the saved ones, overlaid by what the ledger's runs numbered."""
+    return merged_indexes(email_index(ledger.registry_docs), known_national_ids(ledger.registry_docs), new_index_entries(ledger.records()))
 
 
 def upsert_account_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Email and national-ID indexes after merging this week's numbered rows.
-
-    Both indexes and the last account number are stored for the next run.
-    """
-    inp = WeeklyInputs.from_tables(spark, base_dir)
-    reg = _t(spark, base_dir, "registry_docs")
-    new_rows = new_installations(inp.install_orders, inp.seen)
-    numbered = numbered_installations(new_rows, inp.last_no)
-    ctx = order_context(numbered, inp.contract_snapshots, inp.subscriber_snapshots)
-    records = ctx.select("account_id", "account_no", F.col("national_key").alias("national_id"),
-                         first_valid("c_email", "k_email").alias("email"))
-    old_email = email_index(reg)
-    old_nid = known_national_ids(reg)
-    records = saved(records)
-    counter = records.agg(F.max("account_no").alias("last_no")).unionByName(last_account_no(reg))
-    publish(counter.agg(F.max("last_no").alias("last_no")), _state(spark, base_dir, "counter"))
-    return publish(merged_indexes(old_email, old_nid, new_index_entries(records)), _state(spark, base_dir, "indexes"))
+    """Email and national-ID indexes after this week's run."""
+    ledger, _ = weekly_run(spark, base_dir)
+    return account_indexes(ledger)
 
 
 def known_national_ids(reg: DataFrame) -> DataFrame:
@@ -379,7 +375,7 @@ def scan_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_serial_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract to device serial; replaces the stored map."""
     serials = inventory_serials(_t(spark, base_dir, "listing_pages")).select("contract_id", "serial")
-    return publish(serials, _state(spark, base_dir, "serials"))
+    return publish(serials, output_root(spark, f"device_serials/{table_key(base_dir)}"))
 
 
 def lookup_device_serial(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,23 +419,21 @@ def join_order_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subscriber_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """24-field subscriber records of this week's new installations."""
-    inp = WeeklyInputs.from_tables(spark, base_dir)
-    new_rows = new_installations(inp.install_orders, inp.seen)
-    ctx = order_context(new_rows, inp.contract_snapshots, inp.subscriber_snapshots)
-    rec = with_serials(subscriber_fields(ctx), inventory_serials(inp.pages))
+    o, reg = _t(spark, base_dir, "install_orders"), _t(spark, base_dir, "registry_docs")
+    rec = subscriber_rows(new_installations(o, seen_national_ids(reg)), WeeklyTables.read(spark, base_dir))
     return rec.withColumns({"municipality": F.lit(DEFAULT_LOCATION["municipality"]),
-                            "department": F.lit(DEFAULT_LOCATION["department"])}).drop("contract_key")
+                            "department": F.lit(DEFAULT_LOCATION["department"])}).drop("national_key")
 
 
 def regulator_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """This week's numbered records in the regulator's column order, under its headers."""
-    rows = regulator_rows(numbered_records(WeeklyInputs.from_tables(spark, base_dir)))
-    return with_official_headers(rows.orderBy("account_no"))
+    return with_official_headers(weekly_installation_report(spark, base_dir))
 
 
 def weekly_installation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The weekly report rows (English column names, account order)."""
-    return regulator_rows(numbered_records(WeeklyInputs.from_tables(spark, base_dir))).orderBy("account_no")
+    """The weekly report of the newest orders export (English column names, account order); it is committed to the ledger."""
+    _, records = weekly_run(spark, base_dir)
+    return regulator_rows(records).orderBy("account_no")
 
 
 def weekly_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,8 +36,13 @@ def publish(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def newest_version(spark: SparkSession, folder: str) -> str | None:
-    """The path of the newest complete version in ``folder``, or None."""
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all complete versions in ``folder``, which may be a pattern, the oldest first."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest complete version in ``folder``, or None."""
+    return max(complete_versions(spark, folder), default=None)

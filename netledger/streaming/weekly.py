@@ -1,21 +1,9 @@
 """Weekly installation reports run once per arriving orders export.
 
-Every orders export that lands in a folder is one micro-batch (one file per
-trigger, in arrival order).  For each, the weekly job runs against the state
-left by earlier batches and its numbered rows are written to the ledger, a
-Parquet table partitioned by ``batch_id``.  All state is a view of the
-ledger plus the saved registry documents:
-
-* seen national IDs -- registry IDs and every ledger row of earlier batches;
-* the last account number -- the greatest of the registry counter and the
-  ledger's account numbers of earlier batches;
-* the email and national-ID indexes -- registry entries overlaid by ledger
-  rows.
-
-Batch *n* reads only partitions below *n* and overwrites partition *n*, so
-a retried batch reproduces exactly the same numbers: restarts never
-renumber.  With one file per trigger, two exports never share a batch, so
-an order repeated in a later export is recognised as already reported.
+A micro-batch holds all order rows that have arrived, of one export or several, in any number of files.  Its exports are reported
+in the order of their names, each against the state that the commits before it left (``netledger.sources.ledger``).  A commit is
+named for its export and batch: a batch that runs again finds its commits and repeats none, and rows of an export that arrive late
+are reported with their own batch.  So restarts neither renumber nor lose anybody.
 """
 
 from __future__ import annotations
@@ -23,69 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.functions.text import email_key, id_key
-from netledger.plans import weekly as W
-from netledger.session import checkpoint_root
-from netledger.sources.registry import email_index, last_account_no, seen_national_ids
-from netledger.streaming.store import read_store, write_batch_partition
-
-LEDGER_SCHEMA = ("ord bigint, source_file string, order_id string, national_id string, email string, "
-                 "account_no bigint, account_id string, batch_id bigint")
-
-
-def prior_state(spark: SparkSession, registry_docs: DataFrame, ledger_path: str, batch_id: int):
-    """Seen IDs and last account number as of the start of ``batch_id``."""
-    ledger = read_store(spark, ledger_path, LEDGER_SCHEMA)
-    seen = seen_national_ids(registry_docs)
-    last = last_account_no(registry_docs)
-    if ledger is not None:
-        earlier = ledger.filter(F.col("batch_id") < batch_id)
-        seen = seen.unionByName(earlier.select("national_id")).distinct()
-        last = last.unionByName(earlier.agg(F.max("account_no").alias("last_no"))).agg(
-            F.coalesce(F.max("last_no"), F.lit(0)).cast("bigint").alias("last_no"))
-    return seen, last.scalar()
-
-
-def run_weekly_batch(spark: SparkSession, orders: DataFrame, batch_id: int, contracts: DataFrame,
-                     clients: DataFrame, pages: DataFrame, registry_docs: DataFrame, ledger_path: str) -> None:
-    """Number one export's new installations after the prior state and write its ledger partition."""
-    checkpoint_root(spark)
-    seen, last_no = prior_state(spark, registry_docs, ledger_path, batch_id)
-    inp = W.WeeklyInputs(orders, contracts, clients, pages, seen, last_no)
-    records = W.numbered_records(inp)
-    # The ledger keys people as the seen-ID check does, from the order's own
-    # national ID, so a later export recognises every reported person.
-    keys = orders.select("ord", "source_file", id_key("national_id").alias("order_national_id"))
-    rows = records.join(keys, "ord").select(
-        "ord", "source_file", "order_id", F.col("order_national_id").alias("national_id"),
-        email_key("email").alias("email"), "account_no", "account_id",
-        F.lit(batch_id).cast("bigint").alias("batch_id"))
-    # Materialise before writing: the rows depend on the ledger being written.
-    write_batch_partition(rows.checkpoint(eager=True), ledger_path)
-
-
-def ledger_indexes(spark: SparkSession, registry_docs: DataFrame, ledger_path: str) -> DataFrame:
-    """Current email and national-ID indexes: registry entries overlaid by the ledger."""
-    ledger = read_store(spark, ledger_path, LEDGER_SCHEMA)
-    old_e, old_n = email_index(registry_docs), W.known_national_ids(registry_docs)
-    if ledger is None:
-        return W.merged_indexes(old_e, old_n, spark.createDataFrame([], "kind string, key string, account_id string, account_no bigint"))
-    return W.merged_indexes(old_e, old_n, W.new_index_entries(ledger))
-
-
-def run_weekly_stream(spark: SparkSession, landing_dir: str, schema: str, contracts: DataFrame,
-                      clients: DataFrame, pages: DataFrame, registry_docs: DataFrame,
-                      ledger_path: str, checkpoint_path: str) -> DataFrame:
-    """Process every orders export landed under ``landing_dir``; return the ledger."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        run_weekly_batch(spark, batch, batch_id, contracts, clients, pages, registry_docs, ledger_path)
-
-    q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
-    ledger = read_store(spark, ledger_path, LEDGER_SCHEMA)
-    return ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+from netledger.plans.weekly import WeeklyTables, report_export
+from netledger.sources.ledger import WeeklyLedger
+from netledger.sources.sinks import output_root
+from netledger.streaming.store import stream_state, table_glob
+from netledger.tables import read_table, table_key
+
+
+def report_batch(ledger: WeeklyLedger, orders: DataFrame, batch_id: int, tables: WeeklyTables) -> None:
+    """Report the exports among ``orders`` one after another."""
+    names = orders.select("source_file").where("source_file IS NOT NULL").distinct().collect()  # one for each export
+    for name in sorted(row[0] for row in names):
+        report_export(ledger, f"{name} {batch_id:09d}", orders.where(F.col("source_file") == name), tables)
+
+
+def run_weekly_stream(spark: SparkSession, source: str, schema: str, tables: WeeklyTables, registry_docs: DataFrame, folder: str) -> WeeklyLedger:
+    """Report every orders export available at ``source`` (a path or glob); ledger and checkpoint lie in ``folder``."""
+    ledger = WeeklyLedger(spark, f"{folder}/ledger", registry_docs)
+    stream = spark.readStream.schema(schema).parquet(source).writeStream
+    query = (stream.foreachBatch(lambda orders, batch_id: report_batch(ledger, orders, batch_id, tables))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return ledger
+
+
+def weekly_report_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the ``install_orders`` table; everybody reported, with the account number and the export that brought them.
+
+    A later call goes on from where the last one stopped.
+    """
+    source = table_glob(base_dir, "install_orders")
+    folder = stream_state(spark, source, output_root(spark, f"weekly_stream/{table_key(base_dir)}"))
+    schema = read_table(spark, base_dir, "install_orders").schema
+    ledger = run_weekly_stream(spark, source, schema, WeeklyTables.read(spark, base_dir), read_table(spark, base_dir, "registry_docs"), folder)
+    records = ledger.records().withColumn("source_file", F.regexp_replace("source_file", r" \d+$", ""))
+    return records.select("source_file", "ord", "order_id", "national_id", "email", "full_name", "serial", "account_no", "account_id")

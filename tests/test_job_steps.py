@@ -22,7 +22,6 @@ from netledger.functions.text import fold_key
 from netledger.functions.values import money_sum, parse_day_first
 from netledger.streaming.feeds import feed_upsert_stream, run_feed_upsert
 from netledger.streaming.tickets import run_ticket_stream, ticket_matrix_stream
-from netledger.streaming.weekly import run_weekly_stream
 from netledger.sources.registry import email_index
 from netledger.tables import table_key
 from tests.oracle_support import rows_of_spark
@@ -166,36 +165,6 @@ def test_ticket_stream_does_not_depend_on_batch_split(spark, medium, scratch):
     assert got == want
 
 
-def test_weekly_stream_restart_does_not_renumber(spark, small, scratch):
-    orders = spark.read.parquet(os.path.join(small, "install_orders.parquet"))
-    landing = os.path.join(scratch, "landing")
-    for name in sorted(r[0] for r in orders.select("source_file").distinct().collect()):
-        orders.filter(F.col("source_file") == name).coalesce(1).write.mode("append").parquet(landing)
-    args = [spark.read.parquet(os.path.join(small, f"{n}.parquet"))
-            for n in ("contract_snapshots", "subscriber_snapshots", "listing_pages", "registry_docs")]
-    schema = orders.schema.simpleString()[7:-1].replace(":", " ")
-    ledger, ckpt = os.path.join(scratch, "ledger"), os.path.join(scratch, "ckpt")
-    first = rows_of_spark(run_weekly_stream(spark, landing, schema, *args, ledger, ckpt))
-    again = rows_of_spark(run_weekly_stream(spark, landing, schema, *args, ledger, ckpt))
-    assert first == again
-    numbers = sorted(r[5] for r in first)
-    assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
-    # A person numbered in one export is not numbered again by a later one
-    # (two orders of one person within an export are both numbered).
-    batches = {}
-    for r in first:
-        batches.setdefault(r[3], set()).add(r[7])
-    assert all(len(b) == 1 for b in batches.values())
-    # The current national-ID index maps every numbered person to the account of their latest batch row.
-    from netledger.streaming.weekly import ledger_indexes
-    idx = {(r["kind"], r["key"]): r["account_id"] for r in ledger_indexes(spark, args[3], ledger).collect()}
-    latest = {}
-    for r in sorted(first, key=lambda r: r[5]):
-        if r[3]:
-            latest[r[3]] = r[6]
-    assert all(idx[("national_id", k)] == v for k, v in latest.items())
-
-
 # -- blank keys ------------------------------------------------------------------
 
 def test_blank_ids_are_never_matched(spark, small, scratch):

@@ -31,9 +31,17 @@ COMPARED = 1 << 20
 #: Members of one part compared in one task; more are compared block by block.
 BLOCK = 2048
 
+#: Ids that are sent to all tasks, 8 bytes each; more are joined by a shuffle.
+SENT = 1 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def few(ids: DataFrame) -> DataFrame:
+    """Stored ids, to be broadcast if they are as few as ``SENT``."""
+    return F.broadcast(ids) if ids.count() <= SENT else ids
+
+
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Set sizes at which bands begin, and how many tokens two similar sets of a band and the next may differ in.
 
@@ -213,14 +221,19 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
                                  "id long, n long, d1 long, d2 long, bits binary, marks array<long>"))
     key = ["n", "d1", "d2"]
     classes = saved(sets.where("n > 0 AND id IS NOT NULL").groupBy(key).agg(F.min("id").alias("class")))
-    rows = sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "n", "bits", "marks")
-    # Spilled to disk where a part is common, and not gathered.
-    shared = rows.select(F.explode("marks").alias("mark"), "id").withColumn("members", F.count("*").over(Window.partitionBy("mark")))
-    shared = saved(shared.where("members > 1"))
-    known = saved(rows.select("id", "n", "bits").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    texts = saved(docs.join(known.select("id"), "id", "left_semi").dropDuplicates(["id"]))
+    rows = sets.join(few(classes.select(F.col("class").alias("id"))), "id", "left_semi").select("id", "n", "bits", "marks")
+    # Spilled to disk where a part is common, and not gathered. Parts of the same documents count as one.
+    whole = Window.partitionBy("mark")
+    shared = rows.select(F.explode("marks").alias("mark"), "id").withColumns(
+        {"members": F.count("*").over(whole), "who": F.bit_xor(F.xxhash64("id")).over(whole)}).where("members > 1")
+    shared = saved(shared.select(F.xxhash64("who", "members").alias("mark"), "id", "members").distinct())
+    ids = saved(shared.select("id").distinct())
+    known = saved(rows.select("id", "n", "bits").join(few(ids), "id", "left_semi").dropDuplicates(["id"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
+        """The similar ones among stored pairs, by their texts."""
+        ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        texts = saved(docs.join(few(ids), "id", "left_semi").dropDuplicates(["id"]))
         x = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         y = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         pairs = pairs.join(x, "a").join(y, "b").select("a", "b", "text_a", "text_b")
@@ -243,9 +256,9 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     open_marks = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rooted = rooted.join(open_marks.select("mark"), "mark", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = similar_rows(rooted.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}), True)
-    more = linked(saved(pairs.join(tried, ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"))
+    if not pairs.isEmpty():
+        roots = components(links.union(linked(pairs)))
 
     classes = (classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
                .select(*key, F.coalesce("root", "class").alias("root")))

@@ -83,6 +83,11 @@ def _numbered_sql(path: str) -> str:
     return f"transform({_list_sql(path)}, (v, i) -> named_struct('i', i, 'v', v))"
 
 
+def _objects_sql(path: str) -> str:
+    """The numbered items of the list at ``path`` that are objects; others say nothing about a device, outage or complaint."""
+    return f"filter({_numbered_sql(path)}, e -> startswith(schema_of_variant(e.v), 'OBJECT'))"
+
+
 def _struct_sql(fields: dict) -> str:
     return "named_struct(" + ", ".join(f"{q(k)}, {v}" for k, v in fields.items()) + ")"
 
@@ -138,7 +143,7 @@ def _inventory_items_sql() -> str:
         "serial": _first_present_sql(v, "$.serial", "$.numero_serie"), "marca": _blank_sql(_get(v, "$.marca")),
         "modelo": _blank_sql(_get(v, "$.modelo")), "estado": _blank_sql(_get(v, "$.estado")),
         "fecha_asignacion": _first_present_sql(v, "$.fecha_asignacion", "$.fecha_instalacion")})
-    return f"transform({_numbered_sql('$.inventario_cpe')}, e -> {item})"
+    return f"transform({_objects_sql('$.inventario_cpe')}, e -> {item})"
 
 
 def _outage_items_sql() -> str:
@@ -147,7 +152,7 @@ def _outage_items_sql() -> str:
         "usuario_id": f"coalesce({_get(v, '$.id_usuario')}, {_get(v, '$.usuario_id')}, '')",
         "fecha_inicio": _blank_sql(_get(v, "$.fecha_inicio")), "fecha_fin": _blank_sql(_get(v, "$.fecha_fin")),
         "duracion_horas": _get(v, "$.duracion_horas", "double"), "causa": _blank_sql(_get(v, "$.causa"))})
-    return f"transform({_numbered_sql('$.servicio.incidentes')}, e -> {item})"
+    return f"transform({_objects_sql('$.servicio.incidentes')}, e -> {item})"
 
 
 def _complaint_items_sql() -> str:
@@ -155,8 +160,7 @@ def _complaint_items_sql() -> str:
     item = _struct_sql({
         "usuario_id": f"coalesce({_get(v, '$.id_usuario')}, {_get(v, '$.usuario_id')})",
         "tipo": _get(v, "$.tipo"), "fecha_radicado": _get(v, "$.fecha_radicado"), "estado": _get(v, "$.estado")})
-    objects = f"filter({_numbered_sql('$.pqrs')}, e -> startswith(schema_of_variant(e.v), 'OBJECT'))"
-    return f"transform({objects}, e -> {item})"
+    return f"transform({_objects_sql('$.pqrs')}, e -> {item})"
 
 
 # --------------------------------------------------------------------------

@@ -1,22 +1,16 @@
-"""Idempotent merges of micro-batches into stored Parquet tables.
-
-Without a transactional table format, a stored table is upserted by
-rewriting only the partitions a batch touches: the touched partitions are
-read, merged with the batch by a keep-last rule, cut from their lineage with
-a reliable ``checkpoint()`` (the data lands in ``spark.checkpoint.dir``,
-shared storage), and written back with dynamic partition overwrite.  The
-keep-last rule is commutative and idempotent, so replaying a batch after a
-failure leaves the table unchanged.
+"""Tables that streams keep, one partition per micro-batch.
+
+A batch writes only its own partition, which its replay replaces, and never
+one that it or another has read.  Whatever a stream keeps is a view of all
+partitions, so an interrupted batch loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from netledger.operators.snapshots import keep_last
-from netledger.session import checkpoint_root
 from netledger.storage import new_version
 
 
@@ -27,29 +21,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, keys: list, order: Column,
-                     partition_col: str) -> None:
-    """Upsert ``batch`` into the table at ``path`` (keep-last per key by ``order``)."""
-    checkpoint_root(spark)
-    existing = read_store(spark, path)
-    merged = batch
-    if existing is not None:
-        touched = batch.select(partition_col).distinct()
-        old = existing.join(touched, partition_col, "left_semi").select(*batch.columns)
-        merged = old.unionByName(batch)
-    merged = keep_last(merged, keys, order).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(path))
+def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored rows of all batches; none before the first one."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:

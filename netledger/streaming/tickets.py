@@ -34,10 +34,7 @@ def run_ticket_stream(spark: SparkSession, source: str, index: DataFrame,
     q = (stream.writeStream.foreachBatch(lambda df, batch_id: store_ticket_batch(df, batch_id, store_path))
                .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     q.awaitTermination()
-    stored = read_store(spark, store_path, STORE_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], STORE_SCHEMA)
-    return matrix_from_store(stored, index.checkpoint(eager=True))
+    return matrix_from_store(read_store(spark, store_path, STORE_SCHEMA), index.checkpoint(eager=True))
 
 
 TICKET_SCHEMA = ", ".join(f"{c} string" for c in [

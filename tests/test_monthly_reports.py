@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from netledger.plans import exports, monthly_report
+from netledger.plans import exports, monthly, monthly_report
 
 FEED = {"usuarios": [{"estado": "ACTIVO"}, {"estado": "RETIRADO"}], "indicadores": {"disponibilidad": 99.5, "velocidad_bajada": 20.0},
         "instalaciones": [{"id_usuario": "{{mes}}", "fecha_instalacion": "2026-02-03", "cpe": {"serial": "S1"}}],
@@ -91,3 +91,14 @@ def test_new_export_files_add_to_the_invoice_table(spark, tmp_path):
     assert put("a.csv", 1, ["1", "2"]) == ["1", "2"]
     assert put("b.csv", 2, ["3"]) == ["1", "2", "3"]
     assert exports.invoice_export_ingest(spark, str(tmp_path)).count() == 3
+
+
+def test_model_skips_items_that_are_no_objects(spark, tmp_path):
+    body = {"inventario_cpe": ["mal", {"serial": "S1"}, None], "servicio": {"incidentes": [3, {"usuario_id": "U1"}]}, "pqrs": ["mal"]}
+    feeds = spark.createDataFrame([(1, "p1", "2026-02", json.dumps(body))], "feed_id long, project_id string, period string, body string")
+    projects = spark.createDataFrame([("p1", "c", "op", "m", "d", "2026-01-15", "estricto")], "project_id string, contract_no string, operator string, "
+                                     "municipality string, department string, contract_start string, validation_mode string")
+    model = monthly.monthly_models(monthly.latest_feeds(feeds.withColumn("received_at", moment("2026-03-01"))), projects).first().model
+    assert [d.serial for d in model.inventario_cpe.detalle] == ["S1"]
+    assert [o.usuario_id for o in model.servicio.usuarios_fuera_servicio] == ["U1"]
+    assert (model.pqrs.total, model.pqrs.detalle) == (1, [])

@@ -89,10 +89,3 @@ def last_account_no(docs: DataFrame) -> DataFrame:
     """One row ``last_no``: the greatest saved counter, 0 when none."""
     p = parse_registry(docs)
     return p.agg(F.coalesce(F.max("state.ultimo_id_cuenta"), F.lit(0)).cast("bigint").alias("last_no"))
-
-
-def saved_serials(docs: DataFrame) -> DataFrame:
-    """Contract to serial pairs of the saved state; the newest document wins."""
-    entries = _map_entries(parse_registry(docs), "seriales_cpe")
-    return keep_last(entries, ["key"], F.struct("saved_at", "registry_id")).select(
-        F.col("key").alias("contract_id"), F.col("value").alias("serial"))

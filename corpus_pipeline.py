@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from netledger.llm import jobs
 from netledger.llm.decontaminate import contamination
-from netledger.llm.ngram_join import near_duplicates
+from netledger.llm.ngram_join import few, near_duplicates
 from netledger.llm.packing import pack
 from netledger.storage import saved
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-#: A key of each row, as ids may repeat or be null.
+#: A key of each row, as ids may repeat or be null, or of each text.
 ROW = "pipeline_row"
 
 #: Rows that Python workers get at once: whole texts are long.
@@ -65,10 +65,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @short_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents of which less than a twentieth stands in benchmark items, each row by itself."""
-    rows = saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
-    found = contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    """Keep documents of which less than a twentieth stands in benchmark items.
+
+    That depends on the text alone, so texts are told apart by a digest, and rows need no key.
+    """
+    digest = F.unhex(F.md5("text"))
+    found = contamination(docs.select(digest.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = few(saved(found.where("contaminated").select(F.col("doc_id").alias(ROW)).distinct()))
+    return docs.join(found, digest == found[ROW], "left_anti")
 
 
 @short_batches

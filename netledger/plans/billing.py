@@ -31,6 +31,7 @@ from netledger.functions.values import (billing_period, money_sum, nearest_to_da
                                         status_key, whole_number)
 from netledger.operators.snapshots import keep_last, latest_by_mtime, latest_by_name
 from netledger.sources.registry import email_index, national_id_index
+from netledger.storage import saved
 from netledger.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 4, 30)
@@ -177,6 +178,16 @@ def newest_exports(contract_snapshots: DataFrame, subscriber_snapshots: DataFram
     return latest_by_name(contract_snapshots), latest_by_name(subscriber_snapshots)
 
 
+#: What the report takes from each billable invoice.
+REPORT_FIELDS = ["client_id", "contract_id", "client_name", "ord", "ref_date", "issued", "due1", "due2", "period",
+                 "amount_value", "balance_value", "is_paid"]
+
+
+def refuse_empty(rows: DataFrame) -> None:
+    if rows.isEmpty():
+        raise ValueError("no billable invoice rows remain; refusing to publish an empty report")
+
+
 def require_billable(invoice_rows: DataFrame) -> None:
     """Fail when no billable invoice row would remain.
 
@@ -187,8 +198,7 @@ def require_billable(invoice_rows: DataFrame) -> None:
     rows themselves.
     """
     billed = billed_export(invoice_rows)
-    if billed.filter((status_key("status") != "ANULADO") & (blank("client_id") != "")).isEmpty():
-        raise ValueError("no billable invoice rows remain; refusing to publish an empty report")
+    refuse_empty(billed.filter((status_key("status") != "ANULADO") & (blank("client_id") != "")))
 
 
 # --------------------------------------------------------------------------
@@ -220,14 +230,18 @@ def client_totals(rows: DataFrame) -> DataFrame:
 LIST_COLUMNS = {"contracts": "contract_id", "contract_states": "contract_state", "plans": "plan"}
 
 
-def client_distinct_lists(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
+def client_contracts(invoices: DataFrame) -> DataFrame:
+    """Each client's contracts with the place ``o`` of their first invoice, reduced before any shuffle."""
+    return invoices.groupBy("client_id", "contract_id").agg(F.min(invoice_order()).alias("o"))
+
+
+def client_distinct_lists(pairs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Distinct non-blank contracts, states and plans per client, by first appearance.
 
-    Plan and state follow from the contract, so invoices are first reduced to
-    ``(client, contract) -> first position``; contracts join that, and only
-    distinct values are gathered per client and ordered.
+    Plan and state follow from the contract, so contracts join the clients'
+    contracts (``pairs``), not invoices, and only distinct values are gathered
+    per client and ordered.
     """
-    pairs = invoices.groupBy("client_id", "contract_id").agg(F.min(invoice_order()).alias("o"))
     kv = F.explode(F.array(*[F.struct(F.lit(k).alias("list"), F.col(v).alias("value"))
                              for k, v in LIST_COLUMNS.items()]))
     vals = pairs.join(contracts, "contract_id", "left").select("client_id", "o", kv.alias("kv")) \
@@ -246,25 +260,22 @@ def with_lists(clients: DataFrame, lists: DataFrame) -> DataFrame:
     return out.fillna("", subset=list(LIST_COLUMNS))
 
 
-def resolve_accounts(rows: DataFrame, client_keys: DataFrame, contract_mail: DataFrame,
+def resolve_accounts(pairs: DataFrame, client_keys: DataFrame, contract_mail: DataFrame,
                      email_idx: DataFrame, nid_idx: DataFrame) -> DataFrame:
     """Account of each billed client: first indexed email, else national ID, else SIN_ID.
 
     Email candidates are the client's own email, then the emails of the
-    contracts of its invoices in invoice order.  Each (client, email) pair is
-    reduced to its best rank before the index join, so the join sees one row
-    per distinct candidate.
+    contracts of its invoices in invoice order (``pairs``).  Each (client,
+    email) pair is reduced to its best rank before the index join, so the join
+    sees one row per distinct candidate.
     """
-    # One row per (client, contract) with its earliest invoice, reduced map-side
-    # before any shuffle: the email join then sees distinct pairs, not invoices.
-    pairs = rows.groupBy("client_id", "contract_id").agg(F.min(invoice_order()).alias("io"))
     clients = pairs.select("client_id").distinct().join(client_keys, "client_id", "left")
-    order_type = pairs.schema["io"].dataType
+    order_type = pairs.schema["o"].dataType
     own = clients.select("client_id", email_key("client_email_raw").alias("email"),
-                         F.struct(F.lit(0).alias("p"), F.lit(None).cast(order_type).alias("io")).alias("rank"))
+                         F.struct(F.lit(0).alias("p"), F.lit(None).cast(order_type).alias("o")).alias("rank"))
     via_contract = pairs.join(contract_mail, "contract_id", "inner").select(
         "client_id", F.col("contract_email").alias("email"),
-        F.struct(F.lit(1).alias("p"), F.col("io")).alias("rank"))
+        F.struct(F.lit(1).alias("p"), F.col("o")).alias("rank"))
     cands = own.unionByName(via_contract).filter(F.col("email") != "")
     best_rank = cands.groupBy("client_id", "email").agg(F.min("rank").alias("rank"))
     hits = best_rank.join(email_idx.withColumnRenamed("key", "email"), "email", "inner")
@@ -311,15 +322,20 @@ REPORT_HEADERS = [
 
 def billing_report_frame(invoice_rows, contract_snapshots, subscriber_snapshots, registry_docs,
                          as_of=DEFAULT_AS_OF, fail_when_empty: bool = False) -> DataFrame:
-    """The per-client billing report, 21 columns, sorted by next cutoff, account, client."""
-    if fail_when_empty:
-        require_billable(invoice_rows)
+    """The per-client billing report, 21 columns, sorted by next cutoff, account, client.
+
+    Invoices are parsed and deduplicated once and stored, then reduced once to
+    each client's contracts, which lists and accounts both follow from.
+    """
     contracts, subscribers = newest_exports(contract_snapshots, subscriber_snapshots)
-    rows = billable_invoices(invoice_rows)
+    rows = saved(billable_invoices(invoice_rows).select(REPORT_FIELDS))
+    if fail_when_empty:
+        refuse_empty(rows)
+    pairs = saved(client_contracts(rows))
     clients = client_attributes(subscribers)
     totals = client_totals(rows)
-    lists = client_distinct_lists(rows, contract_attributes(contracts))
-    accounts = resolve_accounts(rows, clients, contract_emails(contracts),
+    lists = client_distinct_lists(pairs, contract_attributes(contracts))
+    accounts = resolve_accounts(pairs, clients, contract_emails(contracts),
                                 email_index(registry_docs), national_id_index(registry_docs))
     wide = (totals.join(clients, "client_id", "left")
                   .join(lists, "client_id", "left")
@@ -494,7 +510,7 @@ def client_debt(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_distinct_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
     inv, contracts = _tables(spark, base_dir, "invoice_rows", "contract_snapshots")
     rows = billable_invoices(inv)
-    lists = client_distinct_lists(rows, contract_attributes(latest_by_name(contracts)))
+    lists = client_distinct_lists(client_contracts(rows), contract_attributes(latest_by_name(contracts)))
     return with_lists(rows.select("client_id").distinct(), lists).select("client_id", *LIST_COLUMNS)
 
 
@@ -502,7 +518,7 @@ def resolve_account(spark: SparkSession, base_dir: str) -> DataFrame:
     inv, contracts, subs, reg = _tables(spark, base_dir, "invoice_rows", "contract_snapshots",
                                         "subscriber_snapshots", "registry_docs")
     contracts, subs = newest_exports(contracts, subs)
-    return resolve_accounts(billable_invoices(inv), client_attributes(subs), contract_emails(contracts),
+    return resolve_accounts(client_contracts(billable_invoices(inv)), client_attributes(subs), contract_emails(contracts),
                             email_index(reg), national_id_index(reg))
 
 

@@ -29,8 +29,12 @@ CONTRACT_MONTHS = 24
 TOTAL = "pqr"
 CATEGORIES = ["disponibilidad", "velocidad", "falla_cpe", "traslado"]
 CELLS = [TOTAL] + CATEGORIES
+REPORT_ORDER = ["is_extra", "account_id"]
 DEFAULT_CATEGORY = "disponibilidad"
 
+# Positions in the export whose tickets are joined at once.
+RANGE = 1 << 16
+
 # Free ticket labels (stripped, lower-cased; accents matter) and their category.
 CATEGORY_LABELS = {
     "sin servicio": "disponibilidad",
@@ -98,14 +102,19 @@ def ticket_lists(enriched: DataFrame) -> DataFrame:
     """Ticket numbers per (account, month, category), plus the ``pqr`` total list.
 
     Each kept ticket appears under its category and under ``pqr``; numbers are
-    joined with ``", "`` in export order, duplicates kept.
+    joined with ``", "`` in export order, duplicates kept.  They are first
+    joined within ranges of ``RANGE`` positions, so that no task sorts all
+    tickets of an account that has a large share of them.
     """
+    def joined(rows, keys, order):
+        items = F.array_sort(F.collect_list(F.struct(order, "tickets")))
+        return rows.groupBy(*keys).agg(F.array_join(F.transform(items, lambda x: x["tickets"]), ", ").alias("tickets"))
+
     kept = enriched.filter("kept")
-    exploded = kept.select("account_id", "month", "ord", "ticket_no",
+    exploded = kept.select("account_id", "month", "ord", F.col("ticket_no").alias("tickets"), F.floor(F.col("ord") / RANGE).alias("range"),
                            F.explode(F.array(F.lit(TOTAL), F.col("category"))).alias("category"))
-    items = F.array_sort(F.collect_list(F.struct("ord", "ticket_no")))
-    return exploded.groupBy("account_id", "month", "category").agg(
-        F.array_join(F.transform(items, lambda x: x["ticket_no"]), ", ").alias("tickets"))
+    cell = ["account_id", "month", "category"]
+    return joined(joined(exploded, [*cell, "range"], "ord"), cell, "range")
 
 
 def ticket_arrays(lists: DataFrame, months: int = CONTRACT_MONTHS, empty: str | None = None) -> DataFrame:
@@ -128,29 +137,33 @@ def ticket_arrays(lists: DataFrame, months: int = CONTRACT_MONTHS, empty: str |
     return per_account.select("account_id", *[cells(c) for c in CELLS])
 
 
-def account_universe(idx: DataFrame, lists: DataFrame) -> DataFrame:
-    """Accounts the matrix shows: index accounts sorted, then any other listed accounts, sorted."""
+def shown_accounts(idx: DataFrame, lists: DataFrame) -> DataFrame:
+    """Accounts the matrix shows: those of the index and, with ``is_extra``, any other listed ones."""
     known = idx.select("account_id").filter(F.col("account_id") != "").distinct()
     extra = lists.select("account_id").distinct().join(known, "account_id", "left_anti")
-    accounts = known.withColumn("is_extra", F.lit(False)).unionByName(extra.withColumn("is_extra", F.lit(True)))
-    return positions(accounts, ["is_extra", "account_id"]).select("account_id", "position")
+    return known.withColumn("is_extra", F.lit(False)).unionByName(extra.withColumn("is_extra", F.lit(True)))
+
+
+def account_universe(idx: DataFrame, lists: DataFrame) -> DataFrame:
+    """The shown accounts with their place in the report: index accounts sorted, then the others, sorted."""
+    return positions(shown_accounts(idx, lists), REPORT_ORDER).select("account_id", "position")
 
 
-def account_spine(universe: DataFrame, arrays: DataFrame, months: int = CONTRACT_MONTHS) -> DataFrame:
-    """Every account of the universe with its 24x5 cells; blank cells where it has no tickets."""
+def account_spine(accounts: DataFrame, arrays: DataFrame, months: int = CONTRACT_MONTHS) -> DataFrame:
+    """Every row of ``accounts`` with its 24x5 cells; blank cells where it has no tickets."""
     blank_cells = F.array_repeat(F.lit(""), months)
-    out = universe.join(arrays, "account_id", "left")
-    return out.select("account_id", "position",
+    out = accounts.join(arrays, "account_id", "left")
+    return out.select(*accounts.columns,
                       *[F.transform(F.coalesce(F.col(c), blank_cells), lambda v: F.coalesce(v, F.lit(""))).alias(c)
                         for c in CELLS])
 
 
 def matrix_report(tickets: DataFrame, registry_docs: DataFrame, start: dt.date = CONTRACT_START,
                   months: int = CONTRACT_MONTHS) -> DataFrame:
-    """The ticket matrix for every known account, in report order (``position``)."""
+    """The ticket matrix for every shown account; ``REPORT_ORDER`` sorts it."""
     idx = email_index(registry_docs)
     lists = ticket_lists(enriched_tickets(tickets, idx, start, months))
-    return account_spine(account_universe(idx, lists), ticket_arrays(lists, months), months)
+    return account_spine(shown_accounts(idx, lists), ticket_arrays(lists, months), months)
 
 
 def wide_layout(matrix: DataFrame, months: int = CONTRACT_MONTHS, start: dt.date = CONTRACT_START) -> DataFrame:
@@ -160,7 +173,7 @@ def wide_layout(matrix: DataFrame, months: int = CONTRACT_MONTHS, start: dt.date
         d = dt.date(start.year + (start.month - 1 + k - 1) // 12, (start.month - 1 + k - 1) % 12 + 1, 1)
         label = f"MES {k} {d.strftime('%b').upper()} {d.year}"
         cols += [F.col(c)[k - 1].alias(f"{label} {c}") for c in CELLS]
-    return matrix.orderBy("position").select(*cols)
+    return matrix.orderBy(*REPORT_ORDER).select(*cols)
 
 
 # --------------------------------------------------------------------------
@@ -237,8 +250,8 @@ def ticket_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = e.agg(F.count(F.lit(1)).alias("tickets"), F.count_if("kept").alias("kept"),
                    F.count_if("no_account").alias("no_account"), F.count_if("out_of_range").alias("out_of_range"))
     with_tickets = e.filter("kept").select("account_id").distinct().withColumn("has", F.lit(True))
-    uni = account_universe(idx, ticket_lists(e)).join(with_tickets, "account_id", "left")
-    acc = uni.agg(F.count_if(F.col("has").isNotNull()).alias("accounts_with_tickets"),
+    accounts = shown_accounts(idx, with_tickets).join(with_tickets, "account_id", "left")
+    acc = accounts.agg(F.count_if(F.col("has").isNotNull()).alias("accounts_with_tickets"),
                   F.count_if(F.col("has").isNull()).alias("accounts_without_tickets"))
     return _one_row_pair(counts, acc)
 

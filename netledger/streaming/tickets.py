@@ -23,7 +23,7 @@ def store_ticket_batch(batch: DataFrame, batch_id: int, store_path: str) -> None
 
 def matrix_from_store(stored: DataFrame, index: DataFrame) -> DataFrame:
     lists = T.ticket_lists(T.with_accounts(stored, index))
-    return T.account_spine(T.account_universe(index, lists), T.ticket_arrays(lists)).select("account_id", *T.CELLS)
+    return T.account_spine(T.shown_accounts(index, lists), T.ticket_arrays(lists)).select("account_id", *T.CELLS)
 
 
 def run_ticket_stream(spark: SparkSession, source: str, index: DataFrame,

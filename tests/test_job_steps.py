@@ -316,3 +316,13 @@ def test_placeholder_search_has_no_row_limit(spark, medium):
         assert V.string_leaves(spark, docs, ["id"]).count() == 80
     finally:
         spark.conf.set("spark.sql.cteRecursionRowLimit", limit)
+
+
+def test_tickets_are_joined_in_export_order_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(tickets, "RANGE", 3)
+    rows = [("A 1", 1, "velocidad", n, f"T{n % 7}" if n % 5 else "", True) for n in range(20)]
+    rows += [("A 1", 1, "traslado", 20, "T20", True), ("A 2", 2, "traslado", 21, "T21", False)]
+    kept = spark.createDataFrame(rows[::-1], "account_id string, month int, category string, ord long, ticket_no string, kept boolean")
+    got = {(r.account_id, r.month, r.category): r.tickets for r in tickets.ticket_lists(kept).collect()}
+    assert got == {("A 1", 1, "velocidad"): ", ".join(r[4] for r in rows[:20]), ("A 1", 1, "traslado"): "T20",
+                   ("A 1", 1, "pqr"): ", ".join(r[4] for r in rows[:21])}

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_contaminated, drop_near_duplicates
 from netledger.llm.decontaminate import contamination, phrase_matches
 from netledger.operators.components import components
 from netledger.llm.ngram_join import near_duplicates
@@ -105,3 +105,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([rows[2], rows[4], rows[6], rows[8], rows[9]], key=str)
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([("b", item), (None, "clean")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, item), (1, "clean text"), (None, item), (None, f"{item} more"), (None, None), (2, ""), (2, "")]
+    got = drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[1], *rows[4:]], key=str)

@@ -593,6 +593,23 @@ def unbilled_contract_months(spark: SparkSession, base_dir: str, first: str = "2
     return due.join(billed, ["contract_id", "period"], "left_anti").select("contract_id", "period", "client_id", "frequency")
 
 
+def receivables_ageing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What each client owes on ``as_of``, by how many days it is overdue; credits count against their own column.
+
+    An invoice is due on its second due date, or else its first; without
+    either its balance is ``undated``.
+    """
+    (inv,) = _tables(spark, base_dir, "invoice_rows")
+    due = F.coalesce("due2", "due1").cast("date")
+    rows = billable_invoices(inv).select("client_id", "balance_value", due.alias("due"), F.datediff(_as_date(as_of), due).alias("age"))
+    age, owed = F.col("age"), F.col("balance_value")
+    columns = {"not_due": age <= 0, "days_1_30": age.between(1, 30), "days_31_60": age.between(31, 60),
+               "days_61_90": age.between(61, 90), "days_over_90": age > 90, "undated": age.isNull()}
+    return rows.filter(owed != 0).groupBy("client_id").agg(
+        money_sum("balance_value").alias("total"), *[money_sum(F.when(c, owed)).alias(name) for name, c in columns.items()],
+        F.min(F.when((owed > 0) & (age > 0), F.col("due"))).alias("oldest_due"))
+
+
 def fold_match_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     (subs,) = _tables(spark, base_dir, "subscriber_snapshots")
     return subs.select("ord", fold_key("name").alias("key"))

@@ -98,3 +98,25 @@ def test_service_levels_count_each_ticket_once(spark, small, scratch):
         {**ticket, "ord": 4, "due_at": "?", "finished_at": "02/04/2026 08:00:00"}, {"ord": 5, "category": "Lentitud", "finished_at": "02/04/2026"}])
     got = {tuple(r) for r in tickets.ticket_service_levels(spark, scratch).collect()}
     assert got == {("2026-04", "velocidad", 4, 3, 1, 1, 1, 24.0), ("", "velocidad", 1, 1, 0, 0, 0, None)}
+
+
+def test_history_starts_a_version_when_data_changes_or_a_client_returns(spark, small, scratch):
+    # Made-up clients over exports a to d.
+    def row(export, ord, **v):
+        return {"source_file": export, "ord": ord, "client_id": "1", "name": "Ana", "phone": "300 111 2233", "email": "a@x.co", **v}
+    _table(spark, small, scratch, "subscriber_snapshots", [
+        row("a", 1), row("b", 2, name="lost to the next row"), row("b", 3, client_id="1.0", phone="573001112233", email=" A@X.co"), row("c", 4, name="Eva", address="y"),
+        row("d", 5, name="Eva", address="y"), row("a", 6, client_id="2"), row("c", 7, client_id="2", name=" Ana "), row("a", 8, client_id=" "), row("a", 9, client_id=None)])
+    got = {(r.client_id, r.version, r.first_export, r.last_export, r.current, r.name, r.changed) for r in subscribers.subscriber_history(spark, scratch).collect()}
+    assert got == {("1", 1, "a", "b", False, "Ana", ""), ("1", 2, "c", "d", True, "Eva", "address, name"),
+                   ("2", 1, "a", "a", False, "Ana", ""), ("2", 2, "c", "c", False, "Ana", "")}
+
+
+def test_old_debt_stays_in_its_own_column(spark, small, scratch):
+    invoice = {"source_file": "f", "file_modified_at": dt.datetime(2026, 4, 30), "client_id": "1", "status": "Pagado"}
+    rows = [("30/04/2026", None, "5"), ("29/04/2026", None, "7"), ("31/03/2026", "?", "11"), ("01/01/2026", "30/03/2026 10:00", "13"), ("01/03/2026", None, "17"),
+            ("29/01/2026", None, "-19"), ("30/01/2026", None, "23"), ("x", None, "29"), ("01/01/2020", None, "0")]
+    _table(spark, small, scratch, "invoice_rows", [{**invoice, "ord": i, "due_first": a, "due_second": b, "balance": v} for i, (a, b, v) in enumerate(rows)]
+           + [{**invoice, "ord": 90, "client_id": "2", "balance": "0"}, {**invoice, "ord": 91, "client_id": None, "balance": "3"}, {**invoice, "ord": 92, "client_id": "3", "balance": "3", "status": "Anulado"}])
+    got = [tuple(r) for r in billing.receivables_ageing(spark, scratch).collect()]
+    assert got == [("1", 86.0, 5.0, 18.0, 30.0, 23.0, -19.0, 29.0, dt.date(2026, 1, 30))]

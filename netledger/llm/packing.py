@@ -1,7 +1,8 @@
 """Training sequences packed from tokenised documents, in several context sizes.
 
 Each task packs the documents of its own partition, so nothing is shuffled. Whole windows are cut off long documents; what is
-left goes to the tier of its length. Longer tiers open windows, whose gaps shorter tiers fill; the last piece is cut to fit.
+left goes to the tier of its length. From the longest tier down, each piece opens a window of its tier's own size, and shorter
+tiers fill the gap; the last piece is cut to fit. Short documents so share short windows, unless they fill a longer one.
 """
 
 from __future__ import annotations
@@ -53,11 +54,14 @@ class Packer:
         self.context, self.group, self.number, self.groups = context, group, first, first
         self.tiers = [context >> i for i in range(context.bit_length()) if context >> i >= smallest]
         self.waiting: dict[int, deque] = {tier: deque() for tier in self.tiers}
+        self.tokens = dict.fromkeys(self.tiers, 0)
         self.count, self.done = 0, []
 
     def put(self, piece: tuple) -> None:
         size = len(piece[2]) // 4
-        self.waiting[min((t for t in self.tiers if t >= size))].append(piece)
+        tier = min(t for t in self.tiers if t >= size)
+        self.waiting[tier].append(piece)
+        self.tokens[tier] += size
         self.count += 1
 
     def take(self, room: int) -> tuple:
@@ -66,6 +70,7 @@ class Packer:
         if tier is None:
             tier = next(t for t in reversed(self.tiers) if self.waiting[t])
         doc, start, ids, total = self.waiting[tier].popleft()
+        self.tokens[tier] -= len(ids) // 4
         self.count -= 1
         if len(ids) > 4 * room:
             self.put((doc, start + room, ids[4 * room :], total))
@@ -78,22 +83,28 @@ class Packer:
         if whole < total:
             self.put((doc, whole, ids[4 * whole :], total))
 
+    def fill(self, context: int, size: int) -> None:
+        """One window of ``context`` tokens, of which ``size`` are taken."""
+        pieces = []
+        while size:
+            pieces.append(self.take(size))
+            size -= len(pieces[-1][2]) // 4
+        self.done.append((context, pieces))
+
     def pack(self, last: bool) -> None:
-        tokens = sum(len(p[2]) // 4 for tier in self.waiting.values() for p in tier)
-        while tokens >= self.context or last and tokens:
-            # What is left in the end fills windows of the shorter tiers, and one is padded.
+        for context in self.tiers:
+            shorter = [t for t in self.tiers if t <= context]
+            while self.waiting[context] and sum(self.tokens[t] for t in shorter) >= context:
+                self.fill(context, context)
+        while last and self.count:  # less than a longest window is left: it fills shorter ones, and one is padded
+            tokens = sum(self.tokens.values())
             context = next((t for t in self.tiers if t <= tokens), self.tiers[-1])
-            pieces, room = [], min(context, tokens)
-            tokens -= room
-            while room:
-                pieces.append(self.take(room))
-                room -= len(pieces[-1][2]) // 4
-            self.done.append((context, pieces))
+            self.fill(context, min(context, tokens))
 
     def rows(self) -> Iterator[pa.RecordBatch]:
-        """The finished sequences; those with few long pieces and those with many short ones are dealt evenly to groups."""
+        """The finished sequences; each size, and in it those with few long pieces and those with many short ones, is dealt evenly to groups."""
         groups = -(-len(self.done) // self.group)
-        self.done.sort(key=lambda s: -sum(len(p[2]) ** 2 for p in s[1]))
+        self.done.sort(key=lambda s: (-s[0], -sum(len(p[2]) ** 2 for p in s[1])))
         out = []
         for k, (context, pieces) in enumerate(self.done):
             turn, at = divmod(k, groups)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from netledger.llm.chat import format_chats, read_chats
-from netledger.llm.packing import pack
+from netledger.llm.packing import Packer, pack
 from netledger.llm.url_filter import Rule, judge_urls
 from netledger.llm.vector_search import top_products
 from netledger.llm.warc import derivatives, plain_text, record_text, responses
@@ -38,7 +38,7 @@ def test_packing_keeps_every_token_once(spark):
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
-        sequences[r.sequence_id].append((r.offset, r.length))
+        sequences[r.sequence_id].append((r.offset, r.length, r.context))
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         own = sorted(pieces[i], key=lambda r: r.start)
@@ -46,7 +46,23 @@ def test_packing_keeps_every_token_once(spark):
         assert np.frombuffer(b"".join(bytes(r.ids) for r in own), "<u4").tolist() == ids and {r.doc_tokens for r in own} == {len(ids)}
     for parts in sequences.values():
         parts.sort()
-        assert [o for o, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))] and sum(n for _, n in parts) <= 256
+        assert [p[0] for p in parts] == [sum(p[1] for p in parts[:k]) for k in range(len(parts))] and len({p[2] for p in parts}) == 1
+
+
+def test_each_tier_fills_windows_of_its_own_size():
+    packer = Packer(256, 32, 8, 0)
+    rng = random.Random(5)
+    lengths = [rng.choice([3, 20, 40, 50, 60, 60, 60, 90, 90, 90, 200, 700]) for _ in range(800)]
+    for doc, length in enumerate(lengths):
+        packer.add(doc, bytes(4 * length))
+        if packer.count >= 100:
+            packer.pack(False)
+    before = len(packer.done)
+    packer.pack(True)
+    sizes = [(context, [len(ids) // 4 for _, _, ids, _ in pieces]) for context, pieces in packer.done]
+    assert sum(map(sum, (s for _, s in sizes))) == sum(lengths) and {c for c, _ in sizes} == {32, 64, 128, 256}
+    assert all(sum(s) == c and (c == 32 or s[0] > c // 2) for c, s in sizes[:before])
+    assert sum(sum(s) != c for c, s in sizes) <= 1
 
 
 def test_the_longest_rule_decides(spark):

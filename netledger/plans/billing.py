@@ -70,8 +70,7 @@ def clean_text(df: DataFrame) -> DataFrame:
 
 
 def typed_invoices(cleaned: DataFrame) -> DataFrame:
-    """Add parsed dates, period, amounts, paid and void flags to cleaned invoices."""
-    status = status_key("status")
+    """Add parsed dates, amounts and the paid flag to cleaned invoices."""
     issued = parse_day_first("issued_at")
     due1 = parse_day_first("due_first")
     due2 = parse_day_first("due_second")
@@ -80,11 +79,9 @@ def typed_invoices(cleaned: DataFrame) -> DataFrame:
         "due1": due1,
         "due2": due2,
         "ref_date": F.coalesce(issued, due1, due2),
-        "period": billing_period("details", issued),
         "amount_value": parse_amount("amount"),
         "balance_value": parse_amount("balance") if "balance" in cleaned.columns else F.lit(0.0),
-        "is_paid": status == "PAGADO",
-        "is_void": status == "ANULADO",
+        "is_paid": status_key("status") == "PAGADO",
     })
 
 
@@ -99,9 +96,14 @@ def billed_export(invoice_rows: DataFrame) -> DataFrame:
 
 
 def surviving_invoices(invoice_rows: DataFrame) -> DataFrame:
-    """Typed, non-void invoices of the billed export, one per invoice key (last exported wins)."""
-    typed = typed_invoices(clean_text(billed_export(invoice_rows)))
-    return keep_last(typed.filter(~F.col("is_void")), INVOICE_KEY)
+    """Typed, non-void invoices of the billed export, one per invoice key (last exported wins).
+
+    The key needs the period only; everything else is parsed once repeats are gone.  All in one step make a method of more
+    than 8,000 bytes, which the JVM never compiles.
+    """
+    rows = clean_text(billed_export(invoice_rows)).filter(status_key("status") != "ANULADO")
+    rows = rows.withColumn("period", billing_period("details", parse_day_first("issued_at")))
+    return typed_invoices(keep_last(rows, INVOICE_KEY))
 
 
 # --------------------------------------------------------------------------

@@ -8,6 +8,7 @@ table set, altered where a case needs it.
 
 import datetime as dt
 import os
+import re
 import uuid
 
 import pyarrow.parquet as pq
@@ -326,3 +327,16 @@ def test_tickets_are_joined_in_export_order_across_ranges(spark, monkeypatch):
     got = {(r.account_id, r.month, r.category): r.tickets for r in tickets.ticket_lists(kept).collect()}
     assert got == {("A 1", 1, "velocidad"): ", ".join(r[4] for r in rows[:20]), ("A 1", 1, "traslado"): "T20",
                    ("A 1", 1, "pqr"): ", ".join(r[4] for r in rows[:21])}
+
+
+# -- generated code that the JVM compiles ----------------------------------------
+
+def test_invoices_are_parsed_by_compiled_methods(spark, small, capsys):
+    invoices = spark.read.parquet(os.path.join(small, "invoice_rows.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only known once it has run
+    try:
+        billing.billable_invoices(invoices).select(billing.REPORT_FIELDS).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 PRETOKENS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Documents' rests held before they are packed.
 HELD = 4096
+#: Pieces handed on at once, of up to ``context`` tokens each.
+HANDED = 1000
 END = np.zeros(1, "<u4").tobytes()
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -47,6 +49,11 @@ def as_bytes(ids: list[int]) -> bytes:
     return found.tobytes()
 
 
+def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = [field.split()[0] for field in SCHEMA.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, zip(*rows))], names)
+
+
 class Packer:
     """Packs the documents of one task; ``first`` makes its sequence numbers its own."""
 
@@ -105,20 +112,20 @@ class Packer:
         """The finished sequences; each size, and in it those with few long pieces and those with many short ones, is dealt evenly to groups."""
         groups = -(-len(self.done) // self.group)
         self.done.sort(key=lambda s: (-s[0], -sum(len(p[2]) ** 2 for p in s[1])))
-        out = []
-        for k, (context, pieces) in enumerate(self.done):
+        done, self.done, out = self.done, [], []
+        for k, (context, pieces) in enumerate(done):
             turn, at = divmod(k, groups)
             group, offset = self.groups + (groups - 1 - at if turn % 2 else at), 0
             for doc, start, ids, total in pieces:
                 out.append((doc, start, len(ids) // 4, ids, total, self.number, offset, context, group))
                 offset += len(ids) // 4
             self.number += 1
+            if len(out) >= HANDED:
+                yield as_batch(out)
+                out = []
         self.groups += groups
-        self.done = []
-        names = [field.split()[0] for field in SCHEMA.split(", ")]
-        for i in range(0, len(out), 5000):
-            columns = list(zip(*out[i : i + 5000]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
+        if out:
+            yield as_batch(out)
 
 
 def pack(documents: DataFrame, tokenizer: str, *, context: int = 1024, smallest: int = 128, group: int = 64) -> DataFrame:

@@ -10,8 +10,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(1, 257, dtype=np.uint64)  # never 0, so that leading zero bytes count
 LOWER[65:91] += np.uint64(32)
-#: Bytes hashed at once; bounds the temporary arrays.
-BLOCK = 1 << 21
+#: Bytes hashed at once; bounds the temporary arrays, and the powers that each worker process keeps.
+BLOCK = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -65,6 +65,15 @@ def test_each_tier_fills_windows_of_its_own_size():
     assert sum(sum(s) != c for c, s in sizes) <= 1
 
 
+def test_packed_sequences_are_handed_on_in_small_batches():
+    packer = Packer(1024, 128, 64, 0)
+    for doc in range(6000):
+        packer.add(doc, bytes(4 * 1024))
+    batches = list(packer.rows())
+    assert [doc for b in batches for doc in b.column(0).to_pylist()] == list(range(6000))
+    assert max(b.nbytes for b in batches) < 5 << 20
+
+
 def test_the_longest_rule_decides(spark):
     rules = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "a.com/x")]
     urls = {"http://example.net/en/1?q": ("example.net", "/en/1", "example.net/en/", "allow"), "https://W.EXAMPLE.net/EN/": ("w.example.net", "/EN/", "net/", "block"),

@@ -3,12 +3,14 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_contaminated, drop_near_duplicates
 from netledger.llm.decontaminate import contamination, phrase_matches
 from netledger.operators.components import components
 from netledger.llm.ngram_join import near_duplicates
+from netledger.llm.shingles import POWERS, text_buffer, word_hashes
 
 SCHEMA = "doc_id long, text string, component_id string, `row` int, n long"  # columns that clash with the operators' own
 
@@ -32,6 +34,15 @@ def table(spark, values, first=0):
     return spark.createDataFrame([(i + first, t, "x", 1, 2) for i, t in enumerate(values)], SCHEMA)
 
 
+def test_words_have_one_hash_wherever_they_stand():
+    """Also across the blocks in which bytes are hashed, whose powers take little of a worker's memory."""
+    long = "y" * 300_000
+    hashes, counts = word_hashes(*text_buffer(pa.array(["word " * 100_000, f"a {long} word", None, long])))
+    assert counts.tolist() == [100_000, 3, 0, 1]
+    assert set(hashes[:100_000]) == {hashes[100_002]} and hashes[100_001] == hashes[100_003] != hashes[100_002]
+    assert sum(p.nbytes for p in POWERS) <= 4 << 20
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (2, 60)])
 def test_components_match_all_pairs(spark, words, percent):
     values = texts(words)

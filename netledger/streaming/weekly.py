@@ -19,10 +19,13 @@ from netledger.tables import read_table, table_key
 
 
 def report_batch(ledger: WeeklyLedger, orders: DataFrame, batch_id: int, tables: WeeklyTables) -> None:
-    """Report the exports among ``orders`` one after another."""
+    """Report the exports among ``orders`` one after another; contracts, clients and devices are looked up in tables made once."""
     names = orders.select("source_file").where("source_file IS NOT NULL").distinct().collect()  # one for each export
+    lookups = tables.lookups()
+    if len(names) > 1:
+        lookups = lookups.stored()
     for name in sorted(row[0] for row in names):
-        report_export(ledger, f"{name} {batch_id:09d}", orders.where(F.col("source_file") == name), tables)
+        report_export(ledger, f"{name} {batch_id:09d}", orders.where(F.col("source_file") == name), lookups)
 
 
 def run_weekly_stream(spark: SparkSession, source: str, schema: str, tables: WeeklyTables, registry_docs: DataFrame, folder: str) -> WeeklyLedger:

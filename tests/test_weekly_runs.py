@@ -100,3 +100,13 @@ def test_stream_reports_exports_in_order_and_resumes(spark, exports):
     again = sorted(map(tuple, weekly_report_incremental(spark, exports).select("account_id", "source_file", "national_id").collect()))
     assert again == first + [("A 000045", "orders_2.csv", "1007"), ("A 000046", "orders_3.csv", "1008")]
     assert weekly_report_incremental(spark, exports).count() == 6
+
+
+def test_exports_that_arrive_together_share_their_lookups(spark, exports, monkeypatch):
+    put(spark, exports, "install_orders", [order(5, "orders_2.csv", 7), order(6, "orders_2.csv", 1)], part="part-1")
+    made = []
+    serials = weekly.inventory_serials
+    monkeypatch.setattr(weekly, "inventory_serials", lambda pages: made.append(pages) or serials(pages))
+    rows = weekly_report_incremental(spark, exports).select("source_file", "ord", "account_no").orderBy("account_no").collect()
+    assert list(map(tuple, rows)) == [("orders_1.csv", 1, 41), ("orders_1.csv", 2, 42), ("orders_2.csv", 5, 43)]
+    assert len(made) == 1

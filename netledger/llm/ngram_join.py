@@ -4,7 +4,8 @@ Documents with equal shingle sets form one class, and only classes are compared.
 two sets within the threshold must agree on one of them. Each document is a row of a bit matrix over its tokens, as wide as its
 set needs. Documents that agree on a part are dealt to groups of similar rows, and each is compared with its group's first one by
 the texts, exactly. Where this leaves several components, groups are the unions of their rows: a document opens a group only if
-the union leaves it enough overlap.
+the union leaves it enough overlap. Documents that the matrix still leaves possible there are brought together with their texts,
+and only links that join components are returned, fewer than documents.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ BITS, NARROWEST = 2, 16
 GROUP, FEW = 32, 8
 #: Words of the bit matrix compared at once.
 COMPARED = 1 << 20
-#: Members of one part compared in one task; more are compared block by block.
-BLOCK = 2048
+#: Members of one part compared in one task, and shingles of texts that are; more are compared block by block.
+BLOCK, SHINGLES = 2048, 1 << 19
 
 #: Ids that are sent to all tasks, 8 bytes each; more are joined by a shuffle.
 SENT = 1 << 20
@@ -136,11 +137,26 @@ def _sketches(words: int, percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def joining(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Of the pairs ``(x, y)`` of rows, as few as join the same labels. ``label``, a row number for each row, is brought up to date."""
+    found = [np.zeros((2, 0), np.int64)]
+    while (apart := label[x] != label[y]).any():
+        x, y = x[apart], y[apart]
+        high, at = np.unique(np.maximum(label[x], label[y]), return_index=True)
+        found.append(np.stack([x[at], y[at]]))
+        up = np.arange(len(label))
+        up[high] = np.minimum(label[x], label[y])[at]
+        while (up[up] != up).any():
+            up = up[up]
+        label[:] = up[label]
+    return np.concatenate(found, axis=1)
+
+
 def _similar_rows(percent: int, opened: bool) -> Callable[[Batches], Batches]:
     """Pairs of documents of one part, not yet in one component, that the bit matrix leaves possible.
 
     At first, documents of common parts are dealt to groups, each with the smallest one that isn't in a group yet, and only pairs
-    with that one are returned. With ``opened``, groups are opened and all their pairs returned.
+    with that one are returned. With ``opened``, groups are opened, and as few pairs returned as connect all that are possible.
     """
 
     def possible(n, bits, root, x, y):
@@ -156,14 +172,15 @@ def _similar_rows(percent: int, opened: bool) -> Callable[[Batches], Batches]:
             rows = rows[1:][~near]
 
     def all_pairs(n, bits, root, rows):
-        rows = rows[np.argsort(n[rows], kind="stable")]
+        rows, first = rows[np.argsort(n[rows], kind="stable")], rows[0]
+        label = np.arange(len(rows))
         for g in range(0, len(rows), GROUP):
             group, rest = rows[g : g + GROUP], rows[g:]
             missing = np.bitwise_count(bits[rest] & ~np.bitwise_or.reduce(bits[group])).sum(axis=-1, dtype=np.int64)
             overlap = (n[rest] - missing) * (100 + percent) >= percent * (n[rest] + n[group[0]])
             x, y = (grid.ravel() for grid in np.meshgrid(rest[overlap], group, indexing="ij"))
             keep = possible(n, bits, root, x, y)
-            yield np.stack([x[keep], y[keep]])
+            yield first + joining(label, x[keep] - first, y[keep] - first) if opened else np.stack([x[keep], y[keep]])
 
     def run(batches: Batches) -> Batches:
         for table in whole_keys(batches, 3):
@@ -205,6 +222,44 @@ def _links(words: int, percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _joining_links(words: int, percent: int) -> Callable[[Batches], Batches]:
+    """Of the documents of each group, or of two of its blocks, links that join their components, by their shingle sets."""
+
+    def links(tokens, offsets, root, left, right):
+        """Rows of ``left`` are compared with all of ``right`` at once, until there is one component."""
+        label, sizes = np.unique(root, return_inverse=True)[1], np.diff(offsets)
+        values, at = np.unique(tokens, return_inverse=True)
+        theirs, begins = at[np.repeat(right, sizes)], np.cumsum(sizes[right]) - sizes[right]
+        right = np.flatnonzero(right)
+        for x in np.flatnonzero(left):
+            if (label == label[0]).all():
+                return
+            has = np.zeros(len(values), bool)
+            has[at[offsets[x] : offsets[x + 1]]] = True
+            both = np.add.reduceat(has[theirs], begins, dtype=np.int64)
+            y = right[(100 * both >= percent * (sizes[right] + sizes[x] - both)) & (label[right] != label[x])]
+            met, one = np.unique(label[y], return_index=True)
+            yield np.stack([np.full(len(one), x), y[one]])
+            label[np.isin(label, met)] = label[x]
+
+    def run(batches: Batches) -> Batches:
+        for table in whole_keys(batches, 3):
+            node, root, own, i, j = (table.column(c).to_numpy() for c in ("id", "root", "own", "i", "j"))
+            keys = np.stack([table.column("group").to_numpy(), i, j])
+            first = np.flatnonzero(np.concatenate([[True], np.any(keys[:, 1:] != keys[:, :-1], axis=0)]))
+            found = [np.zeros((2, 0), np.int64)]
+            for begin, end in zip(first.tolist(), [*first[1:].tolist(), len(node)]):
+                rows = slice(begin, end)
+                left, right = own[rows] == i[begin], own[rows] == j[begin]
+                if left.any() and right.any():
+                    sets = shingle_sets(table.column("text")[rows], words)
+                    found += [begin + pairs for pairs in links(*sets, root[rows], left, right)]
+            pairs = node[np.concatenate(found, axis=1)]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return run
+
+
 def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Each document with its number of shingles and its component of similar documents.
@@ -239,6 +294,22 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
         pairs = pairs.join(x, "a").join(y, "b").select("a", "b", "text_a", "text_b")
         return saved(pairs.mapInArrow(_links(words, percent), "a long, b long"))
 
+    def joined(possible: DataFrame, roots: DataFrame) -> DataFrame:
+        """Links between the components ``roots`` of documents that stored pairs connect."""
+        groups = components(possible)
+        groups = groups.union(groups.select("root", "root").distinct()).toDF("id", "group")
+        groups = groups.join(known.select("id", "n"), "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
+        whole = Window.partitionBy("group")
+        blocks = F.ceil(F.sum("n").over(whole) / SHINGLES).cast("int")
+        groups = saved(groups.select("id", "group", F.coalesce("root", "id").alias("root"), blocks.alias("blocks")))
+        own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+        texts = docs.join(few(groups.select("id")), "id", "left_semi").dropDuplicates(["id"]).join(groups, "id").withColumn("own", own)
+        texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        key = {"group": F.col("group"), "i": F.least("own", "other"), "j": F.greatest("own", "other")}
+        rows = texts.select(*(c.alias(k) for k, c in key.items()), "own", "id", "root", "text")
+        rows = rows.repartition(*key).sortWithinPartitions(*key, "id")
+        return saved(rows.mapInArrow(_joining_links(words, percent), "a long, b long"))
+
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     members = shared.join(known, "id").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     row = ["mark", "i", "j", "id", "root", "n", "bits"]
@@ -255,10 +326,9 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     rooted = members.where(F.col("members") > FEW).join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_marks = rooted.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rooted = rooted.join(open_marks.select("mark"), "mark", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    pairs = similar_rows(rooted.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}), True)
-    pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"))
-    if not pairs.isEmpty():
-        roots = components(links.union(linked(pairs)))
+    possible = saved(similar_rows(rooted.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}), True))
+    if not possible.isEmpty():
+        roots = components(links.union(joined(possible, roots)))
 
     classes = (classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
                .select(*key, F.coalesce("root", "class").alias("root")))

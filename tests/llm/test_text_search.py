@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_contaminated, drop_near_duplicates
+from netledger.llm import ngram_join
 from netledger.llm.decontaminate import contamination, phrase_matches
 from netledger.operators.components import components
 from netledger.llm.ngram_join import near_duplicates
@@ -64,6 +66,27 @@ def test_components_match_all_pairs(spark, words, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), find(i)) for i, s in enumerate(sets)]
 
 
+def test_a_common_part_gives_fewer_pairs_than_documents():
+    """Also where all its documents may be similar and none are linked yet."""
+    count, bits = 200, np.full(16, 7, np.uint64).tobytes()
+    part = pa.table({"mark": [5] * count, "i": [0] * count, "j": [0] * count, "id": range(count), "root": range(count),
+                     "n": [48] * count, "bits": [bits] * count})
+    pairs = pa.Table.from_batches(ngram_join._similar_rows(80, True)(part.to_batches(max_chunksize=64)))
+    assert pairs.num_rows == count - 1
+    label = np.arange(count)
+    ngram_join.joining(label, *(pairs.column(c).to_numpy() for c in "ab"))
+    assert not label.any()
+
+
+def test_links_of_a_group_are_found_across_its_blocks(spark, monkeypatch):
+    """Texts that change by one word each: the first and the last have nothing in common."""
+    values = [" ".join(f"w{k}" for k in range(i, i + 40)) for i in range(0, 60)]
+    monkeypatch.setattr(ngram_join, "SHINGLES", 300)
+    monkeypatch.setattr(ngram_join, "FEW", 2)
+    got = near_duplicates(table(spark, values), words=1, percent=95).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 60
+
+
 def test_rows_without_id_and_empty_tables(spark):
     odd = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c")], "doc_id long, text string")
     assert sorted(map(str, (r.component_id for r in near_duplicates(odd).collect()))) == ["3", "3", "None", "None"]

@@ -64,25 +64,21 @@ def _as_date(as_of) -> Column:
 # Invoice preparation
 # --------------------------------------------------------------------------
 
-def clean_text(df: DataFrame) -> DataFrame:
-    """Every string column blank-filled and stripped; other columns unchanged."""
-    return df.select(*[blank(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
-
-
-def typed_invoices(cleaned: DataFrame) -> DataFrame:
-    """Add parsed dates, amounts and the paid flag to cleaned invoices."""
-    issued = parse_day_first("issued_at")
-    due1 = parse_day_first("due_first")
-    due2 = parse_day_first("due_second")
-    return cleaned.withColumns({
-        "issued": issued,
-        "due1": due1,
-        "due2": due2,
-        "ref_date": F.coalesce(issued, due1, due2),
+def clean_text(df: DataFrame, done: tuple | list = ()) -> DataFrame:
+    """Every string column blank-filled and stripped, but for those ``done`` already; other columns unchanged."""
+    return df.select(*[blank(c).alias(c) if t == "string" and c not in done else F.col(c) for c, t in df.dtypes])
+
+
+def typed_invoices(rows: DataFrame) -> DataFrame:
+    """Add parsed dates, amounts and the paid flag to invoices, cleaned or not."""
+    return rows.withColumns({
+        "issued": parse_day_first("issued_at"),
+        "due1": parse_day_first("due_first"),
+        "due2": parse_day_first("due_second"),
         "amount_value": parse_amount("amount"),
-        "balance_value": parse_amount("balance") if "balance" in cleaned.columns else F.lit(0.0),
+        "balance_value": parse_amount("balance") if "balance" in rows.columns else F.lit(0.0),
         "is_paid": status_key("status") == "PAGADO",
-    })
+    }).withColumn("ref_date", F.coalesce("issued", "due1", "due2"))
 
 
 def invoice_order() -> Column:
@@ -98,12 +94,13 @@ def billed_export(invoice_rows: DataFrame) -> DataFrame:
 def surviving_invoices(invoice_rows: DataFrame) -> DataFrame:
     """Typed, non-void invoices of the billed export, one per invoice key (last exported wins).
 
-    The key needs the period only; everything else is parsed once repeats are gone.  All in one step make a method of more
-    than 8,000 bytes, which the JVM never compiles.
+    Only the key is cleaned and parsed before repeats are gone, everything else afterwards and from the exported text, so that
+    no cell is stripped twice.  All in one step make a method of more than 8,000 bytes, which the JVM never compiles.
     """
-    rows = clean_text(billed_export(invoice_rows)).filter(status_key("status") != "ANULADO")
-    rows = rows.withColumn("period", billing_period("details", parse_day_first("issued_at")))
-    return typed_invoices(keep_last(rows, INVOICE_KEY))
+    rows = billed_export(invoice_rows).filter(status_key("status") != "ANULADO")
+    rows = rows.withColumns({c: blank(c) for c in INVOICE_KEY if c != "period"}
+                            | {"period": billing_period("details", parse_day_first("issued_at"))})
+    return clean_text(typed_invoices(keep_last(rows, INVOICE_KEY)), done=INVOICE_KEY)
 
 
 # --------------------------------------------------------------------------
@@ -327,7 +324,8 @@ def billing_report_frame(invoice_rows, contract_snapshots, subscriber_snapshots,
     """The per-client billing report, 21 columns, sorted by next cutoff, account, client.
 
     Invoices are parsed and deduplicated once and stored, then reduced once to
-    each client's contracts, which lists and accounts both follow from.
+    each client's contracts, which lists and accounts both follow from.  The
+    report is stored before it is sorted, as a sort reads its input twice.
     """
     contracts, subscribers = newest_exports(contract_snapshots, subscriber_snapshots)
     rows = saved(billable_invoices(invoice_rows).select(REPORT_FIELDS))
@@ -356,7 +354,7 @@ def billing_report_frame(invoice_rows, contract_snapshots, subscriber_snapshots,
         nearest_to_day("last_due1", "last_due2", CUTOFF_DAY).alias("next_cutoff"),
         arrears_status("latest.is_paid", "last_due1", "last_due2", as_of).alias("status"),
     )
-    return out.orderBy(F.col("next_cutoff").asc_nulls_last(), "account_id", "client_id")
+    return saved(out).orderBy(F.col("next_cutoff").asc_nulls_last(), "account_id", "client_id")
 
 
 # --------------------------------------------------------------------------

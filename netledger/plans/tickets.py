@@ -160,9 +160,12 @@ def account_spine(accounts: DataFrame, arrays: DataFrame, months: int = CONTRACT
 
 def matrix_report(tickets: DataFrame, registry_docs: DataFrame, start: dt.date = CONTRACT_START,
                   months: int = CONTRACT_MONTHS) -> DataFrame:
-    """The ticket matrix for every shown account; ``REPORT_ORDER`` sorts it."""
+    """The ticket matrix for every shown account; ``REPORT_ORDER`` sorts it.
+
+    The lists give both the cells and the accounts, so they are stored once.
+    """
     idx = email_index(registry_docs)
-    lists = ticket_lists(enriched_tickets(tickets, idx, start, months))
+    lists = saved(ticket_lists(enriched_tickets(tickets, idx, start, months)))
     return account_spine(shown_accounts(idx, lists), ticket_arrays(lists, months), months)
 
 

@@ -105,6 +105,12 @@ def test_ingest_appends_and_reingest_replaces_a_file(spark, scratch):
 
 # -- dated reports ---------------------------------------------------------------
 
+def test_reports_are_worked_out_before_they_are_sorted(spark, medium):
+    plan = billing.billing_report(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" in plan
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_same_day_rerun_replaces_only_that_days_report(spark, scratch):
     out = os.path.join(scratch, "reports")
     day1, day2 = dt.date(2026, 4, 24), dt.date(2026, 5, 1)

client_distinct_lists: invoices are deduplicated once

Symptom: client_distinct_lists shuffled 159 MB for an input of 0.06 GB.
Evidence: Its plan read and deduplicated all invoices twice, once for the clients' contracts (57 MB) and once more only to list the clients (50 MB).
Fix: The clients' contracts, one short row each, are stored once; the lists and the clients without any value both follow from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 609 -> 448 s, shuffle 1.79 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.27 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2543 -> 1941 s, shuffle 11.67 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 1.62 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 644 -> 503 s, shuffle 1.83 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.27 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -508,10 +508,15 @@ def client_debt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_distinct_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each client's contracts, contract states and plans, in order of first appearance.
+
+    Invoices are deduplicated once, into the clients' contracts, which are
+    stored: both the lists and the clients without any value follow from them.
+    """
     inv, contracts = _tables(spark, base_dir, "invoice_rows", "contract_snapshots")
-    rows = billable_invoices(inv)
-    lists = client_distinct_lists(client_contracts(rows), contract_attributes(latest_by_name(contracts)))
-    return with_lists(rows.select("client_id").distinct(), lists).select("client_id", *LIST_COLUMNS)
+    pairs = saved(client_contracts(billable_invoices(inv)))
+    lists = client_distinct_lists(pairs, contract_attributes(latest_by_name(contracts)))
+    return with_lists(pairs.select("client_id").distinct(), lists).select("client_id", *LIST_COLUMNS)
 
 
 def resolve_account(spark: SparkSession, base_dir: str) -> DataFrame:

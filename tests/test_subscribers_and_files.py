@@ -120,3 +120,24 @@ def test_old_debt_stays_in_its_own_column(spark, small, scratch):
            + [{**invoice, "ord": 90, "client_id": "2", "balance": "0"}, {**invoice, "ord": 91, "client_id": None, "balance": "3"}, {**invoice, "ord": 92, "client_id": "3", "balance": "3", "status": "Anulado"}])
     got = [tuple(r) for r in billing.receivables_ageing(spark, scratch).collect()]
     assert got == [("1", 86.0, 5.0, 18.0, 30.0, 23.0, -19.0, 29.0, dt.date(2026, 1, 30))]
+
+
+def _scans(df, column):
+    """How many table scans of the plan read ``column``."""
+    return sum("FileScan" in line and f"{column}#" in line for line in df._jdf.queryExecution().executedPlan().toString().splitlines())
+
+
+def test_client_lists_follow_from_one_pass_over_invoices(spark, small, scratch):
+    contract = {"source_file": "b", "plan_name": " Uno", "status": "Habilitado"}
+    _table(spark, small, scratch, "contract_snapshots", [
+        {**contract, "ord": 1, "contract_id": "a"}, {**contract, "ord": 2, "contract_id": "b", "plan_name": None, "status": "HABILITADO "},
+        {**contract, "ord": 3, "contract_id": "c", "status": "Retirado"}, {**contract, "ord": 4, "contract_id": "a", "plan_name": "Dos"}])
+    invoice = {"source_file": "f", "file_modified_at": dt.datetime(2026, 4, 30), "client_id": "1", "status": "Pagado", "details": "2026-01-01"}
+    _table(spark, small, scratch, "invoice_rows", [
+        {**invoice, "ord": 1, "contract_id": "a", "issued_at": "01/01/2026"}, {**invoice, "ord": 2, "contract_id": " b", "issued_at": "01/02/2026"},
+        {**invoice, "ord": 3, "contract_id": "a ", "issued_at": "01/03/2026"}, {**invoice, "ord": 4, "issued_at": "01/01/2026"},
+        {**invoice, "ord": 5, "contract_id": "c"}, {**invoice, "ord": 6, "client_id": "2"}, {**invoice, "ord": 7, "client_id": None, "contract_id": "a"},
+        {**invoice, "ord": 8, "client_id": "3", "contract_id": "a", "status": "Anulado"}])
+    lists = billing.client_distinct_lists_job(spark, scratch)
+    assert {tuple(r) for r in lists.collect()} == {("1", "b, a, c", "HABILITADO, Habilitado", "Dos"), ("2", "", "", "")}
+    assert _scans(lists, "due_second") <= 1

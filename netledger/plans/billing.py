clients_in_arrears: totals carry only what the question needs

Symptom: clients_in_arrears shuffled 192 MB for an input of 0.04 GB.
Evidence: The latest invoice of each client travels as one value, which held the client's name and contract too. Names therefore went through both shuffles (119 and 73 MB), though the query never shows them; so did the last first due date, which puts nobody in arrears.
Fix: The caller names the fields it wants of the latest invoice, and the first due date is not looked up here.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 519 -> 450 s, shuffle 2.18 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.23 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2475 -> 2008 s, shuffle 15.23 -> 7.56 GB, spill 0.60 -> 0.00 GB, read 1.96 -> 1.39 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 505 -> 462 s, shuffle 2.02 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.23 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -209,8 +209,16 @@ def _last_known(c: str) -> Column:
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), invoice_order()))
 
 
-def client_totals(rows: DataFrame) -> DataFrame:
-    """One aggregation per client over the billable rows."""
+#: What is known of each client's latest invoice.
+LATEST_FIELDS = ["ord", "is_paid", "contract_id", "client_name"]
+
+
+def client_totals(rows: DataFrame, latest: list = LATEST_FIELDS) -> DataFrame:
+    """One aggregation per client over the billable rows.
+
+    ``latest`` names the fields wanted of the latest invoice: they travel as
+    one value, from which the planner drops none by itself.
+    """
     paid = F.col("is_paid")
     return rows.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("invoices"),
@@ -219,7 +227,7 @@ def client_totals(rows: DataFrame) -> DataFrame:
         F.size(F.collect_set(F.when(paid, F.col("period")))).cast("bigint").alias("paid_months"),
         F.coalesce(F.max(F.when(paid, F.col("period"))), F.lit("")).alias("last_paid_month"),
         money_sum("balance_value").alias("balance_total"),
-        F.max_by(F.struct("ord", "is_paid", "contract_id", "client_name"), invoice_order()).alias("latest"),
+        F.max_by(F.struct(*latest), invoice_order()).alias("latest"),
         _last_known("issued").alias("last_issued"),
         _last_known("due1").alias("last_due1"),
         _last_known("due2").alias("last_due2"),
@@ -459,9 +467,9 @@ def filter_billable_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return surviving_invoices(inv).filter(F.col("client_id") != "").select("ord", "client_id")
 
 
-def _totals(spark, base_dir):
+def _totals(spark, base_dir, latest=LATEST_FIELDS):
     (inv,) = _tables(spark, base_dir, "invoice_rows")
-    return client_totals(billable_invoices(inv))
+    return client_totals(billable_invoices(inv), latest)
 
 
 def join_invoice_context(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -538,9 +546,12 @@ def arrears_status_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def clients_in_arrears(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Clients in arrears on ``as_of``, with what each has paid and its last second due date."""
-    t = _totals(spark, base_dir)
-    status = arrears_status("latest.is_paid", "last_due1", "last_due2", as_of)
+    """Clients in arrears on ``as_of``, with what each has paid and its last second due date.
+
+    The first due date never puts a client in arrears, so none is looked up.
+    """
+    t = _totals(spark, base_dir, latest=["is_paid"])
+    status = arrears_status("latest.is_paid", F.lit(None), "last_due2", as_of)
     return t.filter(status == IN_ARREARS).select("client_id", "invoices", "paid_invoices",
                                                  "total_paid", "last_due2")
 

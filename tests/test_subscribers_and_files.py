@@ -141,3 +141,17 @@ def test_client_lists_follow_from_one_pass_over_invoices(spark, small, scratch):
     lists = billing.client_distinct_lists_job(spark, scratch)
     assert {tuple(r) for r in lists.collect()} == {("1", "b, a, c", "HABILITADO, Habilitado", "Dos"), ("2", "", "", "")}
     assert _scans(lists, "due_second") <= 1
+
+
+def test_arrears_are_found_without_names_of_clients(spark, small, scratch):
+    invoice = {"source_file": "f", "file_modified_at": dt.datetime(2026, 4, 30), "client_id": "1", "client_name": "Ana", "status": "Pendiente", "amount": "$ 7,50"}
+    old, late = {"issued_at": "01/01/2026", "due_second": "20/01/2026"}, {"issued_at": "01/02/2026", "due_second": "20/02/2026"}
+    _table(spark, small, scratch, "invoice_rows", [
+        {**invoice, **old, "ord": 1, "status": " pagado"}, {**invoice, **late, "ord": 2, "amount": "x"}, {**invoice, **late, "ord": 3},
+        {**invoice, **old, "ord": 4, "client_id": "2"}, {**invoice, **late, "ord": 5, "client_id": "2", "status": "PAGADO"},
+        {**invoice, "ord": 6, "client_id": "3", "due_first": "01/01/2026"}, {**invoice, **old, "ord": 7, "client_id": None},
+        {**invoice, "ord": 8, "client_id": "4", "due_second": "25/04/2026"}, {**invoice, "ord": 9, "client_id": "5", "due_second": "24/04/2026"},
+        {**invoice, **old, "ord": 10, "client_id": "5 ", "status": None}, {**invoice, **old, "ord": 11, "client_id": "6", "status": "Anulado"}])
+    arrears = billing.clients_in_arrears(spark, scratch, dt.date(2026, 4, 30))
+    assert _scans(arrears, "client_id") == 1 and _scans(arrears, "client_name") == 0
+    assert {tuple(r) for r in arrears.collect()} == {("1", 2, 1, 7.5, dt.datetime(2026, 2, 20)), ("5", 2, 0, 0.0, dt.datetime(2026, 4, 24))}

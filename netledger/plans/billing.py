unbilled_contract_months: one invoice is kept of each contract and month

Symptom: unbilled_contract_months shuffled 80 MB for an input of 0.06 GB.
Evidence: Repeated invoices were told apart by client, contract, month and both due dates, so all these texts were sent (49 MB); then contracts and months were sent again for the join (13 MB).
Fix: Any invoice bills its contract's month, so here repeats are judged by contract and month only. Less is sent, and it already lies as the join needs it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 485 -> 331 s, shuffle 0.99 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 2420 -> 1312 s, shuffle 6.00 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.99 GB, longest task 65 -> 30 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 505 -> 359 s, shuffle 0.95 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -91,8 +91,8 @@ def billed_export(invoice_rows: DataFrame) -> DataFrame:
     return latest_by_mtime(invoice_rows)
 
 
-def surviving_invoices(invoice_rows: DataFrame) -> DataFrame:
-    """Typed, non-void invoices of the billed export, one per invoice key (last exported wins).
+def surviving_invoices(invoice_rows: DataFrame, key: list = INVOICE_KEY) -> DataFrame:
+    """Typed, non-void invoices of the billed export, one per ``key`` (last exported wins).
 
     Only the key is cleaned and parsed before repeats are gone, everything else afterwards and from the exported text, so that
     no cell is stripped twice.  All in one step make a method of more than 8,000 bytes, which the JVM never compiles.
@@ -100,7 +100,7 @@ def surviving_invoices(invoice_rows: DataFrame) -> DataFrame:
     rows = billed_export(invoice_rows).filter(status_key("status") != "ANULADO")
     rows = rows.withColumns({c: blank(c) for c in INVOICE_KEY if c != "period"}
                             | {"period": billing_period("details", parse_day_first("issued_at"))})
-    return clean_text(typed_invoices(keep_last(rows, INVOICE_KEY)), done=INVOICE_KEY)
+    return clean_text(typed_invoices(keep_last(rows, key)), done=INVOICE_KEY + key)
 
 
 # --------------------------------------------------------------------------
@@ -605,7 +605,9 @@ def unbilled_contract_months(spark: SparkSession, base_dir: str, first: str = "2
            .filter(F.col("begins") <= final)
            .select("*", F.explode(F.sequence("begins", final, F.expr("interval 1 month"))).alias("month"))
            .withColumn("period", F.date_format("month", "yyyy-MM")))
-    billed = surviving_invoices(inv).select(id_key("contract_id").alias("contract_id"), "period").distinct()
+    # One invoice bills a contract's month, so one is kept of each: they lie as the join needs them, without another shuffle.
+    invoices = inv.withColumn("billed_contract", id_key("contract_id"))
+    billed = surviving_invoices(invoices, ["billed_contract", "period"]).select(F.col("billed_contract").alias("contract_id"), "period")
     return due.join(billed, ["contract_id", "period"], "left_anti").select("contract_id", "period", "client_id", "frequency")
 
 

@@ -155,3 +155,19 @@ def test_arrears_are_found_without_names_of_clients(spark, small, scratch):
     arrears = billing.clients_in_arrears(spark, scratch, dt.date(2026, 4, 30))
     assert _scans(arrears, "client_id") == 1 and _scans(arrears, "client_name") == 0
     assert {tuple(r) for r in arrears.collect()} == {("1", 2, 1, 7.5, dt.datetime(2026, 2, 20)), ("5", 2, 0, 0.0, dt.datetime(2026, 4, 24))}
+
+
+def test_one_invoice_bills_a_month_whatever_else_it_says(spark, small, scratch):
+    contract = {"source_file": "b", "status": "Habilitado", "start_date": "01/03/2026", "frequency": " mensual"}
+    _table(spark, small, scratch, "contract_snapshots", [{**contract, "ord": i, "contract_id": c} for i, c in enumerate(["1", "2.0", "3", "4 .0", "4", None, " "])])
+    invoice = {"source_file": "f", "file_modified_at": dt.datetime(2026, 4, 30), "contract_id": "1"}
+    _table(spark, small, scratch, "invoice_rows", [
+        {**invoice, "ord": 1, "details": "2026-03-01", "client_id": "7"}, {**invoice, "ord": 2, "details": "2026-03-31", "due_second": "x", "status": "Anulado"},
+        {**invoice, "ord": 3, "contract_id": " 1.0", "issued_at": "05/03/2026", "due_first": "y"}, {**invoice, "ord": 4},
+        {**invoice, "ord": 5, "contract_id": "2", "issued_at": "2026-04-01"}, {**invoice, "ord": 6, "contract_id": "2.0 ", "issued_at": "01/03/2026"},
+        {**invoice, "ord": 7, "contract_id": None, "issued_at": "01/03/2026"}, {**invoice, "ord": 8, "contract_id": "4 .0", "issued_at": "01/03/2026"},
+        {**invoice, "ord": 9, "contract_id": "3", "issued_at": "01/03/2026", "file_modified_at": dt.datetime(2026, 3, 31)}])
+    unbilled = billing.unbilled_contract_months(spark, scratch)
+    assert _scans(unbilled, "details") == 1 and _scans(unbilled, "due_second") == 0
+    assert {tuple(r) for r in unbilled.collect()} == {(c, m, "", "mensual") for c, m in [
+        ("1", "2026-04"), ("3", "2026-03"), ("3", "2026-04"), ("4 ", "2026-04"), ("4", "2026-03"), ("4", "2026-04")]}

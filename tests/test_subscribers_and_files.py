@@ -171,3 +171,14 @@ def test_one_invoice_bills_a_month_whatever_else_it_says(spark, small, scratch):
     assert _scans(unbilled, "details") == 1 and _scans(unbilled, "due_second") == 0
     assert {tuple(r) for r in unbilled.collect()} == {(c, m, "", "mensual") for c, m in [
         ("1", "2026-04"), ("3", "2026-03"), ("3", "2026-04"), ("4 ", "2026-04"), ("4", "2026-03"), ("4", "2026-04")]}
+
+
+def test_amounts_and_paid_flags_are_parsed_before_invoices_are_sent(spark, small, scratch):
+    invoice = {"source_file": "f", "file_modified_at": dt.datetime(2026, 4, 30), "client_id": "1", "issued_at": "01/04/2026", "status": "Pendiente"}
+    _table(spark, small, scratch, "invoice_rows", [
+        {**invoice, "ord": 1, "amount": "5", "balance": "5"}, {**invoice, "ord": 2, "amount": "$ 1.234,50", "status": "pagado "},
+        {**invoice, "ord": 3, "client_id": "2", "status": None}, {**invoice, "ord": 4, "client_id": "3", "amount": "?", "balance": "COP -7"}])
+    rows = billing.billable_invoices(spark.read.parquet(os.path.join(scratch, "invoice_rows.parquet"))).select("ord", "amount_value", "balance_value", "is_paid")
+    before_sending = rows._jdf.queryExecution().executedPlan().toString().rpartition("WindowGroupLimit")[2]
+    assert all(f"AS {c}" in before_sending for c in ("amount_value", "balance_value", "is_paid"))
+    assert {tuple(r) for r in rows.collect()} == {(2, 1234.5, 0.0, True), (3, 0.0, 0.0, False), (4, 0.0, -7.0, False)}
